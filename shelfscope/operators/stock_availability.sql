@@ -1,0 +1,122 @@
+-- Stock availability (psb) per assortment product for [2024-04-15, 2024-04-22), stated
+-- directly: every store outage is paired with every hub outage of its pair and the
+-- overlaps are summed. Used to test the linear Spark plan in shelfscope.operators.stock.
+WITH params AS (
+    SELECT TIMESTAMP '2024-04-15 00:00:00' AS p_from, TIMESTAMP '2024-04-22 00:00:00' AS p_to
+),
+active_stores AS (
+    SELECT organization_id AS store_id FROM organizations WHERE kind = 'STORE' AND status = 'ACTIVE'
+),
+n_stores AS (SELECT count(*) AS n FROM active_stores),
+assortment AS (
+    SELECT DISTINCT p.product_id, p.name, si.store_id
+    FROM store_items si JOIN products p ON p.product_id = si.product_id
+    WHERE si.is_active IS TRUE AND si.in_sellout IS NOT TRUE
+      AND p.deleted IS NOT TRUE AND p.internal_type_id IS NULL
+      AND si.store_id IN (SELECT store_id FROM active_stores)
+      AND si.product_id IN (SELECT product_id FROM hub_products WHERE is_active IS TRUE)
+),
+store_thr AS (
+    SELECT product_id, store_id,
+           max(CASE WHEN dimension_type IN (2, 3) THEN 1.0
+                    WHEN dimension_type = 1 AND unit_id = 2 AND weight IS NOT NULL THEN weight / 1000.0
+                    WHEN dimension_type = 1 AND unit_id = 1 AND weight IS NOT NULL THEN weight
+                    ELSE 1.0 END) AS thr
+    FROM store_items
+    WHERE store_id IN (SELECT store_id FROM active_stores)
+      AND product_id IN (SELECT product_id FROM products)
+    GROUP BY product_id, store_id
+),
+hub_thr AS (
+    SELECT product_id,
+           max(CASE WHEN dimension_type IN (2, 3) THEN 1.0
+                    WHEN dimension_type = 1 AND unit_id = 2 AND weight IS NOT NULL THEN weight / 1000.0
+                    WHEN dimension_type = 1 AND unit_id = 1 AND weight IS NOT NULL THEN weight
+                    ELSE 1.0 END) AS thr
+    FROM hub_products
+    WHERE is_actual IS TRUE AND product_id IN (SELECT product_id FROM products)
+    GROUP BY product_id
+),
+log AS (SELECT DISTINCT log_id, item_id, hub_product_id, ts, level FROM stock_log),
+series AS (
+    SELECT 'STORE' AS series, si.product_id, si.store_id, l.log_id, l.ts, l.level
+    FROM log l JOIN store_items si ON si.item_id = l.item_id
+    WHERE si.product_id IN (SELECT product_id FROM products)
+    UNION ALL
+    SELECT 'HUB', h.product_id, NULL, l.log_id, l.ts, l.level
+    FROM log l JOIN hub_products h ON h.hub_product_id = l.hub_product_id
+    WHERE l.item_id IS NULL AND h.product_id IN (SELECT product_id FROM products)
+),
+intervals AS (
+    SELECT s.*, lead(ts) OVER (PARTITION BY series, product_id, store_id ORDER BY log_id) AS next_ts
+    FROM series s
+),
+bounded AS (
+    SELECT i.series, i.product_id, i.store_id, i.level, i.ts AS start_ts, coalesce(i.next_ts, p.p_to) AS end_ts
+    FROM intervals i, params p
+    WHERE i.ts < p.p_to
+),
+store_out AS (
+    SELECT b.product_id, b.store_id, b.start_ts, least(b.end_ts, p.p_to) AS end_ts
+    FROM bounded b LEFT JOIN store_thr t ON t.product_id = b.product_id AND t.store_id = b.store_id, params p
+    WHERE b.series = 'STORE' AND b.level < coalesce(t.thr, 1.0)
+      AND b.end_ts >= p.p_from AND b.start_ts < p.p_to AND least(b.end_ts, p.p_to) >= b.start_ts
+),
+hub_out AS (
+    SELECT DISTINCT b.product_id, b.start_ts, least(b.end_ts, p.p_to) AS end_ts
+    FROM bounded b LEFT JOIN hub_thr t ON t.product_id = b.product_id, params p
+    WHERE b.series = 'HUB' AND b.level < coalesce(t.thr, 1.0)
+      AND b.end_ts >= p.p_from AND b.start_ts < p.p_to AND least(b.end_ts, p.p_to) >= b.start_ts
+),
+ranked AS (
+    SELECT s.*, row_number() OVER (PARTITION BY series, product_id, store_id ORDER BY log_id DESC) AS rn
+    FROM series s, params p
+    WHERE s.ts < p.p_to
+),
+store_last AS (SELECT product_id, store_id, ts, level FROM ranked WHERE series = 'STORE' AND rn = 1),
+hub_last AS (SELECT product_id, ts, level FROM ranked WHERE series = 'HUB' AND rn = 1),
+fills AS (
+    SELECT a.product_id, a.store_id,
+           a.product_id NOT IN (SELECT product_id FROM store_out so WHERE so.store_id = a.store_id)
+             AND coalesce(sl.ts, p.p_from) <= p.p_from
+             AND coalesce(sl.level, 0) < coalesce(st.thr, 1.0) AS store_fill,
+           a.product_id NOT IN (SELECT product_id FROM hub_out)
+             AND coalesce(CASE WHEN sl.ts IS NOT NULL THEN hl.ts END, p.p_from) <= p.p_from
+             AND coalesce(CASE WHEN sl.ts IS NOT NULL THEN hl.level END, 0) < coalesce(ht.thr, 1.0) AS hub_fill
+    FROM assortment a
+    LEFT JOIN store_last sl ON sl.product_id = a.product_id AND sl.store_id = a.store_id
+    LEFT JOIN hub_last hl ON hl.product_id = a.product_id
+    LEFT JOIN store_thr st ON st.product_id = a.product_id AND st.store_id = a.store_id
+    LEFT JOIN hub_thr ht ON ht.product_id = a.product_id,
+    params p
+),
+clipped AS (
+    SELECT so.product_id, so.store_id, 'STORE' AS side,
+           greatest(so.start_ts, p.p_from) AS s, least(so.end_ts, p.p_to) AS e
+    FROM store_out so, params p
+    WHERE EXISTS (SELECT 1 FROM assortment a WHERE a.product_id = so.product_id AND a.store_id = so.store_id)
+    UNION ALL
+    SELECT a.product_id, a.store_id, 'HUB', greatest(h.start_ts, p.p_from), least(h.end_ts, p.p_to)
+    FROM hub_out h JOIN assortment a ON a.product_id = h.product_id, params p
+    UNION ALL
+    SELECT f.product_id, f.store_id, 'STORE', p.p_from, p.p_to FROM fills f, params p WHERE f.store_fill
+    UNION ALL
+    SELECT f.product_id, f.store_id, 'HUB', p.p_from, p.p_to FROM fills f, params p WHERE f.hub_fill
+),
+joint AS (
+    SELECT s.product_id, s.store_id,
+           sum(greatest(0, epoch_us(least(s.e, h.e)) - epoch_us(greatest(s.s, h.s)))) AS joint_us
+    FROM clipped s JOIN clipped h
+      ON h.product_id = s.product_id AND h.store_id = s.store_id AND s.side = 'STORE' AND h.side = 'HUB'
+    GROUP BY s.product_id, s.store_id
+),
+per_product AS (
+    SELECT a.product_id, a.name, coalesce(sum(j.joint_us), 0) AS joint_us
+    FROM (SELECT DISTINCT product_id, name, store_id FROM assortment) a
+    LEFT JOIN joint j ON j.product_id = a.product_id AND j.store_id = a.store_id
+    GROUP BY a.product_id, a.name
+)
+SELECT pp.product_id, pp.name,
+       100.0 * (1 - CAST(pp.joint_us AS DOUBLE)
+                    / (CAST(n.n AS DOUBLE) * CAST(epoch_us(p.p_to) - epoch_us(p.p_from) AS DOUBLE))) AS psb
+FROM per_product pp, n_stores n, params p
