@@ -21,7 +21,6 @@ CAP_BANDS = ((3.0, 2.0), (15.0, 2.5), (30.0, 3.0))
 CAP_OTHERWISE = 3.5
 # Write-off gate: correct when pwo <= 10, or pwo <= 15 with rpr >= 200.
 PWO_LOW, PWO_HIGH, RPR_MIN = 10.0, 15.0, 200.0
-STATEMENT = "update hub_products set correction_coef = {k} where product_id = {id};"
 
 
 def procurement_period(as_of: date, offset: timedelta = PROCUREMENT_DAY_OFFSET) -> Period:

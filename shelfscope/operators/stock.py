@@ -142,51 +142,80 @@ def stock_level_intervals(t: Tables, to) -> DataFrame:
     )
 
 
-def _outages(t: Tables, period: Period, series: str) -> DataFrame:
-    start, end = ts_lit(period.start), ts_lit(period.end)
-    iv = stock_level_intervals(t, period.end).filter(F.col("series") == series)
-    if series == STORE:
-        iv = iv.join(store_unit_threshold(t), ["product_id", "store_id"], "left")
-    else:
-        iv = iv.join(hub_unit_threshold(t), ["product_id"], "left")
-    thr = F.coalesce(F.col("threshold"), F.lit(1.0))
-    touching = iv.filter((F.col("level") < thr) & (F.col("end_ts") >= start) & (F.col("start_ts") < end))
-    clipped = touching.withColumn("end_ts", F.least(F.col("end_ts"), end))
-    return clipped.filter(F.col("end_ts") >= F.col("start_ts"))
+def _thresholds(t: Tables) -> DataFrame:
+    """Store and hub thresholds keyed like the series: (series, product_id, store_key)."""
+    store = store_unit_threshold(t).select(
+        F.lit(STORE).alias("series"), "product_id", F.col("store_id").alias("store_key"), "threshold"
+    )
+    hub = hub_unit_threshold(t).select(
+        F.lit(HUB).alias("series"), "product_id", F.lit(-1).cast("long").alias("store_key"), "threshold"
+    )
+    return store.unionByName(hub)
+
+
+def period_rows(t: Tables, period: Period) -> DataFrame:
+    """Distinct log rows with ts < to, their interval end and the series' threshold.
+
+    Both the outages and the last readings of a period derive from this one frame.
+    """
+
+    def build() -> DataFrame:
+        end = ts_lit(period.end)
+        lc = level_changes(t)
+        rows = lc.filter(lc.ts < end).join(_thresholds(t), SERIES_KEYS, "left")
+        return rows.select(
+            "series",
+            "product_id",
+            "store_id",
+            "store_key",
+            "log_id",
+            F.col("ts").alias("start_ts"),
+            F.coalesce(F.col("next_ts"), end).alias("end_ts"),
+            "level",
+            F.coalesce(F.col("threshold"), F.lit(1.0)).alias("threshold"),
+        )
+
+    return t.memo(("period_rows", period), build)
+
+
+def outage_rows(t: Tables, period: Period) -> DataFrame:
+    """Rows below threshold touching the period, ends cut at ``to``; reversed rows dropped."""
+
+    def build() -> DataFrame:
+        start, end = ts_lit(period.start), ts_lit(period.end)
+        r = period_rows(t, period)
+        touching = r.filter((r.level < r.threshold) & (r.end_ts >= start) & (r.start_ts < end))
+        cut = touching.withColumn("end_ts", F.least(F.col("end_ts"), end))
+        return cut.filter(F.col("end_ts") >= F.col("start_ts"))
+
+    return t.memo(("outage_rows", period), build)
 
 
 def store_stockouts(t: Tables, period: Period) -> DataFrame:
     """Store intervals below the pair's threshold that touch the period, ends cut at ``to``."""
-    return t.memo(
-        ("store_stockouts", period),
-        lambda: _outages(t, period, STORE).select("log_id", "product_id", "store_id", "start_ts", "end_ts"),
-    )
+    o = outage_rows(t, period)
+    return o.filter(o.series == STORE).select("log_id", "product_id", "store_id", "start_ts", "end_ts")
 
 
 def hub_stockouts(t: Tables, period: Period) -> DataFrame:
     """Distinct hub intervals below the product's hub threshold touching the period."""
-    return t.memo(
-        ("hub_stockouts", period),
-        lambda: _outages(t, period, HUB).select("product_id", "start_ts", "end_ts").distinct(),
-    )
+    o = outage_rows(t, period)
+    return o.filter(o.series == HUB).select("product_id", "start_ts", "end_ts").distinct()
 
 
 def _last_readings(t: Tables, at) -> tuple[DataFrame, DataFrame]:
-    """Per store series and per product hub series, the reading with the highest log_id before ``at``."""
+    """Per store series and per product hub series, the reading with the highest log_id before ``at``.
+
+    A partial aggregate over the mapped log: a hot series is combined map-side.
+    """
     s = stock_series(t)
     s = s.filter(s.ts < ts_lit(at))
-    reading = F.max_by(F.struct("level", "ts"), F.col("log_id"))
-    store = (
-        s.filter(s.series == STORE)
-        .groupBy("product_id", "store_id")
-        .agg(reading.alias("r"))
-        .select("product_id", "store_id", F.col("r.level").alias("store_level"), F.col("r.ts").alias("store_ts"))
+    last = s.groupBy(*SERIES_KEYS).agg(F.max_by(F.struct("level", "ts"), F.col("log_id")).alias("r"))
+    store = last.filter(last.series == STORE).select(
+        "product_id", F.col("store_key").alias("store_id"), F.col("r.level").alias("store_level"), F.col("r.ts").alias("store_ts")
     )
-    hub = (
-        s.filter(s.series == HUB)
-        .groupBy("product_id")
-        .agg(reading.alias("r"))
-        .select("product_id", F.col("r.level").alias("hub_level"), F.col("r.ts").alias("hub_ts"))
+    hub = last.filter(last.series == HUB).select(
+        "product_id", F.col("r.level").alias("hub_level"), F.col("r.ts").alias("hub_ts")
     )
     return store, hub
 
@@ -200,7 +229,7 @@ def stock_as_of(t: Tables, at) -> DataFrame:
 
 
 def pair_fill_flags(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
-    """Per assortment pair, whether a whole-period STORE and HUB outage must be filled in.
+    """Per assortment pair (with name), whether a whole-period STORE and HUB outage is filled in.
 
     A side is filled when it has no logged outage row, its last reading before ``to`` is
     at or before ``from`` and below the threshold. A missing reading counts as level 0
@@ -211,19 +240,25 @@ def pair_fill_flags(t: Tables, period: Period, corrected: bool = False) -> DataF
     def build() -> DataFrame:
         start = ts_lit(period.start)
         store_last, hub_last = _last_readings(t, period.end)
-        pairs = active_assortment(t).select("product_id", "store_id")
-        x = pairs.join(store_last, ["product_id", "store_id"], "left").join(hub_last, "product_id", "left")
-        has_store_row = F.col("store_ts").isNotNull()
-        hub_ts = F.col("hub_ts") if corrected else F.when(has_store_row, F.col("hub_ts"))
-        hub_level = F.col("hub_level") if corrected else F.when(has_store_row, F.col("hub_level"))
-        store_out = store_stockouts(t, period).select("product_id", "store_id").distinct().withColumn("_so", F.lit(True))
-        hub_out = hub_stockouts(t, period).select("product_id").distinct().withColumn("_ho", F.lit(True))
+        o = outage_rows(t, period)
+        outs = o.groupBy("product_id", "store_key").agg(
+            F.max(F.when(o.series == STORE, F.lit(True))).alias("_so"),
+            F.max(F.when(o.series == HUB, F.lit(True))).alias("_ho"),
+        )
+        store_out = outs.filter(F.col("_so").isNotNull()).select("product_id", F.col("store_key").alias("store_id"), "_so")
+        hub_out = outs.filter(F.col("_ho").isNotNull()).select("product_id", "_ho")
         x = (
-            x.join(store_out, ["product_id", "store_id"], "left")
+            active_assortment(t)
+            .join(store_last, ["product_id", "store_id"], "left")
+            .join(hub_last, "product_id", "left")
+            .join(store_out, ["product_id", "store_id"], "left")
             .join(hub_out, "product_id", "left")
             .join(store_unit_threshold(t).withColumnRenamed("threshold", "_ts"), ["product_id", "store_id"], "left")
             .join(hub_unit_threshold(t).withColumnRenamed("threshold", "_th"), "product_id", "left")
         )
+        has_store_row = F.col("store_ts").isNotNull()
+        hub_ts = F.col("hub_ts") if corrected else F.when(has_store_row, F.col("hub_ts"))
+        hub_level = F.col("hub_level") if corrected else F.when(has_store_row, F.col("hub_level"))
         store_fill = (
             F.col("_so").isNull()
             & (F.coalesce(F.col("store_ts"), start) <= start)
@@ -234,7 +269,7 @@ def pair_fill_flags(t: Tables, period: Period, corrected: bool = False) -> DataF
             & (F.coalesce(hub_ts, start) <= start)
             & (F.coalesce(hub_level, F.lit(0.0)) < F.coalesce(F.col("_th"), F.lit(1.0)))
         )
-        return x.select("product_id", "store_id", store_fill.alias("store_fill"), hub_fill.alias("hub_fill"))
+        return x.select("product_id", "name", "store_id", store_fill.alias("store_fill"), hub_fill.alias("hub_fill"))
 
     return t.memo(("pair_fill_flags", period, corrected), build)
 
@@ -242,10 +277,13 @@ def pair_fill_flags(t: Tables, period: Period, corrected: bool = False) -> DataF
 def fill_missing_stockouts(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
     """Whole-period outages for assortment pairs last seen empty before the period."""
     flags = pair_fill_flags(t, period, corrected)
-    span = [ts_lit(period.start).alias("start_ts"), ts_lit(period.end).alias("end_ts")]
-    store = flags.filter("store_fill").select("product_id", "store_id", F.lit(STORE).alias("side"), *span)
-    hub = flags.filter("hub_fill").select("product_id", "store_id", F.lit(HUB).alias("side"), *span)
-    return store.unionByName(hub)
+    sides = F.filter(
+        F.array(F.when(F.col("store_fill"), F.lit(STORE)), F.when(F.col("hub_fill"), F.lit(HUB))),
+        lambda v: v.isNotNull(),
+    )
+    return flags.select("product_id", "store_id", F.explode(sides).alias("side")).select(
+        "product_id", "store_id", "side", ts_lit(period.start).alias("start_ts"), ts_lit(period.end).alias("end_ts")
+    )
 
 
 def clip_outage_intervals(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
@@ -271,84 +309,75 @@ def clip_outage_intervals(t: Tables, period: Period, corrected: bool = False) ->
     )
 
 
-def _store_spans(t: Tables, period: Period, corrected: bool) -> DataFrame:
-    """Clipped store outages of assortment pairs, logged and filled, as [a, b) micros from ``from``."""
-    origin = to_micros(ts_lit(period.start))
-    total = period.micros
-    pairs = active_assortment(t).select("product_id", "store_id")
-    logged = store_stockouts(t, period).join(pairs, ["product_id", "store_id"], "left_semi").select(
-        "product_id",
-        "store_id",
-        F.greatest(to_micros(F.col("start_ts")) - origin, F.lit(0)).alias("a"),
-        F.least(to_micros(F.col("end_ts")) - origin, F.lit(total)).alias("b"),
-    )
-    filled = pair_fill_flags(t, period, corrected).filter("store_fill").select(
-        "product_id", "store_id", F.lit(0).cast("long").alias("a"), F.lit(total).cast("long").alias("b")
-    )
-    return logged.unionByName(filled)
-
-
-def _hub_spans(t: Tables, period: Period) -> DataFrame:
-    """Clipped logged hub outages per product as [a, b) micros from ``from``."""
-    origin = to_micros(ts_lit(period.start))
-    return hub_stockouts(t, period).select(
-        "product_id",
-        F.greatest(to_micros(F.col("start_ts")) - origin, F.lit(0)).alias("a"),
-        F.least(to_micros(F.col("end_ts")) - origin, F.lit(period.micros)).alias("b"),
-    )
-
-
 def outage_micros(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
-    """Per assortment pair: store, hub and joint (both at once) outage microseconds.
+    """Per assortment pair: name, and store, hub and joint (both at once) outage microseconds.
 
     The joint time sums the overlap of every store outage with every hub outage of the
-    pair without forming the pairs: with H(x) the total hub outage time before x,
-    a store outage [a, b) overlaps hub outages for H(b) - H(a). H is read off prefix
-    sums of hub interval starts and ends at each store outage end (an as-of lookup), so
-    the work is linear in the number of intervals even for a product that is out often.
+    pair without forming the pairs: with H(x) the total logged hub outage time of the
+    product before x, a store outage [a, b) overlaps hub outages for H(b) - H(a). H is
+    read off prefix sums of hub interval starts and ends at each store outage end (an
+    as-of lookup), so the work is linear in the number of intervals even for a product
+    that is out often. A pair with a filled whole-period hub outage has no logged hub
+    outage (H is 0), and its joint time is its whole store outage time instead.
     """
 
     def build() -> DataFrame:
-        pairs = active_assortment(t).select("product_id", "store_id")
+        origin = to_micros(ts_lit(period.start))
+        total = F.lit(period.micros).cast("long")
+        zero = F.lit(0).cast("long")
         flags = pair_fill_flags(t, period, corrected)
-        spans = _store_spans(t, period, corrected).join(
-            flags.select("product_id", "store_id", "hub_fill"), ["product_id", "store_id"]
-        )
-        hub = _hub_spans(t, period)
-        one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-        events = hub.select("product_id", F.col("a").alias("at"), one.alias("n_start"), F.col("a").alias("s_start"), zero.alias("n_end"), zero.alias("s_end")).unionByName(
-            hub.select("product_id", F.col("b").alias("at"), zero.alias("n_start"), zero.alias("s_start"), one.alias("n_end"), F.col("b").alias("s_end"))
+        pairs = active_assortment(t).select("product_id", "store_id")
+        logged = store_stockouts(t, period).join(pairs, ["product_id", "store_id"], "left_semi").select(
+            "product_id",
+            "store_id",
+            F.greatest(to_micros(F.col("start_ts")) - origin, zero).alias("a"),
+            F.least(to_micros(F.col("end_ts")) - origin, total).alias("b"),
         )
-        lookups = spans.filter(~F.col("hub_fill"))
-        points = lookups.select("product_id", "store_id", F.col("b").alias("at"), one.alias("sign")).unionByName(
-            lookups.select("product_id", "store_id", F.col("a").alias("at"), (-one).alias("sign"))
+        filled = flags.filter("store_fill").select("product_id", "store_id", zero.alias("a"), total.alias("b"))
+        spans = logged.unionByName(filled)
+        hub = hub_stockouts(t, period).select(
+            "product_id",
+            F.greatest(to_micros(F.col("start_ts")) - origin, zero).alias("a"),
+            F.least(to_micros(F.col("end_ts")) - origin, total).alias("b"),
         )
+        one = F.lit(1).cast("long")
+        events = hub.select(
+            "product_id",
+            F.explode(
+                F.array(
+                    F.struct(F.col("a").alias("at"), one.alias("n_start"), F.col("a").alias("s_start"), zero.alias("n_end"), zero.alias("s_end")),
+                    F.struct(F.col("b").alias("at"), zero.alias("n_start"), zero.alias("s_start"), one.alias("n_end"), F.col("b").alias("s_end")),
+                )
+            ).alias("e"),
+        ).select("product_id", "e.*")
+        points = spans.select(
+            "product_id",
+            "store_id",
+            F.explode(
+                F.array(
+                    F.struct(F.col("b").alias("at"), one.alias("sign"), (F.col("b") - F.col("a")).alias("len")),
+                    F.struct(F.col("a").alias("at"), (-one).alias("sign"), zero.alias("len")),
+                )
+            ).alias("p"),
+        ).select("product_id", "store_id", "p.*")
         h = asof_sums(events, points, ["product_id"], "at", ["n_start", "s_start", "n_end", "s_end"], time_bucket_width(t))
         hub_before = (
             F.col("at") * F.col("sum_n_start") - F.col("sum_s_start") - F.col("at") * F.col("sum_n_end") + F.col("sum_s_end")
         )
-        joint_logged = h.groupBy("product_id", "store_id").agg(F.sum(F.col("sign") * hub_before).alias("j"))
-        joint_filled = (
-            spans.filter(F.col("hub_fill")).groupBy("product_id", "store_id").agg(F.sum(F.col("b") - F.col("a")).alias("j"))
-        )
-        joint = joint_logged.unionByName(joint_filled)
-        store_len = spans.groupBy("product_id", "store_id").agg(F.sum(F.col("b") - F.col("a")).alias("store_us"))
-        hub_len = hub.groupBy("product_id").agg(F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("hub_logged_us"))
-        x = (
-            pairs.join(joint, ["product_id", "store_id"], "left")
-            .join(store_len, ["product_id", "store_id"], "left")
-            .join(hub_len, "product_id", "left")
-            .join(flags.select("product_id", "store_id", "hub_fill"), ["product_id", "store_id"], "left")
+        per_pair = h.groupBy("product_id", "store_id").agg(
+            F.sum(F.col("sign") * hub_before).alias("h_joint"), F.sum("len").alias("store_us")
         )
+        hub_len = hub.groupBy("product_id").agg(F.sum(F.col("b") - F.col("a")).alias("hub_logged_us"))
+        x = flags.join(per_pair, ["product_id", "store_id"], "left").join(hub_len, "product_id", "left")
+        store_us = F.coalesce(F.col("store_us"), zero)
+        joint = F.coalesce(F.col("h_joint"), zero) + F.when(F.col("hub_fill"), store_us).otherwise(zero)
         return x.select(
             "product_id",
+            "name",
             "store_id",
-            F.coalesce("store_us", F.lit(0)).cast("long").alias("store_us"),
-            F.when(F.col("hub_fill"), F.lit(period.micros))
-            .otherwise(F.coalesce("hub_logged_us", F.lit(0)))
-            .cast("long")
-            .alias("hub_us"),
-            F.coalesce("j", F.lit(0)).cast("long").alias("joint_us"),
+            store_us.cast("long").alias("store_us"),
+            F.when(F.col("hub_fill"), total).otherwise(F.coalesce(F.col("hub_logged_us"), zero)).cast("long").alias("hub_us"),
+            joint.cast("long").alias("joint_us"),
         )
 
     return t.memo(("outage_micros", period, corrected), build)
@@ -374,11 +403,8 @@ def hub_store_outage_split(t: Tables, period: Period) -> DataFrame:
 
 def product_joint_micros(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
     """Per assortment product, name and the summed joint outage microseconds of its pairs."""
-    names = active_assortment(t).select("product_id", "name").distinct()
-    sums = outage_micros(t, period, corrected).groupBy("product_id").agg(F.sum("joint_us").alias("joint_us"))
-    return names.join(sums, "product_id", "left").select(
-        "product_id", "name", F.coalesce("joint_us", F.lit(0)).cast("long").alias("joint_us")
-    )
+    o = outage_micros(t, period, corrected)
+    return o.groupBy("product_id", "name").agg(F.sum("joint_us").cast("long").alias("joint_us"))
 
 
 def stock_availability(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
