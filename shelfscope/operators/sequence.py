@@ -39,8 +39,8 @@ class BucketSizing:
 
 def _bucket(order: Column, width: int | None) -> Column:
     if width is None:
-        return F.lit(0).cast("long")
-    return F.floor(order / F.lit(width)).cast("long")
+        return F.lit(0).cast("decimal(38,0)")
+    return F.floor(order / F.lit(str(width)).cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
 def _equal_on(left: str, right: str, cols: Sequence[str]) -> Column:

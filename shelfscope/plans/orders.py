@@ -93,3 +93,9 @@ def run_apply_order_commands(spark: SparkSession, path: str, output: str | None
         "order_items": write_table(O.applied_items(t), f"{out}/order_items"),
         "rejected": write_table(O.rejected_first_commands(t), f"{out}/rejected_commands"),
     }
+
+
+def replay_order_commands(spark: SparkSession, path: str) -> DataFrame:
+    from shelfscope.operators.replay import replay_order_commands as replay
+
+    return replay(Tables(spark, path))
