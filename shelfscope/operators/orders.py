@@ -373,3 +373,76 @@ def client_order_summary(t: Tables) -> DataFrame:
 def command_rejection_report(t: Tables) -> DataFrame:
     v = validate_transitions(t)
     return v.groupBy("action", "reason").agg(F.count(F.lit(1)).alias("commands"))
+
+
+def item_changes(t: Tables) -> DataFrame:
+    """The last upsert per item_id among distinct upserts of existing orders.
+
+    A change naming a line of another order is ignored. ``max_by`` keeps the latest
+    change by (ts, command_id) as a partial aggregate.
+    """
+    ups = commands(t).filter(F.col("action") == ITEM_ACTION).join(
+        t.sales_orders.select("order_id"), "order_id", "left_semi"
+    )
+    ups = ups.select("order_id", "command_id", "ts", "item.*").filter(F.col("item_id").isNotNull())
+    owners = t.order_items.select("item_id", F.col("order_id").alias("_owner"))
+    ups = ups.join(owners, "item_id", "left").filter(F.col("_owner").isNull() | (F.col("_owner") == F.col("order_id")))
+    latest = ups.groupBy("item_id").agg(
+        F.max_by(F.struct("order_id", "command_id", "ts", "product_id", "amount", "price", "vat"), F.struct("ts", "command_id")).alias("c")
+    )
+    return latest.select("item_id", "c.*")
+
+
+def apply_item_changes(t: Tables) -> DataFrame:
+    """Changed lines after upserts; new lines of reserved orders are reserved."""
+    ch = item_changes(t)
+    offers = t.products.select("product_id", F.col("package_price").alias("_offer_price"), F.col("vat").alias("_offer_vat"))
+    stored = t.order_items.select(
+        "item_id", F.col("price").alias("price"), F.col("vat").alias("vat"), F.col("sum").alias("sum"),
+        F.col("vat_sum").alias("vat_sum"), F.col("status").alias("_stored_status"), F.lit(True).alias("_exists"),
+    )
+    order_status = t.sales_orders.select("order_id", F.col("status").alias("_order_status"))
+    x = (
+        ch.select("item_id", "order_id", "product_id", "amount", F.col("price").alias("_new_price"), F.col("vat").alias("_new_vat"))
+        .join(offers, "product_id", "left")
+        .join(stored, "item_id", "left")
+        .join(order_status, "order_id", "left")
+    )
+    x = x.withColumn("_price", F.coalesce(F.col("_new_price"), F.col("_offer_price"))).withColumn(
+        "_vat", F.coalesce(F.col("_new_vat"), F.col("_offer_vat"))
+    )
+    existing = reprice_lines(x)
+    is_new = F.col("_exists").isNull()
+    new_sum = line_sum(F.col("_price"), F.col("amount"))
+    status = F.when(
+        is_new, F.when(F.col("_order_status") == "RESERVED", F.lit("RESERVE")).otherwise(F.lit("NEW"))
+    ).otherwise(F.col("_stored_status"))
+    return existing.select(
+        "item_id",
+        "order_id",
+        "product_id",
+        F.col("amount").cast("decimal(14,3)").alias("amount"),
+        F.col("_price").cast("decimal(17,2)").alias("price"),
+        F.col("_vat").cast("decimal(5,2)").alias("vat"),
+        F.when(is_new, new_sum).otherwise(F.col("_sum")).cast("decimal(28,2)").alias("sum"),
+        F.when(is_new, line_vat_sum(new_sum, F.col("_vat"))).otherwise(F.col("_vat_sum")).cast("decimal(30,4)").alias("vat_sum"),
+        status.alias("status"),
+    )
+
+
+def merged_items(t: Tables) -> DataFrame:
+    """All order_items after the upserts: changed lines replace their stored version."""
+    changed = apply_item_changes(t)
+    i = t.order_items
+    untouched = i.join(changed.select("item_id"), "item_id", "left_anti")
+    packages = i.select("item_id", "package_id")
+    changed_full = changed.join(packages, "item_id", "left")
+    return untouched.unionByName(changed_full.select(*i.columns))
+
+
+def renewed_deadlines(t: Tables) -> DataFrame:
+    """Reserved orders with a deadline, renewed to their last accepted change + 1 hour."""
+    o = t.sales_orders
+    last = item_changes(t).groupBy("order_id").agg(F.max("ts").alias("_last"))
+    x = o.filter((o.status == "RESERVED") & o.reserved_until.isNotNull()).join(last, "order_id")
+    return x.select("order_id", F.timestamp_add("HOUR", F.lit(RESERVATION_HOURS), F.col("_last")).alias("reserved_until"))

@@ -99,3 +99,17 @@ def replay_order_commands(spark: SparkSession, path: str) -> DataFrame:
     from shelfscope.operators.replay import replay_order_commands as replay
 
     return replay(Tables(spark, path))
+
+
+def apply_item_changes(spark: SparkSession, path: str) -> DataFrame:
+    return O.apply_item_changes(Tables(spark, path))
+
+
+def run_apply_item_changes(spark: SparkSession, path: str, output: str | None = None) -> dict[str, str]:
+    """Batch job: write merged order_items and the reserved orders' renewed deadlines."""
+    t = Tables(spark, path)
+    out = output or new_output_dir(spark, "apply_item_changes")
+    return {
+        "order_items": write_table(O.merged_items(t), f"{out}/order_items"),
+        "deadlines": write_table(O.renewed_deadlines(t), f"{out}/deadlines"),
+    }
