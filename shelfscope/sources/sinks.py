@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
+    """Shared folder for checkpoints and job outputs.
 
-    The cluster names this folder; the library never invents a machine-local one.
+    It is the session's checkpoint directory (``spark.checkpoint.dir``); a session
+    without one uses a subfolder of its warehouse (``spark.sql.warehouse.dir``). Both are
+    folders the cluster names; the library never invents a machine-local one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfscope-work"
     return root.rstrip("/")
 
 
