@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 WIDE = "decimal(38,0)"
 
@@ -55,12 +52,10 @@ def is_true(c: Column) -> Column:
     return c.eqNullSafe(True)
 
 
-@pandas_udf(StringType())
-def two_decimals_text(values: pd.Series) -> pd.Series:
-    """Print doubles with two decimals, rounding the exact binary value half to even.
+def two_decimals_text(x: Column) -> Column:
+    """Print a double with two decimals, rounding its exact binary value half to even.
 
-    Spark's ``format_number`` and ``format_string`` round the shortest decimal form
-    half up (16.605 prints 16.61), which disagrees with the exact value 16.6049...;
-    this helper keeps the printed money identical to the stored double.
+    ``format_number`` with a ``0.00`` pattern formats the exact binary value with
+    half-even rounding and no grouping, which is how the quote prints money.
     """
-    return values.map(lambda v: None if pd.isna(v) else f"{v:.2f}")
+    return F.call_function("format_number", x, F.lit("0.00"))

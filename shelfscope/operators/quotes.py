@@ -22,7 +22,6 @@ from shelfscope.config import (
 )
 from shelfscope.functions.numeric import two_decimals_text
 from shelfscope.functions.timecols import format_local
-from shelfscope.session import ship_package
 from shelfscope.sources.tables import Tables
 
 
@@ -63,7 +62,6 @@ def quote_lines(t: Tables, tz: str = QUOTE_TZ) -> DataFrame:
 
 def quote_totals(t: Tables) -> DataFrame:
     """Grand total and VAT per order (0 with no lines), rounded to 3 places, and their text."""
-    ship_package(t.spark)
     lines = quote_lines(t)
     sums = lines.groupBy("order_id").agg(F.sum("total").alias("_t"), F.sum("vat").alias("_v"))
     o = t.sales_orders.select("order_id").join(sums, "order_id", "left")
