@@ -154,3 +154,31 @@ def apply_corrections(hub_products: DataFrame, corrections: DataFrame) -> DataFr
             for c in hub_products.columns
         ]
     )
+
+
+def correction_history(t: Tables, as_ofs) -> DataFrame:
+    """Correction factor per (week, product) for many weekly runs in one plan."""
+    from shelfscope.operators.trend import multi_period_psb
+
+    as_ofs = [as_date(a) for a in as_ofs]
+    weeks = t.spark.createDataFrame(
+        [(i, a - timedelta(days=7)) for i, a in enumerate(as_ofs)], "pid int, week_start date"
+    )
+    wm = t.weekly_metrics.dropDuplicates(["product_id", "week_start"]).join(F.broadcast(weeks), "week_start")
+    lines = wm.select("pid", "product_id", F.explode("supply").alias("l"))
+    ordered = F.when(
+        F.col("l.nominal").isNull() | F.col("l.package_count").isNull(), F.col("l.count_original")
+    ).otherwise(F.col("l.nominal") * F.col("l.package_count"))
+    sums = lines.groupBy("pid", "product_id").agg(F.sum("l.fact").alias("fact"), F.sum(ordered).alias("ordered"))
+    supply = sums.select("pid", "product_id", F.when(F.col("ordered") != 0, F.lit(100.0) * F.col("fact") / F.col("ordered")).alias("supply"))
+    psb = multi_period_psb(t, [procurement_period(a) for a in as_ofs]).select("pid", "product_id", "psb")
+    x = (
+        wm.select("pid", "week_start", "product_id", "rpr", "pwo")
+        .join(supply, ["pid", "product_id"], "left")
+        .join(psb, ["pid", "product_id"], "left")
+        .join(shelf_life_days(t), "product_id", "left")
+        .withColumn("supply", F.coalesce(F.col("supply"), F.lit(100.0)))
+    )
+    x = x.withColumn("estimate", availability_estimate_col()).withColumn("k_raw", raw_correction_col())
+    x = x.withColumn("cap", correction_cap_col()).withColumn("k", cap(F.col("k_raw"), F.col("cap")))
+    return x.select("week_start", "product_id", "k")
