@@ -1,0 +1,77 @@
+-- On-sale report (pv_ab, pv) per assortment product for [2024-04-15, 2024-04-22), stated
+-- directly with integer arithmetic for the half-away-from-zero rounding. Used to test
+-- shelfscope.operators.sale.
+WITH params AS (
+    SELECT TIMESTAMP '2024-04-15 00:00:00' AS p_from, TIMESTAMP '2024-04-22 00:00:00' AS p_to
+),
+span AS (
+    SELECT CAST(epoch_us(p_to) - epoch_us(p_from) AS HUGEINT) AS t_us,
+           date_trunc('hour', p_from) AS h_from, date_trunc('hour', p_to) AS h_to
+    FROM params
+),
+active_stores AS (
+    SELECT organization_id AS store_id FROM organizations WHERE kind = 'STORE' AND status = 'ACTIVE'
+),
+n_stores AS (SELECT CAST(count(*) AS HUGEINT) AS n FROM active_stores),
+assortment AS (
+    SELECT DISTINCT p.product_id, p.name, si.store_id
+    FROM store_items si JOIN products p ON p.product_id = si.product_id
+    WHERE si.is_active IS TRUE AND si.in_sellout IS NOT TRUE
+      AND p.deleted IS NOT TRUE AND p.internal_type_id IS NULL
+      AND si.store_id IN (SELECT store_id FROM active_stores)
+      AND si.product_id IN (SELECT product_id FROM hub_products WHERE is_active IS TRUE)
+),
+eligible AS (
+    SELECT si.item_id, si.product_id, si.store_id
+    FROM store_items si JOIN products p ON p.product_id = si.product_id
+    WHERE si.is_active IS TRUE AND si.in_sellout IS NOT TRUE
+      AND p.deleted IS NOT TRUE AND p.internal_type_id IS NULL
+      AND si.store_id IN (SELECT store_id FROM active_stores)
+      AND si.provider_id IN (SELECT organization_id FROM organizations WHERE status = 'ACTIVE')
+),
+adjusted AS (
+    SELECT e.product_id, e.store_id,
+           CASE WHEN sp.start_ts < p.p_from
+                     AND (sp.end_ts IS NULL OR sp.end_ts > p.p_to OR (sp.end_ts > p.p_from AND sp.end_ts < p.p_to))
+                THEN s.h_from ELSE sp.start_ts END AS new_start,
+           CASE WHEN sp.start_ts < p.p_to AND (sp.end_ts IS NULL OR sp.end_ts > p.p_to)
+                THEN s.h_to ELSE sp.end_ts END AS new_end
+    FROM (SELECT DISTINCT item_id, start_ts, end_ts FROM sale_periods) sp
+    JOIN eligible e ON e.item_id = sp.item_id, params p, span s
+),
+kept AS (
+    SELECT a.product_id, a.store_id, CAST(epoch_us(a.new_end) - epoch_us(a.new_start) AS HUGEINT) AS us
+    FROM adjusted a, params p
+    WHERE a.new_start >= p.p_from AND a.new_end <= p.p_to
+),
+per_product AS (
+    SELECT a.product_id, a.name, coalesce(sum(k.us), 0) AS us
+    FROM assortment a LEFT JOIN kept k ON k.product_id = a.product_id AND k.store_id = a.store_id
+    GROUP BY a.product_id, a.name
+),
+snap AS (
+    SELECT si.product_id, si.store_id, CAST(count(*) FILTER (WHERE s.ab IS TRUE) AS HUGEINT) AS n_ab
+    FROM (SELECT DISTINCT item_id, ts, ab, instant FROM sale_samples, params
+          WHERE ts >= params.p_from AND ts < params.p_to) s
+    JOIN store_items si ON si.item_id = s.item_id
+    WHERE si.product_id IN (SELECT product_id FROM products)
+    GROUP BY si.product_id, si.store_id
+),
+network AS (
+    SELECT sn.product_id, sum((2 * sn.n_ab * 9000000000000 + sp.t_us) // (2 * sp.t_us)) AS ab_cents
+    FROM snap sn, span sp
+    GROUP BY sn.product_id
+),
+rounded AS (
+    SELECT pp.product_id, pp.name, n.n, nw.ab_cents,
+           CASE WHEN pp.us >= 0
+                THEN (2 * pp.us * 10000 + sp.t_us * n.n) // (2 * sp.t_us * n.n)
+                ELSE -((2 * (-pp.us) * 10000 + sp.t_us * n.n) // (2 * sp.t_us * n.n)) END AS pv_ab_cents
+    FROM per_product pp LEFT JOIN network nw ON nw.product_id = pp.product_id, span sp, n_stores n
+)
+SELECT product_id, name,
+       CAST(pv_ab_cents AS DOUBLE) / 100.0 AS pv_ab,
+       CASE WHEN ab_cents IS NULL THEN NULL
+            WHEN pv_ab_cents * n - ab_cents < 0 THEN 0.0
+            ELSE CAST((2 * (pv_ab_cents * n - ab_cents) + n) // (2 * n) AS DOUBLE) / 100.0 END AS pv
+FROM rounded
