@@ -1,6 +1,6 @@
 """Order lifecycle: validating commands, applying each order's first command, item totals.
 
-Commands arrive as a table. Each order's first lifecycle command is judged against the
+Commands arrive as a table. Each order's first lifecycle command is checked against the
 order's stored status; accepted ones change orders, lines and deliveries. All changed
 tables derive from one set of accepted commands, so they stay consistent.
 """
@@ -48,7 +48,7 @@ def commands(t: Tables) -> DataFrame:
     )
 
 
-def judge(cmds: DataFrame, orders: DataFrame) -> DataFrame:
+def assess_commands(cmds: DataFrame, orders: DataFrame) -> DataFrame:
     """Accept or reject lifecycle commands against the orders' stored status.
 
     ``cmds`` has command_id, order_id, action (normalized); ``orders`` has order_id,
@@ -70,13 +70,13 @@ def judge(cmds: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def validate_transitions(t: Tables) -> DataFrame:
-    """Every distinct non-item command judged against its order's stored status."""
+    """Every distinct non-item command checked against its order's stored status."""
     cmds = commands(t).filter(F.col("action") != ITEM_ACTION).select("command_id", "order_id", "action", "ts")
-    return judge(cmds, t.sales_orders).select("command_id", "order_id", "action", "accepted", "new_status", "reason")
+    return assess_commands(cmds, t.sales_orders).select("command_id", "order_id", "action", "accepted", "new_status", "reason")
 
 
 def first_commands(t: Tables) -> DataFrame:
-    """Each order's earliest lifecycle command by (ts, command_id), judged.
+    """Each order's earliest lifecycle command by (ts, command_id), checked against the state machine.
 
     ``min_by`` is a partial aggregate, so an order with many commands is combined
     map-side instead of gathered into one task.
@@ -87,7 +87,7 @@ def first_commands(t: Tables) -> DataFrame:
         first = cmds.groupBy("order_id").agg(
             F.min_by(F.struct("command_id", "action", "ts"), F.struct("ts", "command_id")).alias("c")
         ).select("order_id", "c.command_id", "c.action", "c.ts")
-        return judge(first, t.sales_orders)
+        return assess_commands(first, t.sales_orders)
 
     return t.memo("first_commands", build)
 

@@ -80,15 +80,15 @@ def apply_order_commands(spark: SparkSession, path: str) -> DataFrame:
 def run_apply_order_commands(spark: SparkSession, path: str, output: str | None = None) -> dict[str, str]:
     """Batch job: write new sales_orders and order_items and the rejected first commands.
 
-    The judged first commands are written once and every output derives from that file,
+    The checked first commands are written once and every output derives from that file,
     so orders, lines and the rejection list agree even if a task is retried.
     """
     t = Tables(spark, path)
     out = output or new_output_dir(spark, "apply_order_commands")
-    judged_at = write_table(O.first_commands(t), f"{out}/first_commands")
-    t.memo("first_commands", lambda: spark.read.parquet(judged_at))
+    checked_at = write_table(O.first_commands(t), f"{out}/first_commands")
+    t.memo("first_commands", lambda: spark.read.parquet(checked_at))
     return {
-        "first_commands": judged_at,
+        "first_commands": checked_at,
         "sales_orders": write_table(O.applied_orders(t), f"{out}/sales_orders"),
         "order_items": write_table(O.applied_items(t), f"{out}/order_items"),
         "rejected": write_table(O.rejected_first_commands(t), f"{out}/rejected_commands"),
