@@ -33,6 +33,58 @@ def live_products(t: Tables) -> DataFrame:
     return p.filter(not_true(p.deleted) & p.internal_type_id.isNull())
 
 
+def listing_dim(t: Tables) -> DataFrame:
+    """Every listing with what the availability jobs ask of it, from one join.
+
+    Columns: item_id, product_id, store_id, provider_id, name, known (product exists),
+    live (not deleted, not internal), in_active_store, offered (active, not in sell-out),
+    threshold. Assortment, thresholds and the log's series mapping all derive from this
+    frame, so the listing-product-store join is planned once and its exchanges reused.
+    """
+
+    def build() -> DataFrame:
+        si = t.store_items
+        p = t.products.select(
+            "product_id", "name", (not_true(F.col("deleted")) & F.col("internal_type_id").isNull()).alias("live"),
+            F.lit(True).alias("known"),
+        )
+        stores = active_stores(t).withColumn("in_active_store", F.lit(True))
+        x = si.join(p, "product_id", "left").join(stores, "store_id", "left")
+        return x.select(
+            "item_id",
+            "product_id",
+            "store_id",
+            "provider_id",
+            "name",
+            F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+            F.coalesce(F.col("live"), F.lit(False)).alias("live"),
+            F.coalesce(F.col("in_active_store"), F.lit(False)).alias("in_active_store"),
+            (is_true(F.col("is_active")) & not_true(F.col("in_sellout"))).alias("offered"),
+            unit_threshold(F.col("dimension_type"), F.col("unit_id"), F.col("weight")).alias("threshold"),
+        )
+
+    return t.memo("listing_dim", build)
+
+
+def hub_dim(t: Tables) -> DataFrame:
+    """Every hub row with its product's existence, activity flags and threshold."""
+
+    def build() -> DataFrame:
+        hp = t.hub_products
+        known = t.products.select("product_id", F.lit(True).alias("known"))
+        x = hp.join(known, "product_id", "left")
+        return x.select(
+            "hub_product_id",
+            "product_id",
+            F.coalesce(F.col("known"), F.lit(False)).alias("known"),
+            is_true(F.col("is_active")).alias("active"),
+            is_true(F.col("is_actual")).alias("actual"),
+            unit_threshold(F.col("dimension_type"), F.col("unit_id"), F.col("weight")).alias("threshold"),
+        )
+
+    return t.memo("hub_dim", build)
+
+
 def active_assortment(t: Tables) -> DataFrame:
     """Distinct (product_id, name, store_id) pairs the network is expected to keep available.
 
@@ -41,16 +93,10 @@ def active_assortment(t: Tables) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        si = t.store_items
-        listings = si.filter(is_true(si.is_active) & not_true(si.in_sellout)).select(
-            "product_id", "store_id"
-        )
-        hp = t.hub_products
-        supplied = hp.filter(is_true(hp.is_active)).select("product_id")
+        listings = listing_dim(t).filter("live AND offered AND in_active_store")
+        supplied = hub_dim(t).filter("active").select("product_id")
         return (
-            listings.join(active_stores(t), "store_id", "left_semi")
-            .join(supplied, "product_id", "left_semi")
-            .join(live_products(t).select("product_id", "name"), "product_id")
+            listings.join(supplied, "product_id", "left_semi")
             .select("product_id", "name", "store_id")
             .distinct()
         )
@@ -75,32 +121,21 @@ def unit_threshold(dimension_type: Column, unit_id: Column, weight: Column) -> C
 
 def store_unit_threshold(t: Tables) -> DataFrame:
     """Largest listing threshold of each (product, active store) pair with any listing."""
-
-    def build() -> DataFrame:
-        si = t.store_items
-        return (
-            si.join(active_stores(t), "store_id", "left_semi")
-            .join(t.products.select("product_id"), "product_id", "left_semi")
-            .groupBy("product_id", "store_id")
-            .agg(F.max(unit_threshold(si.dimension_type, si.unit_id, si.weight)).alias("threshold"))
-        )
-
-    return t.memo("store_unit_threshold", build)
+    return t.memo(
+        "store_unit_threshold",
+        lambda: listing_dim(t)
+        .filter("known AND in_active_store")
+        .groupBy("product_id", "store_id")
+        .agg(F.max("threshold").alias("threshold")),
+    )
 
 
 def hub_unit_threshold(t: Tables) -> DataFrame:
     """Largest threshold over each product's current (``is_actual``) hub rows."""
-
-    def build() -> DataFrame:
-        hp = t.hub_products
-        return (
-            hp.filter(is_true(hp.is_actual))
-            .join(t.products.select("product_id"), "product_id", "left_semi")
-            .groupBy("product_id")
-            .agg(F.max(unit_threshold(hp.dimension_type, hp.unit_id, hp.weight)).alias("threshold"))
-        )
-
-    return t.memo("hub_unit_threshold", build)
+    return t.memo(
+        "hub_unit_threshold",
+        lambda: hub_dim(t).filter("known AND actual").groupBy("product_id").agg(F.max("threshold").alias("threshold")),
+    )
 
 
 def assortment_coverage(t: Tables) -> DataFrame:

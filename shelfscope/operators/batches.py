@@ -133,8 +133,12 @@ def batch_intake(t: Tables, statuses=BATCH_STATUSES, pattern: str = GTD_PATTERN,
 
 
 def batch_lookup_lists(t: Tables) -> DataFrame:
-    """Form choice lists ordered by title (code point order), ties by id."""
-    from pyspark.sql import Window
+    """Form choice lists ordered by title (code point order), ties by id.
+
+    The product list grows with the catalog, so positions come from a distributed row
+    number rather than a window over the whole kind.
+    """
+    from shelfscope.operators.sequence import global_row_number
 
     o = t.organizations
     rows = (
@@ -148,5 +152,5 @@ def batch_lookup_lists(t: Tables) -> DataFrame:
             o.filter(o.kind == "STORE").select(F.lit("storage").alias("kind"), F.col("organization_id").alias("id"), "title")
         )
     )
-    w = Window.partitionBy("kind").orderBy(F.col("title").asc_nulls_last(), F.col("id"))
-    return rows.select("kind", "id", "title", F.row_number().over(w).cast("int").alias("list_position"))
+    # Titles compare as UTF-8 bytes, which is code point order.
+    return global_row_number(rows, ["kind"], ["title", "id"], "list_position").select("kind", "id", "title", "list_position")

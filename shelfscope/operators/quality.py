@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.sequence import next_in_order
+from shelfscope.functions.timecols import to_micros
+from shelfscope.operators.sequence import BucketSizing, next_in_order, running_max_before
 from shelfscope.operators.stock import HUB, STORE, order_bucket_width
 from shelfscope.sources.tables import Tables
 
@@ -63,34 +64,42 @@ def stock_log_quality(t: Tables) -> DataFrame:
     )
 
 
+def sale_period_width(t: Tables) -> int | None:
+    """Bucket width (microseconds of start time) that keeps a hot listing's periods split."""
+
+    def build():
+        sp = t.sale_periods
+        row = sp.agg(F.count(F.lit(1)), F.min(to_micros(sp.start_ts)), F.max(to_micros(sp.start_ts))).first()
+        return (getattr(t, "sizing", None) or BucketSizing()).width_for(row[0], row[1], row[2])
+
+    return t.memo("sale_period_width", build)
+
+
 def sale_period_quality(t: Tables) -> DataFrame:
     """Per listing: distinct periods, repeats, open, reversed, empty and overlapping periods.
 
-    A period overlaps another when, in start order, some earlier period ends after its start
-    or some later one starts before its end; both are running extremes over the item's
-    periods, so no pairs are formed.
+    In start order, a non-empty period overlaps another when some earlier one ends after
+    its start, or the next non-empty one starts before its end. Both are running scans
+    over the listing's periods (bucketed by start for a hot listing); no pairs are formed.
+    An open end counts as unbounded.
     """
     sp = t.sale_periods
     raw = sp.groupBy("item_id").agg(F.count(F.lit(1)).alias("raw"))
     d = sp.distinct()
-    far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
-    end = F.coalesce(F.col("end_ts"), far)
-    d = d.withColumn("_end", end).withColumn("_usable", F.col("end_ts").isNull() | (F.col("end_ts") > F.col("start_ts")))
-    order = [F.col("start_ts"), F.col("_end")]
-    before = Window.partitionBy("item_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("item_id").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    d = d.withColumn("_prev_end", F.max(F.when(F.col("_usable"), F.col("_end"))).over(before)).withColumn(
-        "_next_start", F.min(F.when(F.col("_usable"), F.col("start_ts"))).over(after)
-    )
-    overlapping = F.col("_usable") & ((F.col("_prev_end") > F.col("start_ts")) | (F.col("_next_start") < F.col("_end")))
+    far = to_micros(F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"))
+    d = d.withColumn("s", to_micros(F.col("start_ts"))).withColumn("e", F.coalesce(to_micros(F.col("end_ts")), far))
+    usable = d.filter(F.col("end_ts").isNull() | (F.col("end_ts") > F.col("start_ts")))
+    width = sale_period_width(t)
+    scanned = running_max_before(next_in_order(usable, ["item_id"], "s", ["s"], width), ["item_id"], "s", "e", width)
+    overlapping = scanned.filter((F.col("max_before_e") > F.col("s")) | (F.col("next_s") < F.col("e")))
+    over = overlapping.groupBy("item_id").agg(F.count(F.lit(1)).alias("overlapping"))
     per = d.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("periods"),
         F.count_if(F.col("end_ts").isNull()).alias("open_periods"),
         F.count_if(F.col("end_ts") < F.col("start_ts")).alias("reversed"),
         F.count_if(F.col("end_ts") == F.col("start_ts")).alias("empty"),
-        F.count_if(overlapping).alias("overlapping"),
     )
-    x = raw.join(per, "item_id")
+    x = raw.join(per, "item_id").join(over, "item_id", "left")
     return x.select(
         "item_id",
         F.col("periods").cast("long"),
@@ -98,7 +107,7 @@ def sale_period_quality(t: Tables) -> DataFrame:
         F.col("open_periods").cast("long"),
         F.col("reversed").cast("long"),
         F.col("empty").cast("long"),
-        F.col("overlapping").cast("long"),
+        F.coalesce(F.col("overlapping"), F.lit(0)).cast("long").alias("overlapping"),
     )
 
 

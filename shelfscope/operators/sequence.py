@@ -148,3 +148,45 @@ def asof_sums(
         *[F.col(f"_s.{c}") for c in keys + [at] + payload],
         *[(F.col(f"_s.sum_{v}") + F.col(f"_o._off_{v}")).alias(f"sum_{v}") for v in values],
     )
+
+
+def global_row_number(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """Number rows from 1 within each group in ``order``, without a one-task window.
+
+    Rows are range-partitioned on (groups, order), numbered inside each partition, and
+    shifted by the count of the group's rows in earlier partitions. The offset table has
+    one row per (partition, group), so its size is bounded by the partition count.
+    """
+    groups, order = list(groups), list(order)
+    ranged = df.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part", *groups).orderBy(*order)
+    numbered = ranged.withColumn("_rn", F.row_number().over(w))
+    counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = numbered.join(F.broadcast(offsets), ["_part", *groups])
+    return out.withColumn(name, (F.col("_rn") + F.col("_off")).cast("int")).drop("_part", "_rn", "_off")
+
+
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, width: int | None = None
+) -> DataFrame:
+    """Add ``max_before_<value>``: the largest ``value`` over earlier rows of the key.
+
+    Earlier means smaller ``order`` (ties broken arbitrarily but consistently). Hot keys
+    are split into ``order`` buckets; each bucket adds the maximum of all earlier buckets.
+    """
+    keys = list(keys)
+    d = df.withColumn(_B, _bucket(F.col(order), width))
+    part = keys + [_B]
+    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn(f"max_before_{value}", F.max(value).over(w))
+    if width is None:
+        return d.drop(_B)
+    tops = d.groupBy(*part).agg(F.max(value).alias("_top"))
+    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*part, F.max("_top").over(wb).alias("_carry"))
+    joined = d.alias("_d").join(carry.alias("_c"), _equal_on("_d", "_c", part), "left")
+    cols = [F.col(f"_d.{c}") for c in d.columns if c != f"max_before_{value}"]
+    best = F.greatest(F.col(f"_d.max_before_{value}"), F.col("_c._carry")).alias(f"max_before_{value}")
+    return joined.select(*cols, best).drop(_B)

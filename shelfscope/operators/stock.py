@@ -19,7 +19,9 @@ from shelfscope.config import Period
 from shelfscope.functions.timecols import from_micros, to_micros, ts_lit
 from shelfscope.operators.assortment import (
     active_assortment,
+    hub_dim,
     hub_unit_threshold,
+    listing_dim,
     store_unit_threshold,
     with_store_count,
 )
@@ -80,17 +82,16 @@ def stock_series(t: Tables) -> DataFrame:
 
     def build() -> DataFrame:
         log = t.stock_log.select("log_id", "item_id", "hub_product_id", "ts", "level")
-        known = t.products.select("product_id")
+        listings = listing_dim(t).filter("known").select("item_id", "product_id", "store_id")
+        hubs = hub_dim(t).filter("known").select("hub_product_id", "product_id")
         store = (
             log.filter(log.item_id.isNotNull())
-            .join(t.store_items.select("item_id", "product_id", "store_id"), "item_id")
-            .join(known, "product_id", "left_semi")
+            .join(listings, "item_id")
             .select(F.lit(STORE).alias("series"), "product_id", "store_id", "log_id", "ts", "level")
         )
         hub = (
             log.filter(log.item_id.isNull() & log.hub_product_id.isNotNull())
-            .join(t.hub_products.select("hub_product_id", "product_id"), "hub_product_id")
-            .join(known, "product_id", "left_semi")
+            .join(hubs, "hub_product_id")
             .select(
                 F.lit(HUB).alias("series"),
                 "product_id",
