@@ -82,7 +82,8 @@ def _step_sql() -> str:
     )
 
 
-TABLE_TYPE = "ARRAY<STRUCT<e: INT, acc: BIGINT, rej: BIGINT, sts: TIMESTAMP_NTZ, dk: INT, dv: TIMESTAMP_NTZ>>"
+ENTRY_TYPE = "STRUCT<e: INT, acc: BIGINT, rej: BIGINT, sts: TIMESTAMP_NTZ, dk: INT, dv: TIMESTAMP_NTZ>"
+TABLE_TYPE = f"ARRAY<{ENTRY_TYPE}>"
 IDENTITY_SQL = (
     f"CAST(transform(sequence(0, {N_STATES - 1}), s -> named_struct('e', s, 'acc', 0L, 'rej', 0L, "
     f"'sts', CAST(NULL AS TIMESTAMP_NTZ), 'dk', 0, 'dv', CAST(NULL AS TIMESTAMP_NTZ))) AS {TABLE_TYPE})"
@@ -165,20 +166,32 @@ def replay_order_commands(t: Tables) -> DataFrame:
     cmds = cmds.withColumn("pos", position(F.col("ts"), F.col("command_id")))
     flags = nonzero_before(t, cmds, width)
     c = cmds.join(flags, "command_id", "left").withColumn("nz", F.coalesce(F.col("nz"), F.lit(False)))
-    bucket = F.lit(0).cast(POSITION) if width is None else F.floor(F.col("pos") / F.lit(str(width)).cast(POSITION))
-    c = c.withColumn("_b", bucket)
-    per_bucket = c.groupBy("order_id", "_b").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "action", "ts", "nz"))).alias("cmds")
-    ).select("order_id", "_b", F.expr(_fold_commands_sql("cmds")).alias("tbl"))
-    per_order = per_bucket.groupBy("order_id").agg(
-        F.array_sort(F.collect_list(F.struct("_b", "tbl"))).alias("tables")
-    ).select("order_id", F.expr(_compose_tables_sql("tables")).alias("fn"))
     start = (
         status_index(F.col("status")) * 4
         + F.when(is_blocked(F.col("deliveries")), 2).otherwise(0)
         + F.when(F.col("reserved_until").isNotNull(), 1).otherwise(0)
     )
-    x = per_order.join(orders, "order_id").withColumn("_r", F.element_at(F.col("fn"), start + 1))
+    if width is None:
+        # One bucket per order: fold each order's commands from its known start state.
+        per_order = c.groupBy("order_id").agg(
+            F.array_sort(F.collect_list(F.struct("pos", "action", "ts", "nz"))).alias("cmds")
+        )
+        x = per_order.join(orders, "order_id").withColumn("_start", start)
+        initial = (
+            "named_struct('e', _start, 'acc', 0L, 'rej', 0L, 'sts', CAST(NULL AS TIMESTAMP_NTZ), "
+            "'dk', 0, 'dv', CAST(NULL AS TIMESTAMP_NTZ))"
+        )
+        x = x.withColumn("_r", F.expr(f"aggregate(cmds, CAST({initial} AS {ENTRY_TYPE}), (x, c) -> CAST({_step_sql()} AS {ENTRY_TYPE}))"))
+    else:
+        bucket = F.floor(F.col("pos") / F.lit(str(width)).cast(POSITION))
+        c = c.withColumn("_b", bucket)
+        per_bucket = c.groupBy("order_id", "_b").agg(
+            F.array_sort(F.collect_list(F.struct("pos", "action", "ts", "nz"))).alias("cmds")
+        ).select("order_id", "_b", F.expr(_fold_commands_sql("cmds")).alias("tbl"))
+        per_order = per_bucket.groupBy("order_id").agg(
+            F.array_sort(F.collect_list(F.struct("_b", "tbl"))).alias("tables")
+        ).select("order_id", F.expr(_compose_tables_sql("tables")).alias("fn"))
+        x = per_order.join(orders, "order_id").withColumn("_r", F.element_at(F.col("fn"), start + 1))
     final_idx = F.floor(F.col("_r.e") / 4).cast("int")
     names = F.array(*[F.lit(s) for s in ORDER_STATUSES])
     status = F.when(final_idx == OTHER, F.col("status")).otherwise(F.element_at(names, final_idx + 1))

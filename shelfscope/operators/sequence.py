@@ -73,13 +73,11 @@ def next_in_order(
         d = d.withColumn("_prev_order", F.lag(order).over(w)).filter(
             F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order))
         ).drop("_prev_order")
-    d = d.withColumn("_last_in_bucket", F.lead(order).over(w).isNull())
-    for c in carry:
-        d = d.withColumn(f"_in_{c}", F.lead(c).over(w))
+    d = d.withColumns(
+        {"_last_in_bucket": F.lead(order).over(w).isNull(), **{f"_in_{c}": F.lead(c).over(w) for c in carry}}
+    )
     if width is None:
-        for c in carry:
-            d = d.withColumnRenamed(f"_in_{c}", f"next_{c}")
-        return d.drop(_B, "_last_in_bucket")
+        return d.withColumnsRenamed({f"_in_{c}": f"next_{c}" for c in carry}).drop(_B, "_last_in_bucket")
 
     heads = d.groupBy(*part).agg(
         F.min_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order)).alias("_head")
@@ -115,9 +113,9 @@ def asof_sums(
     keys = list(keys)
     ev = events.select(*keys, at, *values).withColumn("_is_point", F.lit(0))
     payload = [c for c in points.columns if c not in keys and c != at]
-    pt = points.withColumn("_is_point", F.lit(1))
-    for v in values:
-        pt = pt.withColumn(v, F.lit(0).cast(events.schema[v].dataType))
+    pt = points.withColumns(
+        {"_is_point": F.lit(1), **{v: F.lit(0).cast(events.schema[v].dataType) for v in values}}
+    )
     u = ev.unionByName(pt, allowMissingColumns=True).withColumn(_B, _bucket(F.col(at), width))
     part = keys + [_B]
     w = (
@@ -125,8 +123,7 @@ def asof_sums(
         .orderBy(at, "_is_point")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    for v in values:
-        u = u.withColumn(f"sum_{v}", F.sum(v).over(w))
+    u = u.withColumns({f"sum_{v}": F.sum(v).over(w) for v in values})
     scanned = u.filter(F.col("_is_point") == 1).select(
         *keys, at, *payload, _B, *[f"sum_{v}" for v in values]
     )

@@ -19,9 +19,7 @@ from shelfscope.config import Period
 from shelfscope.functions.timecols import from_micros, to_micros, ts_lit
 from shelfscope.operators.assortment import (
     active_assortment,
-    hub_dim,
     hub_unit_threshold,
-    listing_dim,
     store_unit_threshold,
     with_store_count,
 )
@@ -82,8 +80,9 @@ def stock_series(t: Tables) -> DataFrame:
 
     def build() -> DataFrame:
         log = t.stock_log.select("log_id", "item_id", "hub_product_id", "ts", "level")
-        listings = listing_dim(t).filter("known").select("item_id", "product_id", "store_id")
-        hubs = hub_dim(t).filter("known").select("hub_product_id", "product_id")
+        known = t.products.select("product_id")
+        listings = t.store_items.select("item_id", "product_id", "store_id").join(known, "product_id", "left_semi")
+        hubs = t.hub_products.select("hub_product_id", "product_id").join(known, "product_id", "left_semi")
         store = (
             log.filter(log.item_id.isNotNull())
             .join(listings, "item_id")

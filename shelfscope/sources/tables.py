@@ -40,6 +40,9 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
+_CHECKED: dict[tuple[str, str], None] = {}
+
+
 def table_location(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
@@ -58,8 +61,11 @@ def read_table(
     """
     declared = schema or TABLES[name]
     location = table_location(path, name)
-    if check:
+    key = (location, declared.simpleString())
+    if check and key not in _CHECKED:
+        # The footer is read once per location and declared schema in this process.
         check_schema(name, spark.read.parquet(location).schema, declared)
+        _CHECKED[key] = None
     return spark.read.schema(declared).parquet(location)
 
 
