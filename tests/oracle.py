@@ -24,7 +24,7 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -72,3 +72,15 @@ def compare(spark_rows: pd.DataFrame, oracle: pd.DataFrame, key: list[str], rel=
         if len(problems) > 20:
             break
     return problems
+
+
+def compare_multiset(spark_rows: pd.DataFrame, oracle: pd.DataFrame) -> list[str]:
+    """Differences between two keyless frames compared as multisets of exact rows."""
+    cols = list(spark_rows.columns)
+    if any(c not in oracle.columns for c in cols):
+        return [f"oracle lacks columns {[c for c in cols if c not in oracle.columns]}"]
+    left = sorted(tuple(str(_norm(v)) for v in row) for row in spark_rows[cols].itertuples(index=False))
+    right = sorted(tuple(str(_norm(v)) for v in row) for row in oracle[cols].itertuples(index=False))
+    if left == right:
+        return []
+    return [f"multisets differ: spark {len(left)} rows, oracle {len(right)} rows"]

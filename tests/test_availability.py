@@ -1,8 +1,6 @@
 """Stock availability against an independent SQL statement, hot-key buckets and worked cases."""
 
 from datetime import datetime
-from pathlib import Path
-
 import pytest
 from pyspark.sql import Row
 
@@ -12,14 +10,37 @@ from shelfscope.operators import stock
 from shelfscope.operators.sequence import BucketSizing
 from shelfscope.sources.tables import Tables
 
-SQL = (Path(__file__).resolve().parents[1] / "shelfscope" / "operators" / "stock_availability.sql").read_text()
+from oracle import compare_multiset
+from shelfscope.operators import availability_sql as A
+from shelfscope.plans import availability as plans
+
+SQL_CASES = [
+    ("stock_level_intervals", A.STOCK_LEVEL_INTERVALS_SQL, ["log_id"]),
+    ("store_stockouts", A.STORE_STOCKOUTS_SQL, ["log_id"]),
+    ("hub_stockouts", A.HUB_STOCKOUTS_SQL, ["product_id", "start_ts", "end_ts"]),
+    ("stock_as_of", A.STOCK_AS_OF_SQL, ["product_id", "store_id"]),
+    ("fill_missing_stockouts", A.FILL_MISSING_STOCKOUTS_SQL, ["product_id", "store_id", "side"]),
+    ("clip_outage_intervals", A.CLIP_OUTAGE_INTERVALS_SQL, None),
+    ("joint_stockout_time", A.JOINT_STOCKOUT_TIME_SQL, ["product_id", "store_id"]),
+    ("store_availability", A.STORE_AVAILABILITY_SQL, ["product_id", "store_id"]),
+    ("hub_store_outage_split", A.HUB_STORE_OUTAGE_SPLIT_SQL, ["product_id", "store_id"]),
+    ("top_joint_outage_products", A.TOP_JOINT_OUTAGE_PRODUCTS_SQL, ["rank_no"]),
+    ("stock_availability", A.STOCK_AVAILABILITY_SQL, ["product_id"]),
+    ("sale_intervals", A.SALE_INTERVALS_SQL, ["item_id", "orig_start_ts", "orig_end_ts"]),
+    ("store_sale_share", A.STORE_SALE_SHARE_SQL, ["product_id", "store_id"]),
+    ("snapshot_share", A.SNAPSHOT_SHARE_SQL, ["product_id", "store_id"]),
+    ("network_snapshot_share", A.NETWORK_SNAPSHOT_SHARE_SQL, ["product_id"]),
+    ("sale_availability", A.SALE_AVAILABILITY_SQL, ["product_id"]),
+]
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_psb_matches_sql(spark, request, which):
+@pytest.mark.parametrize("name, sql, key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_query_matches_sql(spark, request, which, name, sql, key):
     folder = request.getfixturevalue(which)
-    got = stock.stock_availability(Tables(spark, folder), DEFAULT_PERIOD).toPandas()
-    assert compare(got, duckdb_frame(SQL, folder), ["product_id"]) == []
+    got = getattr(plans, name)(spark, folder).toPandas()
+    want = duckdb_frame(sql, folder)
+    assert (compare(got, want, key) if key else compare_multiset(got, want)) == []
 
 
 def test_hot_key_buckets_change_nothing(spark, sf):

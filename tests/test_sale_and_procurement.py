@@ -121,15 +121,3 @@ def test_statement_text(spark, sf):
             assert r.request.endswith(f" where product_id = {r.product_id};")
             assert abs(float(r.request.split("= ")[1].split(" ")[0]) - r.k) <= 5e-7
 
-
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_pv_matches_sql(spark, request, which):
-    from pathlib import Path
-
-    from oracle import compare, duckdb_frame
-    from shelfscope.config import DEFAULT_PERIOD
-
-    folder = request.getfixturevalue(which)
-    sql = (Path(__file__).resolve().parents[1] / "shelfscope" / "operators" / "sale_availability.sql").read_text()
-    got = sale.sale_availability(Tables(spark, folder), DEFAULT_PERIOD).toPandas()
-    assert compare(got, duckdb_frame(sql, folder), ["product_id"]) == []
