@@ -28,19 +28,27 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
+    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)) and type(v).__name__ != "ndarray":
         try:
             v = v.item()
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return [_norm(x) for x in v]
     return v
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (list, dict)) or isinstance(b, (list, dict)):
+        return a == b
     try:
         fa, fb = float(a), float(b)
     except (TypeError, ValueError):

@@ -140,3 +140,35 @@ def test_clean_batches_parses_only_strict_forms(spark):
     assert got[1].expired_at == datetime(2024, 4, 26, 12, 7) and got[1].gtd_code is None
     assert got[2].product_id is None and got[2].amount is None and got[2].estimate_price == Decimal("10.50")
     assert got[2].expired_at is None
+
+
+SQL_CASES = [
+    ("validate_transitions", "VALIDATE_TRANSITIONS_SQL", ["command_id"]),
+    ("command_rejection_report", "COMMAND_REJECTION_REPORT_SQL", ["action", "reason"]),
+    ("reserve_orders", "RESERVE_ORDERS_SQL", ["order_id"]),
+    ("release_orders", "RELEASE_ORDERS_SQL", ["order_id"]),
+    ("pay_orders", "PAY_ORDERS_SQL", ["order_id"]),
+    ("cancel_orders", "CANCEL_ORDERS_SQL", ["order_id"]),
+    ("delete_orders", "DELETE_ORDERS_SQL", ["order_id"]),
+    ("order_status_flags", "ORDER_STATUS_FLAGS_SQL", ["order_id"]),
+    ("delivery_candidates", "DELIVERY_CANDIDATES_SQL", ["order_id"]),
+    ("reserved_stock_by_product", "RESERVED_STOCK_BY_PRODUCT_SQL", ["product_id"]),
+    ("client_order_summary", "CLIENT_ORDER_SUMMARY_SQL", ["organization_id"]),
+    ("recompute_item_totals", "RECOMPUTE_ITEM_TOTALS_SQL", ["item_id"]),
+    ("stale_item_totals", "STALE_ITEM_TOTALS_SQL", ["item_id"]),
+    ("quote_pages", "QUOTE_PAGES_SQL", ["order_id", "line_no"]),
+]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+@pytest.mark.parametrize("name, constant, key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_order_query_matches_sql(spark, request, which, name, constant, key):
+    from oracle import compare, duckdb_frame
+    from shelfscope.operators import orders_sql
+    from shelfscope.plans import orders as order_plans
+    from shelfscope.plans import quotes as quote_plans
+
+    folder = request.getfixturevalue(which)
+    fn = getattr(order_plans, name, None) or getattr(quote_plans, name)
+    got = fn(spark, folder).toPandas()
+    assert compare(got, duckdb_frame(getattr(orders_sql, constant), folder), key) == []
