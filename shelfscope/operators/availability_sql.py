@@ -6,11 +6,18 @@ statement covers the default period [2024-04-15, 2024-04-22) and reads the table
 views named after them.
 """
 
-# Shared steps for stock availability: assortment, thresholds, level intervals, outages,
-# last readings, gap fills, clipped intervals and pairwise joint outage time.
-STOCK_STEPS = """
+
+
+def stock_steps(start: str, end: str) -> str:
+    """Shared steps for stock availability over [start, end): assortment, thresholds,
+    level intervals, outages, last readings, gap fills, clipped intervals and pairwise
+    joint outage time."""
+    return _STOCK_STEPS_BODY.replace("{start}", start).replace("{end}", end)
+
+
+_STOCK_STEPS_BODY = """
 WITH params AS (
-    SELECT TIMESTAMP '2024-04-15 00:00:00' AS p_from, TIMESTAMP '2024-04-22 00:00:00' AS p_to
+    SELECT TIMESTAMP '{start}' AS p_from, TIMESTAMP '{end}' AS p_to
 ),
 active_stores AS (
     SELECT organization_id AS store_id FROM organizations WHERE kind = 'STORE' AND status = 'ACTIVE'
@@ -120,7 +127,10 @@ joint AS (
 )
 """
 
-STOCK_AVAILABILITY_SQL = STOCK_STEPS + """,
+STOCK_STEPS = stock_steps("2024-04-15 00:00:00", "2024-04-22 00:00:00")
+
+# Per product joint outage time and psb; appended to the shared steps.
+PSB_TAIL = """,
 per_product AS (
     SELECT a.product_id, a.name, coalesce(sum(j.joint_us), 0) AS joint_us
     FROM (SELECT DISTINCT product_id, name, store_id FROM assortment) a
@@ -133,6 +143,8 @@ SELECT pp.product_id, pp.name,
 FROM per_product pp, n_stores n, params p
 """
 
+STOCK_AVAILABILITY_SQL = STOCK_STEPS + PSB_TAIL
+
 STOCK_LEVEL_INTERVALS_SQL = STOCK_STEPS + """
 SELECT log_id, series, product_id, store_id, start_ts, end_ts, level FROM bounded
 """
@@ -306,3 +318,23 @@ FROM cents
 NETWORK_SNAPSHOT_SHARE_SQL = SALE_STEPS + """
 SELECT nw.product_id, CAST(nw.ab_cents AS DOUBLE) / (100.0 * CAST(n.n AS DOUBLE)) AS ab_share FROM network nw, n_stores n
 """
+
+ACTIVE_ASSORTMENT_SQL = STOCK_STEPS + """
+SELECT product_id, name, store_id FROM assortment
+"""
+
+STORE_UNIT_THRESHOLD_SQL = STOCK_STEPS + """
+SELECT product_id, store_id, CAST(thr AS DOUBLE) AS threshold FROM store_thr
+"""
+
+HUB_UNIT_THRESHOLD_SQL = STOCK_STEPS + """
+SELECT product_id, CAST(thr AS DOUBLE) AS threshold FROM hub_thr
+"""
+
+ASSORTMENT_COVERAGE_SQL = STOCK_STEPS + """
+SELECT s.store_id,
+       (SELECT count(DISTINCT product_id) FROM store_items si WHERE si.store_id = s.store_id) AS listed_products,
+       (SELECT count(*) FROM store_items si WHERE si.store_id = s.store_id AND si.is_active IS TRUE) AS active_listings,
+       (SELECT count(*) FROM assortment a WHERE a.store_id = s.store_id) AS assortment_products
+FROM active_stores s
+"""
