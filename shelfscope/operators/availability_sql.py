@@ -274,7 +274,7 @@ network AS (
 )
 """
 
-SALE_AVAILABILITY_SQL = SALE_STEPS + """,
+SALE_TAIL = """
 rounded AS (
     SELECT pp.product_id, pp.name, n.n, nw.ab_cents,
            CASE WHEN pp.us >= 0
@@ -290,6 +290,8 @@ SELECT product_id, name,
 FROM rounded
 """
 
+SALE_AVAILABILITY_SQL = SALE_STEPS + ",\n" + SALE_TAIL
+
 SALE_INTERVALS_SQL = SALE_STEPS + """
 SELECT DISTINCT item_id, product_id, store_id, orig_start_ts, orig_end_ts, new_start AS start_ts, new_end AS end_ts,
        CAST(us AS DOUBLE) / 1e6 AS seconds
@@ -338,3 +340,46 @@ SELECT s.store_id,
        (SELECT count(*) FROM assortment a WHERE a.store_id = s.store_id) AS assortment_products
 FROM active_stores s
 """
+
+# The corrected report looks the hub up by product even for pairs without store history.
+STOCK_AVAILABILITY_CORRECTED_SQL = (
+    STOCK_STEPS.replace("coalesce(CASE WHEN sl.ts IS NOT NULL THEN hl.ts END, p.p_from)", "coalesce(hl.ts, p.p_from)")
+    .replace("coalesce(CASE WHEN sl.ts IS NOT NULL THEN hl.level END, 0)", "coalesce(hl.level, 0)")
+    + PSB_TAIL
+)
+
+STOCKOUT_EPISODES_SQL = stock_steps("2024-04-15 00:00:00", "2024-04-29 00:00:00") + """,
+outs AS (
+    SELECT b.product_id, b.store_id, b.log_id, b.start_ts, b.end_ts
+    FROM bounded b LEFT JOIN store_thr t ON t.product_id = b.product_id AND t.store_id = b.store_id
+    WHERE b.series = 'STORE' AND b.end_ts >= b.start_ts AND b.level < coalesce(t.thr, 1.0)
+),
+flagged AS (
+    SELECT *, CASE WHEN max(end_ts) OVER (PARTITION BY product_id, store_id ORDER BY start_ts, end_ts, log_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= start_ts THEN 0 ELSE 1 END AS opens
+    FROM outs
+),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY product_id, store_id ORDER BY start_ts, end_ts, log_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+    FROM flagged
+)
+SELECT product_id, store_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
+       CAST(epoch_us(max(end_ts)) - epoch_us(min(start_ts)) AS DOUBLE) / 3.6e9 AS hours, count(*) AS readings
+FROM numbered GROUP BY product_id, store_id, episode
+"""
+
+# The corrected on-sale report clips sale periods to the period and counts no snapshots as 0.
+SALE_AVAILABILITY_CORRECTED_SQL = (
+    SALE_STEPS.replace(
+        "CASE WHEN sp.start_ts < p.p_from\n                     AND (sp.end_ts IS NULL OR sp.end_ts > p.p_to OR (sp.end_ts > p.p_from AND sp.end_ts < p.p_to))\n                THEN s.h_from ELSE sp.start_ts END AS new_start",
+        "greatest(sp.start_ts, p.p_from) AS new_start",
+    )
+    .replace(
+        "CASE WHEN sp.start_ts < p.p_to AND (sp.end_ts IS NULL OR sp.end_ts > p.p_to)\n                THEN s.h_to ELSE sp.end_ts END AS new_end",
+        "least(coalesce(sp.end_ts, p.p_to), p.p_to) AS new_end",
+    )
+    .replace("WHERE a.new_start >= p.p_from AND a.new_end <= p.p_to", "WHERE a.new_end > a.new_start")
+    + ",\n"
+    + SALE_TAIL.replace("nw.ab_cents", "coalesce(nw.ab_cents, 0) AS ab_cents", 1)
+)

@@ -172,3 +172,103 @@ SELECT order_id, line_no, CAST(page AS INTEGER) AS page, CAST(sheet_row AS INTEG
        CAST(ceil((next_row + 6) / 44.0) AS INTEGER) AS page_count
 FROM placed
 """
+
+# Quote lines: total exactly, VAT per percent point rounded half to even to cents (on
+# scaled integers), times the rate; expiry printed in UTC+3.
+QUOTE_STEPS = """
+WITH lines AS (
+    SELECT i.order_id, CAST(row_number() OVER (PARTITION BY i.order_id ORDER BY i.item_id) AS INTEGER) AS line_no,
+           i.item_id, p.code, p.name AS title, i.amount, p.package_price AS price, p.vat AS vat_rate,
+           p.package_price * i.amount AS total, p.price_valid_until,
+           CAST(round(p.package_price * 100) AS HUGEINT) * CAST(round(i.amount * 1000) AS HUGEINT) AS t5,
+           CAST(round(p.vat * 100) AS HUGEINT) AS rr
+    FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id
+),
+priced AS (
+    SELECT *, 10 * (10000 + rr) AS d FROM lines
+),
+vat AS (
+    SELECT *,
+           sign(t5) * (abs(t5) // d + CASE WHEN 2 * (abs(t5) % d) > d OR (2 * (abs(t5) % d) = d AND (abs(t5) // d) % 2 = 1)
+                                           THEN 1 ELSE 0 END) * rr AS vat4
+    FROM priced
+),
+quote_lines AS (
+    SELECT order_id, line_no, item_id, code, title, amount, price, total,
+           CAST(vat4 AS DECIMAL(38, 0)) * CAST(0.0001 AS DECIMAL(5, 4)) AS vat,
+           strftime(price_valid_until + INTERVAL 3 HOUR, '%d.%m.%Y') AS expiry, vat_rate, t5, vat4
+    FROM vat
+)
+"""
+
+QUOTE_LINES_SQL = QUOTE_STEPS + """
+SELECT order_id, line_no, item_id, code, title, amount, price, total, vat, expiry FROM quote_lines
+"""
+
+QUOTE_TOTALS_SQL = QUOTE_STEPS + """,
+sums AS (SELECT order_id, sum(t5) AS t5, sum(vat4) AS v4 FROM quote_lines GROUP BY order_id),
+rounded AS (
+    SELECT o.order_id,
+           coalesce(sign(s.t5) * (abs(s.t5) // 100 + CASE WHEN abs(s.t5) % 100 > 50 OR (abs(s.t5) % 100 = 50 AND (abs(s.t5) // 100) % 2 = 1)
+                                                       THEN 1 ELSE 0 END), 0) AS t3,
+           coalesce(sign(s.v4) * (abs(s.v4) // 10 + CASE WHEN abs(s.v4) % 10 > 5 OR (abs(s.v4) % 10 = 5 AND (abs(s.v4) // 10) % 2 = 1)
+                                                      THEN 1 ELSE 0 END), 0) AS v3
+    FROM sales_orders o LEFT JOIN sums s ON s.order_id = o.order_id
+)
+SELECT order_id, CAST(t3 AS DOUBLE) / 1000.0 AS total, CAST(v3 AS DOUBLE) / 1000.0 AS vat,
+       printf('%.2f', CAST(t3 AS DOUBLE) / 1000.0) || ' руб.' AS total_text,
+       printf('%.2f', CAST(v3 AS DOUBLE) / 1000.0) || ' руб.' AS vat_text
+FROM rounded
+"""
+
+QUOTE_HEADERS_SQL = """
+SELECT o.order_id,
+       'Заказ №' || CAST(o.order_id AS VARCHAR) || ' от ' || strftime(o.created_at, '%d.%m.%Y %H:%M') AS heading,
+       'Покупатель: ' || org.title AS buyer,
+       '' AS seller,
+       'https://orders.example.test/dashboard/orders/' || CAST(o.order_id AS VARCHAR) || '/creation' AS link
+FROM sales_orders o LEFT JOIN organizations org ON org.organization_id = o.organization_id
+"""
+
+EXPORT_QUOTES_SQL = QUOTE_STEPS + """
+SELECT q.order_id, q.line_no, q.code, q.title, q.amount, q.price, q.total, q.vat, q.expiry,
+       CAST(CASE WHEN q.line_no <= 30 THEN 1 ELSE 2 + (q.line_no - 31) // 42 END AS INTEGER) AS page,
+       CAST(CASE WHEN q.line_no <= 30 THEN 13 + q.line_no ELSE 44 * (1 + (q.line_no - 31) // 42) + 2 + (q.line_no - 31) % 42 END
+            AS INTEGER) AS sheet_row
+FROM quote_lines q
+"""
+
+ORDER_VALUE_BY_VAT_RATE_SQL = QUOTE_STEPS + """
+SELECT o.status, q.vat_rate, count(*) AS lines, sum(q.total) AS total, sum(q.vat) AS vat
+FROM quote_lines q JOIN sales_orders o ON o.order_id = q.order_id
+GROUP BY o.status, q.vat_rate
+"""
+
+CONFIRM_ORDERS_SQL = ORDER_STEPS + """,
+repriced AS (
+    SELECT i.order_id, i.item_id, i.amount, i."sum" AS stored_sum, i.vat_sum AS stored_vat_sum,
+           p.package_price AS price, p.vat AS vat,
+           p.package_price IS DISTINCT FROM i.price AS price_changed, p.vat IS DISTINCT FROM i.vat AS vat_changed,
+           CAST(round(p.package_price * 100) AS HUGEINT) * CAST(round(i.amount * 1000) AS HUGEINT) AS p5,
+           CAST(round(p.vat * 100) AS HUGEINT) AS v
+    FROM order_items i
+    JOIN accepted a ON a.order_id = i.order_id AND a.action = 'confirm'
+    LEFT JOIN products p ON p.product_id = i.product_id
+    WHERE i.amount <> 0
+),
+new_sum AS (
+    SELECT *, CASE WHEN price_changed THEN
+                sign(p5) * (abs(p5) // 1000 + CASE WHEN abs(p5) % 1000 > 500 OR (abs(p5) % 1000 = 500 AND (abs(p5) // 1000) % 2 = 1)
+                                                   THEN 1 ELSE 0 END)
+              ELSE CAST(round(stored_sum * 100) AS HUGEINT) END AS s2
+    FROM repriced
+),
+new_vat AS (SELECT *, s2 * v * 100 AS n, 10000 + v AS d FROM new_sum)
+SELECT order_id, item_id, price, vat,
+       CAST(CAST(s2 AS DECIMAL(38, 0)) * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(28, 2)) AS "sum",
+       CASE WHEN price_changed AND vat_changed THEN
+            CAST(CAST(sign(n) * (abs(n) // d + CASE WHEN 2 * (abs(n) % d) > d OR (2 * (abs(n) % d) = d AND (abs(n) // d) % 2 = 1)
+                                                    THEN 1 ELSE 0 END) AS DECIMAL(38, 0)) * CAST(0.0001 AS DECIMAL(5, 4)) AS DECIMAL(30, 4))
+            ELSE stored_vat_sum END AS vat_sum
+FROM new_vat
+"""

@@ -165,3 +165,34 @@ WITH rows AS (
 SELECT kind, id, title, CAST(row_number() OVER (PARTITION BY kind ORDER BY title, id) AS INTEGER) AS list_position
 FROM rows
 """
+
+
+def _reference(name: str, child: str, column: str, parent_rows: str) -> str:
+    return f"""
+    SELECT '{name}' AS reference, count(*) AS row_count,
+           count(*) FILTER (WHERE c.{column} NOT IN (SELECT v FROM ({parent_rows}) WHERE v IS NOT NULL)) AS dangling
+    FROM {child} c WHERE c.{column} IS NOT NULL"""
+
+
+def _kind(kind: str) -> str:
+    return f"SELECT organization_id AS v FROM organizations WHERE kind = '{kind}'"
+
+
+DANGLING_REFERENCES_SQL = " UNION ALL ".join(
+    [
+        _reference("store_items.product_id", "store_items", "product_id", "SELECT product_id AS v FROM products"),
+        _reference("hub_products.product_id", "hub_products", "product_id", "SELECT product_id AS v FROM products"),
+        _reference("weekly_metrics.product_id", "weekly_metrics", "product_id", "SELECT product_id AS v FROM products"),
+        _reference("order_items.product_id", "order_items", "product_id", "SELECT product_id AS v FROM products"),
+        _reference("store_items.store_id", "store_items", "store_id", _kind("STORE")),
+        _reference("store_items.provider_id", "store_items", "provider_id", _kind("PROVIDER")),
+        _reference("hub_products.provider_id", "hub_products", "provider_id", _kind("PROVIDER")),
+        _reference("sales_orders.organization_id", "sales_orders", "organization_id", _kind("CLIENT")),
+        _reference("stock_log.item_id", "stock_log", "item_id", "SELECT item_id AS v FROM store_items"),
+        _reference("sale_periods.item_id", "sale_periods", "item_id", "SELECT item_id AS v FROM store_items"),
+        _reference("sale_samples.item_id", "sale_samples", "item_id", "SELECT item_id AS v FROM store_items"),
+        _reference("stock_log.hub_product_id", "stock_log", "hub_product_id", "SELECT hub_product_id AS v FROM hub_products"),
+        _reference("order_items.order_id", "order_items", "order_id", "SELECT order_id AS v FROM sales_orders"),
+        _reference("order_commands.order_id", "order_commands", "order_id", "SELECT order_id AS v FROM sales_orders"),
+    ]
+)

@@ -1,11 +1,12 @@
-"""Assortment, procurement and batch queries against DuckDB statements of their definitions."""
+"""Assortment, procurement, batch, quote and corrected-report queries against DuckDB statements of their definitions."""
 
 import pytest
 
 from oracle import compare, duckdb_frame
 from shelfscope.operators import availability_sql as A
+from shelfscope.operators import orders_sql as O
 from shelfscope.operators import procurement_sql as S
-from shelfscope.plans import availability, batches, procurement
+from shelfscope.plans import availability, batches, orders, procurement, quality, quotes
 
 CASES = [
     (availability.active_assortment, A.ACTIVE_ASSORTMENT_SQL, ["product_id", "store_id"]),
@@ -23,6 +24,16 @@ CASES = [
     (batches.check_customs_codes, S.CHECK_CUSTOMS_CODES_SQL, ["batch_id"]),
     (batches.stock_batch_intake, S.STOCK_BATCH_INTAKE_SQL, ["batch_id"]),
     (batches.batch_lookup_lists, S.BATCH_LOOKUP_LISTS_SQL, ["kind", "id"]),
+    (availability.stock_availability_corrected, A.STOCK_AVAILABILITY_CORRECTED_SQL, ["product_id"]),
+    (availability.sale_availability_corrected, A.SALE_AVAILABILITY_CORRECTED_SQL, ["product_id"]),
+    (availability.stockout_episodes, A.STOCKOUT_EPISODES_SQL, ["product_id", "store_id", "start_ts"]),
+    (quotes.quote_lines, O.QUOTE_LINES_SQL, ["item_id"]),
+    (quotes.quote_totals, O.QUOTE_TOTALS_SQL, ["order_id"]),
+    (quotes.quote_headers, O.QUOTE_HEADERS_SQL, ["order_id"]),
+    (quotes.export_quotes, O.EXPORT_QUOTES_SQL, ["order_id", "line_no"]),
+    (quotes.order_value_by_vat_rate, O.ORDER_VALUE_BY_VAT_RATE_SQL, ["status", "vat_rate"]),
+    (orders.confirm_orders, O.CONFIRM_ORDERS_SQL, ["item_id"]),
+    (quality.dangling_references, S.DANGLING_REFERENCES_SQL, ["reference"]),
 ]
 
 
