@@ -272,3 +272,34 @@ SELECT order_id, item_id, price, vat,
             ELSE stored_vat_sum END AS vat_sum
 FROM new_vat
 """
+
+APPLY_ORDER_COMMANDS_SQL = ORDER_STEPS + """
+SELECT o.order_id,
+       coalesce(a.to_status, o.status) AS status,
+       CASE WHEN a.action IS NOT NULL THEN a.ts ELSE so.status_updated_at END AS status_updated_at,
+       CASE WHEN a.action = 'reserve' THEN a.ts + INTERVAL 1 HOUR
+            WHEN a.action = 'release' THEN NULL ELSE so.reserved_until END AS reserved_until,
+       list_sort(CASE WHEN a.action = 'pay' THEN list_transform(o.deliveries, lambda d: {'delivery_id': d.delivery_id,
+                          'status': CASE WHEN d.status = 'CANCELED' THEN d.status ELSE 'PAID' END})
+                      WHEN a.action = 'cancel' THEN list_transform(o.deliveries, lambda d: {'delivery_id': d.delivery_id, 'status': 'CANCELED'})
+                      WHEN a.action = 'delete' THEN list_transform(o.deliveries, lambda d: {'delivery_id': d.delivery_id, 'status': 'DELETED'})
+                      ELSE o.deliveries END) AS deliveries,
+       CASE WHEN a.action = 'cancel' THEN CAST([] AS BIGINT[]) ELSE o.transaction_ids END AS transaction_ids
+FROM orders o
+JOIN sales_orders so ON so.order_id = o.order_id
+LEFT JOIN accepted a ON a.order_id = o.order_id
+"""
+
+ORDER_DETAILS_SQL = """
+WITH lines AS (
+    SELECT order_id, sum("sum") AS total,
+           list({'item_id': item_id, 'product_id': product_id, 'amount': amount, 'price': price, 'vat': vat,
+                 'sum': "sum", 'vat_sum': vat_sum, 'status': status} ORDER BY item_id) AS items
+    FROM order_items GROUP BY order_id
+)
+SELECT o.order_id, o.organization_id, o.manager_id, o.status, l.total,
+       coalesce(l.items, []) AS items,
+       coalesce(list_sort(o.document_ids), CAST([] AS BIGINT[])) AS document_ids,
+       coalesce(list_sort(list_transform(o.deliveries, lambda d: d.delivery_id)), CAST([] AS BIGINT[])) AS delivery_ids
+FROM sales_orders o LEFT JOIN lines l ON l.order_id = o.order_id
+"""

@@ -196,3 +196,59 @@ DANGLING_REFERENCES_SQL = " UNION ALL ".join(
         _reference("order_commands.order_id", "order_commands", "order_id", "SELECT order_id AS v FROM sales_orders"),
     ]
 )
+
+STOCK_LOG_QUALITY_SQL = """
+WITH mapped AS (
+    SELECT l.log_id, l.ts, l.level,
+           CASE WHEN l.item_id IS NOT NULL AND sp.product_id IS NOT NULL THEN 'STORE'
+                WHEN l.item_id IS NULL AND l.hub_product_id IS NOT NULL AND hp.product_id IS NOT NULL THEN 'HUB'
+                ELSE 'UNMATCHED' END AS series,
+           CASE WHEN l.item_id IS NOT NULL AND sp.product_id IS NOT NULL THEN sp.product_id
+                WHEN l.item_id IS NULL AND l.hub_product_id IS NOT NULL AND hp.product_id IS NOT NULL THEN hp.product_id END AS product_id,
+           CASE WHEN l.item_id IS NOT NULL AND sp.product_id IS NOT NULL THEN sp.store_id END AS store_id
+    FROM stock_log l
+    LEFT JOIN (SELECT si.item_id, si.product_id, si.store_id FROM store_items si
+               WHERE si.product_id IN (SELECT product_id FROM products)) sp ON sp.item_id = l.item_id
+    LEFT JOIN (SELECT h.hub_product_id, h.product_id FROM hub_products h
+               WHERE h.product_id IN (SELECT product_id FROM products)) hp ON hp.hub_product_id = l.hub_product_id
+),
+raw_counts AS (SELECT series, product_id, store_id, count(*) AS row_count FROM mapped GROUP BY ALL),
+distinct_rows AS (
+    SELECT DISTINCT series, product_id, store_id, log_id, ts, level FROM mapped
+),
+ordered AS (
+    SELECT *, lag(ts) OVER (PARTITION BY series, product_id, store_id ORDER BY log_id) AS prev_ts FROM distinct_rows
+),
+per AS (
+    SELECT series, product_id, store_id, count(*) AS n, count(*) FILTER (WHERE ts < prev_ts) AS late,
+           count(*) FILTER (WHERE level IS NULL) AS null_levels, count(*) FILTER (WHERE level < 0) AS negative_levels
+    FROM ordered GROUP BY ALL
+)
+SELECT r.series, r.product_id, r.store_id, r.row_count, r.row_count - p.n AS repeated, p.late, p.null_levels, p.negative_levels
+FROM raw_counts r JOIN per p ON p.series = r.series AND p.product_id IS NOT DISTINCT FROM r.product_id
+                            AND p.store_id IS NOT DISTINCT FROM r.store_id
+"""
+
+SALE_PERIOD_QUALITY_SQL = """
+WITH d AS (SELECT DISTINCT item_id, start_ts, end_ts FROM sale_periods),
+usable AS (SELECT * FROM d WHERE end_ts IS NULL OR end_ts > start_ts),
+overlapping AS (
+    SELECT u.item_id, count(*) AS overlapping
+    FROM usable u
+    WHERE EXISTS (
+        SELECT 1 FROM usable v
+        WHERE v.item_id = u.item_id AND (v.start_ts, v.end_ts) IS DISTINCT FROM (u.start_ts, u.end_ts)
+          AND u.start_ts < coalesce(v.end_ts, TIMESTAMP '9999-12-31') AND v.start_ts < coalesce(u.end_ts, TIMESTAMP '9999-12-31'))
+    GROUP BY u.item_id
+)
+SELECT r.item_id, count(*) AS periods,
+       any_value(raw.n) - count(*) AS repeated,
+       count(*) FILTER (WHERE r.end_ts IS NULL) AS open_periods,
+       count(*) FILTER (WHERE r.end_ts < r.start_ts) AS reversed,
+       count(*) FILTER (WHERE r.end_ts = r.start_ts) AS empty,
+       coalesce(any_value(o.overlapping), 0) AS overlapping
+FROM d r
+JOIN (SELECT item_id, count(*) AS n FROM sale_periods GROUP BY item_id) raw ON raw.item_id = r.item_id
+LEFT JOIN overlapping o ON o.item_id = r.item_id
+GROUP BY r.item_id
+"""

@@ -34,6 +34,10 @@ CASES = [
     (quotes.order_value_by_vat_rate, O.ORDER_VALUE_BY_VAT_RATE_SQL, ["status", "vat_rate"]),
     (orders.confirm_orders, O.CONFIRM_ORDERS_SQL, ["item_id"]),
     (quality.dangling_references, S.DANGLING_REFERENCES_SQL, ["reference"]),
+    (orders.apply_order_commands, O.APPLY_ORDER_COMMANDS_SQL, ["order_id"]),
+    (orders.order_details, O.ORDER_DETAILS_SQL, ["order_id"]),
+    (quality.stock_log_quality, S.STOCK_LOG_QUALITY_SQL, ["series", "product_id", "store_id"]),
+    (quality.sale_period_quality, S.SALE_PERIOD_QUALITY_SQL, ["item_id"]),
 ]
 
 
