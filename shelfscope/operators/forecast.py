@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.config import Period
-from shelfscope.operators.sale import store_sale_share
-from shelfscope.operators.trend import multi_period_outages
+from shelfscope.operators.trend import multi_period_outages, multi_period_pair_sale_micros
 from shelfscope.sources.tables import Tables
 
 
@@ -29,10 +28,9 @@ def weekly_outcomes(t: Tables, week_starts: Sequence[date]) -> DataFrame:
     out = multi_period_outages(t, periods).join(F.broadcast(labels), "pid").select(
         "week_start", "product_id", "store_id", (F.col("joint_us") > 0).cast("int").alias("joint_out")
     )
-    shares = None
-    for w, p in zip(week_starts, periods):
-        s = store_sale_share(t, p).select(F.lit(w).cast("date").alias("week_start"), "product_id", "store_id", "pct")
-        shares = s if shares is None else shares.unionByName(s)
+    shares = multi_period_pair_sale_micros(t, periods).join(F.broadcast(labels), "pid").select(
+        "week_start", "product_id", "store_id", (F.lit(100.0) * F.col("us") / F.col("t_us")).alias("pct")
+    )
     return out.join(shares, ["week_start", "product_id", "store_id"], "left")
 
 

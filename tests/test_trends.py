@@ -32,3 +32,13 @@ def test_correction_history_equals_weekly_runs(spark, sf):
         single = procurement.procurement_correction(Tables(spark, sf), a).select("product_id", "k").toPandas()
         part = hist[hist.week_start == (a - timedelta(days=7))].drop(columns=["week_start"])
         assert compare(part, single, ["product_id"]) == []
+
+
+def test_multi_period_pv_equals_single_periods(spark, sf):
+    from shelfscope.operators import sale
+
+    periods = PERIODS + [Period(datetime(2024, 4, 15, 0, 30), datetime(2024, 4, 22, 0, 30))]
+    multi = trend.multi_period_sale_availability(Tables(spark, sf), periods).toPandas()
+    for i, p in enumerate(periods):
+        single = sale.sale_availability(Tables(spark, sf), p).toPandas()
+        assert compare(multi[multi.pid == i].drop(columns=["pid"]), single, ["product_id"]) == []
