@@ -303,3 +303,51 @@ SELECT o.order_id, o.organization_id, o.manager_id, o.status, l.total,
        coalesce(list_sort(list_transform(o.deliveries, lambda d: d.delivery_id)), CAST([] AS BIGINT[])) AS delivery_ids
 FROM sales_orders o LEFT JOIN lines l ON l.order_id = o.order_id
 """
+
+APPLY_ITEM_CHANGES_SQL = """
+WITH cmds AS (
+    SELECT DISTINCT command_id, order_id, lower(trim(action)) AS action, ts, item FROM order_commands
+),
+ups AS (
+    SELECT c.command_id, c.order_id, c.ts, c.item.item_id AS item_id, c.item.product_id AS product_id,
+           c.item.amount AS amount, c.item.price AS new_price, c.item.vat AS new_vat
+    FROM cmds c
+    WHERE c.action = 'upsert_item' AND c.order_id IN (SELECT order_id FROM sales_orders) AND c.item.item_id IS NOT NULL
+),
+owned AS (
+    SELECT u.* FROM ups u LEFT JOIN order_items i ON i.item_id = u.item_id
+    WHERE i.item_id IS NULL OR i.order_id = u.order_id
+),
+latest AS (SELECT * FROM owned QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY ts DESC, command_id DESC) = 1),
+priced AS (
+    SELECT l.item_id, l.order_id, l.product_id, l.amount,
+           coalesce(l.new_price, p.package_price) AS price, coalesce(l.new_vat, p.vat) AS vat,
+           i.item_id IS NULL AS is_new, i.price AS old_price, i.vat AS old_vat, i."sum" AS old_sum, i.vat_sum AS old_vat_sum,
+           i.status AS old_status, o.status AS order_status
+    FROM latest l
+    LEFT JOIN products p ON p.product_id = l.product_id
+    LEFT JOIN order_items i ON i.item_id = l.item_id
+    LEFT JOIN sales_orders o ON o.order_id = l.order_id
+),
+flags AS (
+    SELECT *, is_new OR price IS DISTINCT FROM old_price AS price_changed, is_new OR vat IS DISTINCT FROM old_vat AS vat_changed,
+           CAST(round(price * 100) AS HUGEINT) * CAST(round(amount * 1000) AS HUGEINT) AS p5, CAST(round(vat * 100) AS HUGEINT) AS v
+    FROM priced
+),
+sums AS (
+    SELECT *, CASE WHEN price_changed THEN
+                sign(p5) * (abs(p5) // 1000 + CASE WHEN abs(p5) % 1000 > 500 OR (abs(p5) % 1000 = 500 AND (abs(p5) // 1000) % 2 = 1)
+                                                   THEN 1 ELSE 0 END)
+              ELSE CAST(round(old_sum * 100) AS HUGEINT) END AS s2
+    FROM flags
+),
+vats AS (SELECT *, s2 * v * 100 AS n, 10000 + v AS d FROM sums)
+SELECT item_id, order_id, product_id, amount, price, vat,
+       CAST(CAST(s2 AS DECIMAL(38, 0)) * CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(28, 2)) AS "sum",
+       CASE WHEN price_changed AND vat_changed THEN
+            CAST(CAST(sign(n) * (abs(n) // d + CASE WHEN 2 * (abs(n) % d) > d OR (2 * (abs(n) % d) = d AND (abs(n) // d) % 2 = 1)
+                                                    THEN 1 ELSE 0 END) AS DECIMAL(38, 0)) * CAST(0.0001 AS DECIMAL(5, 4)) AS DECIMAL(30, 4))
+            ELSE old_vat_sum END AS vat_sum,
+       CASE WHEN is_new THEN CASE WHEN order_status = 'RESERVED' THEN 'RESERVE' ELSE 'NEW' END ELSE old_status END AS status
+FROM vats
+"""

@@ -252,3 +252,65 @@ JOIN (SELECT item_id, count(*) AS n FROM sale_periods GROUP BY item_id) raw ON r
 LEFT JOIN overlapping o ON o.item_id = r.item_id
 GROUP BY r.item_id
 """
+
+# Streams and the history merge, stated as the batch results their final tables equal.
+BATCH_INTAKE_STREAM_SQL = STOCK_BATCH_INTAKE_SQL
+
+STOCK_LOG_MERGE_SQL = """
+SELECT DISTINCT log_id, item_id, hub_product_id, ts, level, type_id FROM stock_log
+"""
+
+SALE_SHARE_STREAM_SQL = """
+WITH samples AS (SELECT DISTINCT item_id, ts, ab, instant FROM sale_samples),
+counts AS (
+    SELECT CAST(s.ts AS DATE) AS day, si.product_id, si.store_id,
+           CAST(count(*) FILTER (WHERE s.ab IS TRUE) AS HUGEINT) AS a,
+           CAST(count(*) FILTER (WHERE s.instant IS TRUE) AS HUGEINT) AS i
+    FROM samples s JOIN store_items si ON si.item_id = s.item_id
+    WHERE si.product_id IN (SELECT product_id FROM products)
+    GROUP BY ALL
+)
+SELECT day, product_id, store_id,
+       CAST((2 * a * 9000000000000 + 86400000000) // (2 * 86400000000) AS DOUBLE) / 100.0 AS ab_pct,
+       CAST((2 * i * 9000000000000 + 86400000000) // (2 * 86400000000) AS DOUBLE) / 100.0 AS instant_pct
+FROM counts
+"""
+
+STOCK_LEVEL_STREAM_SQL = """
+WITH known AS (SELECT product_id FROM products),
+rows AS (
+    SELECT 'STORE' AS series, si.product_id, si.store_id, l.log_id, l.ts, l.level
+    FROM stock_log l JOIN store_items si ON si.item_id = l.item_id
+    WHERE si.product_id IN (SELECT product_id FROM known)
+    UNION ALL
+    SELECT 'HUB', h.product_id, NULL, l.log_id, l.ts, l.level
+    FROM stock_log l JOIN hub_products h ON h.hub_product_id = l.hub_product_id
+    WHERE l.item_id IS NULL AND h.product_id IN (SELECT product_id FROM known)
+),
+latest AS (
+    SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY series, product_id, store_id ORDER BY log_id DESC) = 1
+),
+store_thr AS (
+    SELECT product_id, store_id,
+           max(CASE WHEN dimension_type IN (2, 3) THEN 1.0
+                    WHEN dimension_type = 1 AND unit_id = 2 AND weight IS NOT NULL THEN weight / 1000.0
+                    WHEN dimension_type = 1 AND unit_id = 1 AND weight IS NOT NULL THEN weight ELSE 1.0 END) AS thr
+    FROM store_items
+    WHERE store_id IN (SELECT organization_id FROM organizations WHERE kind = 'STORE' AND status = 'ACTIVE')
+      AND product_id IN (SELECT product_id FROM known)
+    GROUP BY ALL
+),
+hub_thr AS (
+    SELECT product_id,
+           max(CASE WHEN dimension_type IN (2, 3) THEN 1.0
+                    WHEN dimension_type = 1 AND unit_id = 2 AND weight IS NOT NULL THEN weight / 1000.0
+                    WHEN dimension_type = 1 AND unit_id = 1 AND weight IS NOT NULL THEN weight ELSE 1.0 END) AS thr
+    FROM hub_products WHERE is_actual IS TRUE AND product_id IN (SELECT product_id FROM known)
+    GROUP BY ALL
+)
+SELECT l.series, l.product_id, l.store_id, l.log_id, l.ts, l.level,
+       l.level < coalesce(CASE WHEN l.series = 'STORE' THEN st.thr ELSE ht.thr END, 1.0) AS out_of_stock
+FROM latest l
+LEFT JOIN store_thr st ON l.series = 'STORE' AND st.product_id = l.product_id AND st.store_id = l.store_id
+LEFT JOIN hub_thr ht ON l.series = 'HUB' AND ht.product_id = l.product_id
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "asDict"):
         return {k: _norm(x) for k, x in v.asDict().items()}
     if isinstance(v, dict):

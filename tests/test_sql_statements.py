@@ -38,9 +38,25 @@ CASES = [
     (orders.order_details, O.ORDER_DETAILS_SQL, ["order_id"]),
     (quality.stock_log_quality, S.STOCK_LOG_QUALITY_SQL, ["series", "product_id", "store_id"]),
     (quality.sale_period_quality, S.SALE_PERIOD_QUALITY_SQL, ["item_id"]),
+    (orders.apply_item_changes, O.APPLY_ITEM_CHANGES_SQL, ["item_id"]),
+    (quality.stock_log_merge, S.STOCK_LOG_MERGE_SQL, ["log_id"]),
 ]
 
 
+@pytest.mark.parametrize(
+    "name, sql, key",
+    [
+        ("batch_intake_stream", S.BATCH_INTAKE_STREAM_SQL, ["batch_id"]),
+        ("stock_level_stream", S.STOCK_LEVEL_STREAM_SQL, ["series", "product_id", "store_id"]),
+    ],
+)
+def test_stream_final_table_matches_sql(spark, sf, name, sql, key):
+    from shelfscope.plans import streams
+
+    got = getattr(streams, name)(spark, sf).toPandas()
+    assert compare(got, duckdb_frame(sql, sf), key) == []
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 @pytest.mark.parametrize("fn, sql, key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, request, which, fn, sql, key):

@@ -64,3 +64,23 @@ def test_stock_level_stream_equals_last_reading(spark, sf):
     want = {(r.product_id, r.store_id): r.store_level for r in last}
     assert set(got) == set(want)
     assert all((got[k][1] == want[k]) or (got[k][1] is None and want[k] is None) for k in want)
+
+
+def test_sale_share_stream_equals_daily_counts(spark, sf):
+    from oracle import compare, duckdb_frame
+    from shelfscope.operators.procurement_sql import SALE_SHARE_STREAM_SQL
+    from shelfscope.streaming import sale_share
+
+    samples = pq.read_table(f"{sf}/sale_samples.parquet").sort_by([("ts", "ascending")])
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    half = samples.num_rows // 2
+    _write_parts(samples, source, [(0, half), (half, samples.num_rows - half)])
+    # A made-up snapshot far in the future for no listing: it only moves the watermark.
+    far = pc.max(samples["ts"]).as_py().replace(year=2034)
+    marker = pa.Table.from_pydict({"item_id": [-1], "ts": [far], "ab": [None], "instant": [None]}, schema=samples.schema)
+    pq.write_table(marker, os.path.join(source, "part-00002.parquet"))
+    os.utime(os.path.join(source, "part-00002.parquet"), (1_000_002, 1_000_002))
+    sale_share.start_sale_shares(spark, Tables(spark, sf), source, f"{out}/shares", f"{out}/checkpoint", files_per_batch=1).awaitTermination()
+    got = sale_share.sale_share_table(spark, f"{out}/shares").toPandas()
+    assert compare(got, duckdb_frame(SALE_SHARE_STREAM_SQL, sf), ["day", "product_id", "store_id"]) == []
