@@ -383,3 +383,33 @@ SALE_AVAILABILITY_CORRECTED_SQL = (
     + ",\n"
     + SALE_TAIL.replace("nw.ab_cents", "coalesce(nw.ab_cents, 0) AS ab_cents", 1)
 )
+
+
+def sale_steps(start: str, end: str) -> str:
+    """The on-sale shared steps over [start, end)."""
+    return SALE_STEPS.replace("TIMESTAMP '2024-04-15 00:00:00' AS p_from", f"TIMESTAMP '{start}' AS p_from").replace(
+        "TIMESTAMP '2024-04-22 00:00:00' AS p_to", f"TIMESTAMP '{end}' AS p_to"
+    )
+
+
+def _dates(first: str, count: int, step_days: int) -> list:
+    from datetime import date, timedelta
+
+    d0 = date.fromisoformat(first)
+    return [d0 + timedelta(days=step_days * i) for i in range(count)]
+
+
+# One psb statement per day of the data span, unioned.
+DAILY_STOCK_AVAILABILITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{d}' AS day, product_id, psb FROM ({stock_steps(f'{d} 00:00:00', f'{d.fromordinal(d.toordinal() + 1)} 00:00:00') + PSB_TAIL})"
+    for d in _dates("2024-03-04", 56, 1)
+)
+
+# psb and the on-sale report per week, joined per product, unioned over the eight weeks.
+WEEKLY_AVAILABILITY_TREND_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{w}' AS week_start, s.product_id, s.psb, v.pv_ab, v.pv "
+    f"FROM ({stock_steps(f'{w} 00:00:00', f'{w.fromordinal(w.toordinal() + 7)} 00:00:00') + PSB_TAIL}) s "
+    f"LEFT JOIN ({sale_steps(f'{w} 00:00:00', f'{w.fromordinal(w.toordinal() + 7)} 00:00:00') + ',' + chr(10) + SALE_TAIL}) v "
+    f"ON v.product_id = s.product_id"
+    for w in _dates("2024-03-04", 8, 7)
+)

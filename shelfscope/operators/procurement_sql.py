@@ -1,11 +1,13 @@
 """DuckDB statements of the procurement and stock batch queries, written from their
 definitions, for tests over the same parquet tables. The weekly run is as of 2024-04-22."""
 
+from datetime import date, datetime, timedelta
+
 from shelfscope.config import BATCH_STATUSES, GTD_PATTERN
 from shelfscope.operators.availability_sql import PSB_TAIL, stock_steps
 
-WEEK_ROWS = """
-week AS (SELECT DISTINCT product_id, week_start, rpr, pwo, supply FROM weekly_metrics WHERE week_start = DATE '2024-04-15'),
+_WEEK_ROWS_BODY = """
+week AS (SELECT DISTINCT product_id, week_start, rpr, pwo, supply FROM weekly_metrics WHERE week_start = DATE '{week_start}'),
 lines AS (SELECT product_id, unnest(supply) AS l FROM week),
 supply AS (
     SELECT product_id,
@@ -26,6 +28,8 @@ shelf AS (
 )
 """
 
+WEEK_ROWS = _WEEK_ROWS_BODY.replace("{week_start}", "2024-04-15")
+
 SUPPLY_FILL_RATE_SQL = "WITH " + WEEK_ROWS + """
 SELECT product_id, CAST(supply AS DOUBLE) AS supply FROM supply
 """
@@ -35,29 +39,40 @@ SELECT product_id, CAST(shelf_life_days AS DOUBLE) AS shelf_life_days FROM shelf
 """
 
 # psb over the week ending 3 hours before the as-of midnight, then the correction steps.
-_CORRECTION_STEPS = stock_steps("2024-04-14 21:00:00", "2024-04-21 21:00:00") + PSB_TAIL.replace(
-    "\nSELECT pp.product_id, pp.name,", ",\npsb_report AS (\nSELECT pp.product_id, pp.name,", 1
-).rstrip() + """
-), """ + WEEK_ROWS + """,
-inputs AS (
-    SELECT w.product_id, coalesce(s.supply, 100.0) AS supply, w.rpr, r.psb, w.pwo, sh.shelf_life_days
-    FROM week w
-    LEFT JOIN supply s ON s.product_id = w.product_id
-    LEFT JOIN psb_report r ON r.product_id = w.product_id
-    LEFT JOIN shelf sh ON sh.product_id = w.product_id
-),
-estimated AS (
-    SELECT *, CASE WHEN supply = 0 OR psb = 0 THEN 100.0 ELSE 100.0 * psb / supply END AS estimate FROM inputs
-),
-corrected AS (
-    SELECT *,
-           CASE WHEN pwo <= 10 OR (pwo <= 15 AND rpr >= 200) THEN 100.0 / estimate ELSE 1.0 END AS k_raw,
-           CASE WHEN 0.8 * shelf_life_days < 3 THEN 2.0 WHEN 0.8 * shelf_life_days < 15 THEN 2.5
-                WHEN 0.8 * shelf_life_days < 30 THEN 3.0 ELSE 3.5 END AS cap
-    FROM estimated
-),
-final AS (SELECT *, CASE WHEN k_raw > cap THEN cap ELSE k_raw END AS k FROM corrected)
-"""
+def correction_steps(as_of: date) -> str:
+    """psb over the week ending 3 hours before ``as_of`` midnight, then the correction steps."""
+    end = datetime(as_of.year, as_of.month, as_of.day) - timedelta(hours=3)
+    start = end - timedelta(days=7)
+    return _correction_steps(start.isoformat(sep=" "), end.isoformat(sep=" "), (as_of - timedelta(days=7)).isoformat())
+
+
+def _correction_steps(start: str, end: str, week_start: str) -> str:
+    return stock_steps(start, end) + PSB_TAIL.replace(
+        "\nSELECT pp.product_id, pp.name,", ",\npsb_report AS (\nSELECT pp.product_id, pp.name,", 1
+    ).rstrip() + """
+    ), """ + _WEEK_ROWS_BODY.replace("{week_start}", week_start) + """,
+    inputs AS (
+        SELECT w.product_id, coalesce(s.supply, 100.0) AS supply, w.rpr, r.psb, w.pwo, sh.shelf_life_days
+        FROM week w
+        LEFT JOIN supply s ON s.product_id = w.product_id
+        LEFT JOIN psb_report r ON r.product_id = w.product_id
+        LEFT JOIN shelf sh ON sh.product_id = w.product_id
+    ),
+    estimated AS (
+        SELECT *, CASE WHEN supply = 0 OR psb = 0 THEN 100.0 ELSE 100.0 * psb / supply END AS estimate FROM inputs
+    ),
+    corrected AS (
+        SELECT *,
+               CASE WHEN pwo <= 10 OR (pwo <= 15 AND rpr >= 200) THEN 100.0 / estimate ELSE 1.0 END AS k_raw,
+               CASE WHEN 0.8 * shelf_life_days < 3 THEN 2.0 WHEN 0.8 * shelf_life_days < 15 THEN 2.5
+                    WHEN 0.8 * shelf_life_days < 30 THEN 3.0 ELSE 3.5 END AS cap
+        FROM estimated
+    ),
+    final AS (SELECT *, CASE WHEN k_raw > cap THEN cap ELSE k_raw END AS k FROM corrected)
+    """
+
+
+_CORRECTION_STEPS = correction_steps(date(2024, 4, 22))
 
 PROCUREMENT_INPUTS_SQL = _CORRECTION_STEPS + """
 SELECT product_id, CAST(supply AS DOUBLE) AS supply, rpr, psb, pwo, CAST(shelf_life_days AS DOUBLE) AS shelf_life_days FROM inputs
@@ -314,3 +329,10 @@ FROM latest l
 LEFT JOIN store_thr st ON l.series = 'STORE' AND st.product_id = l.product_id AND st.store_id = l.store_id
 LEFT JOIN hub_thr ht ON l.series = 'HUB' AND ht.product_id = l.product_id
 """
+
+# The weekly correction for every Monday as-of from 2024-03-11 to 2024-04-29, unioned.
+WEEKLY_CORRECTION_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{a - timedelta(days=7)}' AS week_start, product_id, CAST(k AS DOUBLE) AS k "
+    f"FROM ({correction_steps(a)} SELECT product_id, k FROM final)"
+    for a in [date(2024, 3, 11) + timedelta(days=7 * i) for i in range(8)]
+)

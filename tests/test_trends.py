@@ -42,3 +42,20 @@ def test_multi_period_pv_equals_single_periods(spark, sf):
     for i, p in enumerate(periods):
         single = sale.sale_availability(Tables(spark, sf), p).toPandas()
         assert compare(multi[multi.pid == i].drop(columns=["pid"]), single, ["product_id"]) == []
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [
+        ("weekly_correction_history", ["week_start", "product_id"]),
+        ("weekly_availability_trend", ["week_start", "product_id"]),
+        ("daily_stock_availability", ["day", "product_id"]),
+    ],
+)
+def test_trend_reports_match_per_period_sql(spark, sf, name, key):
+    from oracle import duckdb_frame
+    from shelfscope.operators import availability_sql, procurement_sql
+    from shelfscope.plans import reports
+
+    sql = getattr(availability_sql, f"{name.upper()}_SQL", None) or getattr(procurement_sql, f"{name.upper()}_SQL")
+    assert compare(getattr(reports, name)(spark, sf).toPandas(), duckdb_frame(sql, sf), key) == []
