@@ -351,3 +351,69 @@ SELECT item_id, order_id, product_id, amount, price, vat,
        CASE WHEN is_new THEN CASE WHEN order_status = 'RESERVED' THEN 'RESERVE' ELSE 'NEW' END ELSE old_status END AS status
 FROM vats
 """
+
+# Replay: each order's distinct commands in (ts, command_id) order, stepped through the
+# state machine by a recursive query, one command per step.
+REPLAY_ORDER_COMMANDS_SQL = f"""
+WITH RECURSIVE legal(action, from_status, to_status) AS (VALUES {_LEGAL_ROWS}),
+cmds AS (
+    SELECT DISTINCT command_id, order_id, lower(trim(action)) AS action, ts, item.item_id AS item_id, item.amount AS amount
+    FROM order_commands WHERE order_id IN (SELECT order_id FROM sales_orders)
+),
+seq AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, command_id) AS k FROM cmds),
+item_keys AS (
+    SELECT order_id, item_id FROM order_items
+    UNION SELECT order_id, item_id FROM seq WHERE action = 'upsert_item' AND item_id IS NOT NULL
+),
+latest_before AS (
+    SELECT s.order_id, s.k, ik.item_id, arg_max(u.amount, u.k) AS upserted, max(u.k) AS upserted_at
+    FROM seq s
+    JOIN item_keys ik ON ik.order_id = s.order_id
+    LEFT JOIN seq u ON u.order_id = s.order_id AND u.action = 'upsert_item' AND u.item_id = ik.item_id AND u.k < s.k
+    WHERE s.action <> 'upsert_item'
+    GROUP BY s.order_id, s.k, ik.item_id
+),
+nonzero AS (
+    SELECT lb.order_id, lb.k,
+           bool_or(coalesce(CASE WHEN lb.upserted_at IS NOT NULL THEN lb.upserted ELSE i.amount END, 0) <> 0) AS nz
+    FROM latest_before lb LEFT JOIN order_items i ON i.order_id = lb.order_id AND i.item_id = lb.item_id
+    GROUP BY lb.order_id, lb.k
+),
+steps AS (
+    SELECT o.order_id, 0 AS k, o.status, o.reserved_until AS deadline, o.status_updated_at AS updated,
+           coalesce(len(list_filter(o.deliveries, lambda d: d.status IN ('FACT', 'SHIPPED'))) > 0, false) AS blocked,
+           0 AS acc, 0 AS rej
+    FROM sales_orders o WHERE o.order_id IN (SELECT order_id FROM seq)
+    UNION ALL
+    SELECT st.order_id, st.k + 1,
+           CASE WHEN c.action <> 'upsert_item' AND l.to_status IS NOT NULL AND NOT (c.action = 'cancel' AND st.blocked)
+                THEN l.to_status ELSE st.status END,
+           CASE WHEN c.action = 'upsert_item' THEN
+                     CASE WHEN st.status = 'RESERVED' AND st.deadline IS NOT NULL THEN c.ts + INTERVAL 1 HOUR ELSE st.deadline END
+                WHEN l.to_status IS NULL OR (c.action = 'cancel' AND st.blocked) THEN st.deadline
+                WHEN c.action = 'reserve' THEN c.ts + INTERVAL 1 HOUR
+                WHEN c.action = 'release' THEN NULL
+                WHEN c.action = 'confirm' AND st.status = 'RESERVED' AND coalesce(nz.nz, false) AND st.deadline IS NOT NULL
+                     THEN c.ts + INTERVAL 1 HOUR
+                ELSE st.deadline END,
+           CASE WHEN c.action <> 'upsert_item' AND l.to_status IS NOT NULL AND NOT (c.action = 'cancel' AND st.blocked)
+                THEN c.ts ELSE st.updated END,
+           CASE WHEN c.action IN ('pay', 'cancel', 'delete') AND l.to_status IS NOT NULL AND NOT (c.action = 'cancel' AND st.blocked)
+                THEN false ELSE st.blocked END,
+           st.acc + CASE WHEN c.action = 'upsert_item' OR (l.to_status IS NOT NULL AND NOT (c.action = 'cancel' AND st.blocked))
+                         THEN 1 ELSE 0 END,
+           st.rej + CASE WHEN c.action = 'upsert_item' OR (l.to_status IS NOT NULL AND NOT (c.action = 'cancel' AND st.blocked))
+                         THEN 0 ELSE 1 END
+    FROM steps st
+    JOIN seq c ON c.order_id = st.order_id AND c.k = st.k + 1
+    LEFT JOIN legal l ON l.action = c.action AND l.from_status = st.status
+    LEFT JOIN nonzero nz ON nz.order_id = c.order_id AND nz.k = c.k
+)
+SELECT order_id, status, updated AS status_updated_at, deadline AS reserved_until,
+       CAST(acc AS BIGINT) AS n_accepted, CAST(rej AS BIGINT) AS n_rejected
+FROM steps
+QUALIFY k = max(k) OVER (PARTITION BY order_id)
+"""
+
+# The stream's final table equals the replay of the same commands.
+STREAM_ORDER_LIFECYCLE_SQL = REPLAY_ORDER_COMMANDS_SQL

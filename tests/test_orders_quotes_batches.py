@@ -157,6 +157,7 @@ SQL_CASES = [
     ("recompute_item_totals", "RECOMPUTE_ITEM_TOTALS_SQL", ["item_id"]),
     ("stale_item_totals", "STALE_ITEM_TOTALS_SQL", ["item_id"]),
     ("quote_pages", "QUOTE_PAGES_SQL", ["order_id", "line_no"]),
+    ("replay_order_commands", "REPLAY_ORDER_COMMANDS_SQL", ["order_id"]),
 ]
 
 
