@@ -336,3 +336,15 @@ WEEKLY_CORRECTION_HISTORY_SQL = "\nUNION ALL\n".join(
     f"FROM ({correction_steps(a)} SELECT product_id, k FROM final)"
     for a in [date(2024, 3, 11) + timedelta(days=7 * i) for i in range(8)]
 )
+
+CORRECTION_STATEMENTS_SQL = _CORRECTION_STEPS + """
+SELECT product_id, 'update hub_products set correction_coef = ' || CAST(CAST(k AS DECIMAL(38, 6)) AS VARCHAR)
+       || ' where product_id = ' || CAST(product_id AS VARCHAR) || ';' AS request
+FROM final WHERE k IS NOT NULL
+"""
+
+APPLY_CORRECTIONS_SQL = _CORRECTION_STEPS + """
+SELECT h.hub_product_id, h.product_id, h.provider_id, h.is_active, h.is_actual, h.dimension_type, h.unit_id, h.weight,
+       coalesce(CAST(f.k AS DOUBLE), h.correction_coef) AS correction_coef
+FROM hub_products h LEFT JOIN (SELECT product_id, k FROM final WHERE k IS NOT NULL) f ON f.product_id = h.product_id
+"""

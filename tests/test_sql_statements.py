@@ -40,6 +40,8 @@ CASES = [
     (quality.sale_period_quality, S.SALE_PERIOD_QUALITY_SQL, ["item_id"]),
     (orders.apply_item_changes, O.APPLY_ITEM_CHANGES_SQL, ["item_id"]),
     (quality.stock_log_merge, S.STOCK_LOG_MERGE_SQL, ["log_id"]),
+    (procurement.correction_statements, S.CORRECTION_STATEMENTS_SQL, ["product_id"]),
+    (procurement.apply_corrections, S.APPLY_CORRECTIONS_SQL, ["hub_product_id"]),
 ]
 
 
