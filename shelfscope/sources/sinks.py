@@ -40,3 +40,18 @@ def write_text(df: DataFrame, column: str, location: str) -> str:
     """Write one text line per row of ``column``."""
     df.select(df[column].alias("value")).write.mode("errorifexists").text(location)
     return location
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and continue from the written copy.
+
+    Long jobs that reuse an expensive intermediate cut its lineage here, so a lost
+    executor re-reads files instead of recomputing from the raw tables. With a
+    checkpoint directory this is a reliable ``checkpoint()``; otherwise the frame is
+    written as parquet under the work root and read back.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    location = new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
