@@ -53,3 +53,17 @@ def floor_hour_value(value: datetime) -> datetime:
 def format_local(col: Column, tz: str, pattern: str) -> Column:
     """Print a naive UTC timestamp as wall time in zone ``tz``."""
     return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(tz), col), pattern)
+
+
+def event_time(col: Column) -> Column:
+    """A zoned timestamp with the same epoch microseconds as naive UTC ``col``.
+
+    Watermarks need zoned timestamps; casting would read the wall time in the session
+    zone, so the instant is built from the microseconds instead.
+    """
+    return F.timestamp_micros(to_micros(col))
+
+
+def day_of_event(col: Column) -> Column:
+    """UTC calendar day of a zoned event-time column, whatever the session zone."""
+    return F.to_date(from_micros(F.unix_micros(col)))

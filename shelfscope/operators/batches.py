@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import BATCH_STATUSES, GTD_PATTERN
 from shelfscope.functions.numeric import is_true
+from shelfscope.functions.timecols import from_micros
 from shelfscope.sources.tables import Tables
 
 DIGITS = r"^[0-9]+$"
@@ -33,12 +34,21 @@ def parse_decimal(text: Column, pattern: str, dtype: str) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd``; anything else is NULL."""
+    """``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd HH:mm`` or ``yyyy-MM-dd``; anything else is NULL.
+
+    Text is read as UTC wall time (an explicit offset is appended), so no session zone
+    can move it, not even across a daylight-saving gap.
+    """
+
+    def at_utc(pattern: str) -> Column:
+        parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+        return from_micros(F.unix_micros(parsed))
+
     return (
-        F.when(text.rlike(SECOND_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(text.rlike(MINUTE_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm")))
-        .when(text.rlike(DATE_TEXT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-    ).cast("timestamp_ntz")
+        F.when(text.rlike(SECOND_TEXT), at_utc("yyyy-MM-dd HH:mm:ss"))
+        .when(text.rlike(MINUTE_TEXT), at_utc("yyyy-MM-dd HH:mm"))
+        .when(text.rlike(DATE_TEXT), at_utc("yyyy-MM-dd"))
+    )
 
 
 def distinct_batches(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shelfscope.config import ITEM_ACTION, RESERVATION_HOURS, TRANSITIONS
-from shelfscope.functions.timecols import from_micros, to_micros
+from shelfscope.functions.timecols import event_time, from_micros, to_micros
 from shelfscope.operators.orders import is_blocked
 from shelfscope.schemas import ORDER_COMMANDS
 from shelfscope.session import ship_package
@@ -150,7 +150,7 @@ def start_order_lifecycle(
     """Start the stream over command files under ``source``; returns the StreamingQuery."""
     ship_package(spark)
     cmds = file_stream(spark, source, ORDER_COMMANDS, files_per_batch)
-    cmds = cmds.withColumn("event_ts", F.col("ts").cast("timestamp")).withWatermark("event_ts", delay)
+    cmds = cmds.withColumn("event_ts", event_time(F.col("ts"))).withWatermark("event_ts", delay)
     cmds = cmds.dropDuplicatesWithinWatermark(["command_id"])
     cmds = cmds.select(
         "order_id",

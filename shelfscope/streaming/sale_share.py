@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.config import SNAPSHOT_SLOT_SECONDS
 from shelfscope.functions.numeric import is_true, round_ratio_units
+from shelfscope.functions.timecols import day_of_event, event_time
 from shelfscope.schemas import SALE_SAMPLES
 from shelfscope.sources.tables import Tables
 from shelfscope.streaming.sinks import batch_writer, file_stream
@@ -22,7 +23,7 @@ def start_sale_shares(
     spark: SparkSession, t: Tables, source: str, output: str, checkpoint: str, delay: str = "2 days", files_per_batch=None
 ):
     s = file_stream(spark, source, SALE_SAMPLES, files_per_batch)
-    s = s.withColumn("event_ts", F.col("ts").cast("timestamp")).withWatermark("event_ts", delay)
+    s = s.withColumn("event_ts", event_time(F.col("ts"))).withWatermark("event_ts", delay)
     s = s.dropDuplicatesWithinWatermark(["item_id", "ts", "ab", "instant"])
     listings = t.store_items.select("item_id", "product_id", "store_id").join(
         t.products.select("product_id"), "product_id", "left_semi"
@@ -34,7 +35,7 @@ def start_sale_shares(
     factor = F.lit(100 * SNAPSHOT_SLOT_SECONDS * 1_000_000).cast("decimal(38,0)")
     day = F.lit(DAY_US).cast("decimal(38,0)")
     out = counts.select(
-        F.to_date(F.col("w.start")).alias("day"),
+        day_of_event(F.col("w.start")).alias("day"),
         "product_id",
         "store_id",
         (round_ratio_units(F.col("n_ab").cast("decimal(38,0)") * factor, day, 2) / F.lit(100.0)).alias("ab_pct"),

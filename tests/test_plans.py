@@ -41,3 +41,18 @@ def test_scans_read_only_needed_columns(spark, sf):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "stock_log" in line:
             assert "type_id" not in line.split("ReadSchema:")[1]
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf):
+    from shelfscope.plans import batches as batch_plans
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = batch_plans.clean_batches(spark, sf).orderBy("batch_id").collect()
+        psb_utc = availability.stock_availability(spark, sf).orderBy("product_id").collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert batch_plans.clean_batches(spark, sf).orderBy("batch_id").collect() == utc
+        assert availability.stock_availability(spark, sf).orderBy("product_id").collect() == psb_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
