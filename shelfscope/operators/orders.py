@@ -160,30 +160,33 @@ def line_vat_sum(total: Column, vat: Column) -> Column:
     return F.bround(narrowed * vat / (F.lit(100).cast("decimal(3,0)") + vat), 4).cast("decimal(30,4)")
 
 
-def reprice_lines(lines: DataFrame) -> DataFrame:
+def reprice_lines(lines: DataFrame, corrected: bool = False) -> DataFrame:
     """Apply new ``_price``/``_vat`` to lines; sums follow only the values that changed.
 
     ``sum`` is recomputed when the price changed; ``vat_sum`` only when both price and VAT
-    rate changed. Changes are NULL-aware.
+    rate changed, as the order desk does. ``corrected`` recomputes ``vat_sum`` when
+    either changed, so a new rate alone also refreshes it. Changes are NULL-aware.
     """
     price_changed = ~F.col("_price").eqNullSafe(F.col("price"))
     vat_changed = ~F.col("_vat").eqNullSafe(F.col("vat"))
     new_sum = F.when(price_changed, line_sum(F.col("_price"), F.col("amount"))).otherwise(F.col("sum"))
     x = lines.withColumn("_sum", new_sum)
-    new_vat_sum = F.when(price_changed & vat_changed, line_vat_sum(F.col("_sum"), F.col("_vat"))).otherwise(F.col("vat_sum"))
+    refresh = (price_changed | vat_changed) if corrected else (price_changed & vat_changed)
+    new_vat_sum = F.when(refresh, line_vat_sum(F.col("_sum"), F.col("_vat"))).otherwise(F.col("vat_sum"))
     return x.withColumn("_vat_sum", new_vat_sum)
 
 
-def confirm_lines(t: Tables) -> DataFrame:
+def confirm_lines(t: Tables, corrected: bool = False) -> DataFrame:
     """Remaining lines of orders whose first command is an accepted confirm, repriced."""
     a = accepted_first(t, "confirm").select("order_id")
     offers = t.products.select("product_id", F.col("package_price").alias("_price"), F.col("vat").alias("_vat"))
     lines = t.order_items.join(a, "order_id", "left_semi").filter(F.col("amount") != 0)
-    return reprice_lines(lines.join(offers, "product_id", "left"))
+    return reprice_lines(lines.join(offers, "product_id", "left"), corrected)
 
 
-def confirm_orders(t: Tables) -> DataFrame:
-    x = confirm_lines(t)
+def confirm_orders(t: Tables, corrected: bool = False) -> DataFrame:
+    """Repriced lines of confirmed orders; ``corrected`` refreshes VAT sums on any change."""
+    x = confirm_lines(t, corrected)
     return x.select(
         "order_id",
         "item_id",

@@ -146,14 +146,10 @@ def correction_statements(t: Tables, as_of) -> DataFrame:
 
 def apply_corrections(hub_products: DataFrame, corrections: DataFrame) -> DataFrame:
     """New hub_products snapshot: each product's non-null ``k`` on all its hub rows."""
-    k = corrections.filter(F.col("k").isNotNull()).select("product_id", F.col("k").alias("_k"))
-    out = hub_products.join(k, "product_id", "left")
-    return out.select(
-        *[
-            F.coalesce(F.col("_k"), F.col("correction_coef")).alias("correction_coef") if c == "correction_coef" else F.col(c)
-            for c in hub_products.columns
-        ]
-    )
+    from shelfscope.operators.snapshots import keyed_update
+
+    k = corrections.filter(F.col("k").isNotNull()).select("product_id", F.col("k").alias("correction_coef"))
+    return keyed_update(hub_products, k, ["product_id"])
 
 
 def correction_history(t: Tables, as_ofs) -> DataFrame:

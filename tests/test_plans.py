@@ -56,3 +56,32 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf):
         assert availability.stock_availability(spark, sf).orderBy("product_id").collect() == psb_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reports_join_in_spark_sql(spark, sf):
+    from shelfscope.plans import views
+
+    got = {r.product_id: (r.psb, r.pv_ab, r.pv) for r in views.availability_overview(spark, sf).collect()}
+    psb = {r.product_id: r.psb for r in availability.stock_availability(spark, sf).collect()}
+    pv = {r.product_id: (r.pv_ab, r.pv) for r in availability.sale_availability(spark, sf).collect()}
+    assert got == {p: (psb[p], *pv[p]) for p in psb}
+
+
+def test_keyed_update_and_delete(spark):
+    from shelfscope.operators.snapshots import keyed_delete, keyed_update
+
+    df = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "id int, s string, n int")
+    changes = spark.createDataFrame([(2, None), (4, 40)], "id int, n int")
+    assert sorted(keyed_update(df, changes, ["id"]).collect()) == [(1, "a", 10), (2, "b", None), (3, "c", 30)]
+    assert sorted(r.id for r in keyed_delete(df, changes, ["id"]).collect()) == [1, 3]
+
+
+def test_corrected_item_totals_refresh_vat_on_any_change(spark, sf):
+    from shelfscope.operators import orders as order_ops
+    from shelfscope.sources.tables import Tables
+
+    t = Tables(spark, sf)
+    kept = {r.item_id: r for r in order_ops.confirm_orders(t).collect()}
+    fixed = {r.item_id: r for r in order_ops.confirm_orders(t, corrected=True).collect()}
+    assert set(kept) == set(fixed)
+    assert all(fixed[i]["sum"] == kept[i]["sum"] for i in kept)
