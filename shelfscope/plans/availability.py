@@ -120,3 +120,19 @@ def approx_psb_quantiles(spark: SparkSession, path: str, start=None, end=None, a
     return agg.select(F.posexplode("v").alias("i", "psb")).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "psb"
     )
+
+
+def run_availability_reports(spark: SparkSession, path: str, start=None, end=None, output: str | None = None) -> dict[str, str]:
+    """Weekly job: write the stock and on-sale availability reports of a period as tables.
+
+    The period is checked first (``from < to``), so an empty period fails before any work.
+    """
+    from shelfscope.sources.sinks import new_output_dir, write_table
+
+    period = _period(start, end)
+    t = Tables(spark, path)
+    out = output or new_output_dir(spark, "availability_reports")
+    return {
+        "stock_availability": write_table(K.stock_availability(t, period), f"{out}/stock_availability"),
+        "sale_availability": write_table(S.sale_availability(t, period), f"{out}/sale_availability"),
+    }

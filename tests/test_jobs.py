@@ -59,3 +59,13 @@ def test_apply_item_changes_job(spark, sf, out):
     assert items.select("item_id").distinct().count() == items.count()
     changed = orders.apply_item_changes(spark, sf)
     assert changed.join(items, "item_id", "left_anti").count() == 0
+
+
+def test_availability_report_job(spark, sf, out):
+    from shelfscope.plans import availability
+
+    paths = availability.run_availability_reports(spark, sf, "2024-04-15", "2024-04-22", output=out)
+    assert spark.read.parquet(paths["stock_availability"]).count() == availability.stock_availability(spark, sf).count()
+    assert spark.read.parquet(paths["sale_availability"]).count() == availability.sale_availability(spark, sf).count()
+    with pytest.raises(ValueError):
+        availability.run_availability_reports(spark, sf, "2024-04-22", "2024-04-15", output=out + "-empty")
