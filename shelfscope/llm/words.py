@@ -89,6 +89,13 @@ class Words:
     def word(self, i: int) -> bytes:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
+    def strings(self, which: np.ndarray) -> list[str]:
+        """The chosen words."""
+        size = self.end[which] - self.start[which]
+        at = np.concatenate([[0], np.cumsum(size)])
+        chars = self.data[np.arange(at[-1]) + np.repeat(self.start[which] - at[:-1], size)]
+        return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(at), pa.py_buffer(chars)]).to_pylist()
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes, a newline after each, and where each one starts."""
