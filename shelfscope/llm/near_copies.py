@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.components import connected_components
@@ -26,6 +26,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Twelve bands of four coordinates miss 0.2 % of the pairs at a similarity of 0.8.
 BANDS, BAND_ROWS = 12, 4
+#: Texts that one unlike its leader is compared with on either side.
+NEIGHBOURS = 6
+#: Buckets with more texts are ordered in parts.
+LARGE_BUCKET = 50_000
 
 _STEP = np.uint64(0xA24BAED4963EE407)
 
@@ -81,7 +85,7 @@ def dart_signatures(grams: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, key) for each band of each text."""
+    """(bucket, key, near) for each band of each text; ``near`` is the text's bucket in the next band."""
     factor = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for part in slices(batch):
@@ -91,7 +95,7 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bucket = mix((bands * factor).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _STEP)
             some = np.diff(at) > 0
             key = part.column("key").to_numpy(zero_copy_only=False)[some]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[some].reshape(-1).view(np.int64)), pa.array(np.repeat(key, BANDS))], names=["bucket", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[some].reshape(-1).view(np.int64)), pa.array(np.repeat(key, BANDS)), pa.array(np.roll(bucket[some], 1, axis=1).reshape(-1).view(np.int64))], names=["bucket", "key", "near"])
 
 
 def _first_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,40 +138,40 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (leader, key) with ``near``: whether the texts are similar enough."""
+    leaders = texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text"))
+    both = pairs.distinct().join(leaders, "leader").join(texts, "key").select("leader", "leader_text", "key", "text")
+    return written(both.mapInArrow(_compared, "leader bigint, key bigint, near boolean"), "compared")
+
+
 def near_copy_links(texts: DataFrame) -> DataFrame:
     """(leader, key) links between the near copies among ``texts`` (key, text).
 
     In each bucket of texts that agree on a band, all are compared with one leader, not with
-    each other. Those unlike it are compared with a second leader of the whole bucket, and
-    what is still left with leaders of its own until no bucket has two texts left.
+    each other: the text that shares the most buckets with others, as an original does
+    whose copies differ in different places. A text unlike its leader is then compared with
+    its neighbours in the bucket, ordered by the next band. This covers every pair of a
+    bucket with up to ``NEIGHBOURS`` + 2 texts; pairs of larger ones have eleven other bands,
+    with other neighbours, to meet in.
     """
     ship_package(texts.sparkSession)
-    buckets = texts.mapInArrow(_buckets, "bucket bigint, key bigint").distinct()
-    ends = buckets.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
-    open_ = written(buckets.join(ends, "bucket"), "buckets")
-    wanted = open_.select("key").distinct()
-    texts = written(texts.mapInArrow(_first_seen, texts.schema).join(wanted, "key").dropDuplicates(["key"]), "texts")
-    links, turn = [], 0
-    while True:
-        pairs = open_.where("key != leader").select("leader", "key").distinct()
-        leaders = texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text"))
-        both = pairs.join(leaders, "leader").join(texts, "key")
-        compared = written(both.select("leader", "leader_text", "key", "text").mapInArrow(_compared, "leader bigint, key bigint, near boolean"), "compared")
-        links.append(compared.where("near").select("leader", "key"))
-        open_ = open_.join(compared.where("not near").select("leader", "key"), ["leader", "key"])
-        turn += 1
-        if turn == 1:
-            open_ = open_.where("key != last").withColumn("leader", F.col("last"))
-        else:
-            own = open_.groupBy("bucket").agg(F.min("key").alias("leader"), F.count("*").alias("n")).where("n > 1")
-            open_ = open_.drop("leader").join(own.drop("n"), "bucket")
-        open_ = written(open_, "buckets")
-        if open_.isEmpty():
-            break
-    out = links[0]
-    for more in links[1:]:
-        out = out.unionByName(more)
-    return out
+    buckets = texts.mapInArrow(_buckets, "bucket bigint, key bigint, near bigint").distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(buckets.join(sizes, "bucket"), "buckets")
+    central = shared.groupBy("key").agg(F.sum("size").alias("others"))
+    leaders = shared.join(central, "key").groupBy("bucket").agg(F.max(F.struct("others", "key"))["key"].alias("leader"))
+    members = written(shared.join(leaders, "bucket").where("key != leader"), "members")
+    texts = written(texts.mapInArrow(_first_seen, texts.schema).join(central.select("key"), "key").dropDuplicates(["key"]), "texts")
+
+    first = _similar(members.select("leader", "key"), texts)
+    compared = members.join(first.withColumnRenamed("near", "linked"), ["leader", "key"])
+    part = F.when(F.col("size") > LARGE_BUCKET, F.shiftright("near", 48)).otherwise(0)
+    ranked = Window.partitionBy("bucket", part).orderBy("near", "key")
+    after = F.collect_list(F.struct("key", "linked")).over(ranked.rowsBetween(1, NEIGHBOURS))
+    beside = compared.where("size > 2").select("key", "linked", after.alias("after")).select("key", "linked", F.explode("after").alias("next"))
+    second = _similar(beside.where("not linked or not next.linked").select(F.col("next.key").alias("leader"), "key"), texts)
+    return first.unionByName(second).where("near").select("leader", "key")
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text") -> DataFrame:
