@@ -84,18 +84,23 @@ def dart_signatures(grams: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
         missing -= np.bincount(np.unique(where) // size, minlength=texts)
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(signatures, bands: int, rows: int):
     """(bucket, key, near) for each band of each text; ``near`` is the text's bucket in the next band."""
-    factor = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    for batch in batches:
-        for part in slices(batch):
-            words = find_words(part.column("text"))
-            grams, at = shingles(words.hash, words.first, SHINGLE_WORDS)
-            bands = dart_signatures(grams, at, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-            bucket = mix((bands * factor).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _STEP)
-            some = np.diff(at) > 0
-            key = part.column("key").to_numpy(zero_copy_only=False)[some]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[some].reshape(-1).view(np.int64)), pa.array(np.repeat(key, BANDS)), pa.array(np.roll(bucket[some], 1, axis=1).reshape(-1).view(np.int64))], names=["bucket", "key", "near"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
+        for batch in batches:
+            for part in slices(batch):
+                words = find_words(part.column("text"))
+                grams, at = shingles(words.hash, words.first, SHINGLE_WORDS)
+                found = signatures(grams, at, bands * rows).reshape(-1, bands, rows)
+                bucket = mix((found * factor).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64) * _STEP)
+                some = np.diff(at) > 0
+                bucket, key = bucket[some].view(np.int64), part.column("key").to_numpy(zero_copy_only=False)[some]
+                columns = (bucket.reshape(-1), np.repeat(key, bands), np.roll(bucket, 1, axis=1).reshape(-1))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "key", "near"])
+
+    return run
 
 
 def _first_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +131,14 @@ def weighted_similarity(left: pa.Array, right: pa.Array, repeats: bool = True) -
     return np.divide(shared, total, out=np.zeros(len(left)), where=total > 0)
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            near = weighted_similarity(part.column("leader_text"), part.column("text")) >= SIMILARITY
-            yield pa.RecordBatch.from_arrays([part.column("leader"), part.column("key"), pa.array(near)], names=["leader", "key", "near"])
+def _compared(repeats: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                near = weighted_similarity(part.column("leader_text"), part.column("text"), repeats) >= SIMILARITY
+                yield pa.RecordBatch.from_arrays([part.column("leader"), part.column("key"), pa.array(near)], names=["leader", "key", "near"])
+
+    return run
 
 
 def text_key(text: str = "text"):
@@ -138,25 +146,28 @@ def text_key(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, repeats: bool) -> DataFrame:
     """``pairs`` (leader, key) with ``near``: whether the texts are similar enough."""
     leaders = texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text"))
     both = pairs.distinct().join(leaders, "leader").join(texts, "key").select("leader", "leader_text", "key", "text")
-    return written(both.mapInArrow(_compared, "leader bigint, key bigint, near boolean"), "compared")
+    return written(both.mapInArrow(_compared(repeats), "leader bigint, key bigint, near boolean"), "compared")
 
 
-def near_copy_links(texts: DataFrame) -> DataFrame:
+def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = BANDS, rows: int = BAND_ROWS, repeats: bool = True) -> DataFrame:
     """(leader, key) links between the near copies among ``texts`` (key, text).
 
+    ``signatures`` makes each text's ``bands`` x ``rows`` coordinates from its shingles;
+    ``repeats`` says whether the exact comparison counts a shingle as often as it occurs.
+
     In each bucket of texts that agree on a band, all are compared with one leader, not with
     each other: the text that shares the most buckets with others, as an original does
     whose copies differ in different places. A text unlike its leader is then compared with
     its neighbours in the bucket, ordered by the next band. This covers every pair of a
-    bucket with up to ``NEIGHBOURS`` + 2 texts; pairs of larger ones have eleven other bands,
-    with other neighbours, to meet in.
+    bucket with up to ``NEIGHBOURS`` + 2 texts; pairs of larger ones have the other bands, with
+    other neighbours, to meet in.
     """
     ship_package(texts.sparkSession)
-    buckets = texts.mapInArrow(_buckets, "bucket bigint, key bigint, near bigint").distinct()
+    buckets = texts.mapInArrow(_buckets(signatures, bands, rows), "bucket bigint, key bigint, near bigint").distinct()
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(buckets.join(sizes, "bucket"), "buckets")
     central = shared.groupBy("key").agg(F.sum("size").alias("others"))
@@ -164,13 +175,13 @@ def near_copy_links(texts: DataFrame) -> DataFrame:
     members = written(shared.join(leaders, "bucket").where("key != leader"), "members")
     texts = written(texts.mapInArrow(_first_seen, texts.schema).join(central.select("key"), "key").dropDuplicates(["key"]), "texts")
 
-    first = _similar(members.select("leader", "key"), texts)
+    first = _similar(members.select("leader", "key"), texts, repeats)
     compared = members.join(first.withColumnRenamed("near", "linked"), ["leader", "key"])
     part = F.when(F.col("size") > LARGE_BUCKET, F.shiftright("near", 48)).otherwise(0)
     ranked = Window.partitionBy("bucket", part).orderBy("near", "key")
     after = F.collect_list(F.struct("key", "linked")).over(ranked.rowsBetween(1, NEIGHBOURS))
     beside = compared.where("size > 2").select("key", "linked", after.alias("after")).select("key", "linked", F.explode("after").alias("next"))
-    second = _similar(beside.where("not linked or not next.linked").select(F.col("next.key").alias("leader"), "key"), texts)
+    second = _similar(beside.where("not linked or not next.linked").select(F.col("next.key").alias("leader"), "key"), texts, repeats)
     return first.unionByName(second).where("near").select("leader", "key")
 
 
