@@ -97,10 +97,10 @@ class Words:
         return pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(at), pa.py_buffer(chars)]).to_pylist()
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' UTF-8 bytes, a newline after each, and where each one starts."""
-    wide = pa.large_string()
-    joined = pc.binary_join_element_wise(pc.fill_null(texts.cast(wide), ""), pa.scalar("\n", wide), pa.scalar("", wide))
+def text_bytes(texts: pa.Array, ending: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:
+    """The texts' UTF-8 bytes, each with an ending, and where each one starts."""
+    wide = pa.large_binary()
+    joined = pc.binary_join_element_wise(pc.fill_null(texts.cast(wide), b""), pa.scalar(ending, wide), pa.scalar(b"", wide))
     if isinstance(joined, pa.ChunkedArray):
         joined = joined.combine_chunks()
     _, offsets, data = joined.buffers()
