@@ -194,6 +194,15 @@ def near_copy_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     return connected_components(near_copy_links(docs.select(text_key(text).alias("key"), F.col(text).alias("text"))))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each class of near copies among ``docs`` (doc_id, text): that of the smallest id."""
+    keyed = docs.withColumn("_key", text_key())
+    own = keyed.select("doc_id", "_key").join(near_copy_classes(docs).withColumnRenamed("key", "_key"), "_key", "left")
+    first = own.groupBy(F.coalesce("root", "_key").alias("root")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first"))
+    first = first.select(F.col("first._key").alias("_key"), F.col("first.doc_id").alias("_id"))
+    return keyed.join(first, "_key").where(F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_key"]).select(*docs.columns)
+
+
 def near_copies(spark: SparkSession, path: str) -> DataFrame:
     """Each document's class of near copies, named by the smallest document id in it."""
     docs = read(spark, path, "documents")

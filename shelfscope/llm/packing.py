@@ -185,9 +185,17 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, length: str = "length")
     return placed.withColumn("offset", F.coalesce(F.sum(length).over(earlier), F.lit(0))).drop("_size", "_task", "_rank", "_place")
 
 
-def packed_documents(spark: SparkSession, path: str, tokenizer: str | None = None) -> DataFrame:
-    """Where each document's tokens lie in training sequences, with a checksum of the ids."""
+def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of each of ``docs`` (doc_id, text) lie in training sequences, with a checksum of the ids.
+
+    ``tokenizer`` is by default the word-level BPE file in the folder ``TOKENIZER_DIR``.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(read(spark, path, "documents").select("doc_id", "text"), tokenizer, SEQUENCE_TOKENS, END_ID)
+    pieces = token_pieces(docs.select("doc_id", "text"), tokenizer, SEQUENCE_TOKENS, END_ID)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("text_tokens").alias("doc_tokens"))
     return pack(summed).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences."""
+    return pack_documents(read(spark, path, "documents"))
