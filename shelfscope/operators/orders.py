@@ -362,7 +362,7 @@ def client_order_summary(t: Tables) -> DataFrame:
         F.count_if(holding).alias("holding"),
         F.sum(F.when(holding, F.col("_total"))).alias("held_value"),
     )
-    titles = t.organizations.select("organization_id", F.trim(F.col("title")).alias("title"))
+    titles = t.organizations.select("organization_id", F.regexp_replace("title", r"^\s+|\s+$", "").alias("title"))
     return per_client.join(titles, "organization_id", "left").select(
         "organization_id",
         "title",

@@ -15,9 +15,8 @@ from shelfscope.sources.tables import Tables
 
 
 def _period(start, end) -> Period:
-    if start is None and end is None:
-        return DEFAULT_PERIOD
-    return Period.of(start, end)
+    """The period asked for; a bound left out is that of the default period."""
+    return Period.of(DEFAULT_PERIOD.start if start is None else start, DEFAULT_PERIOD.end if end is None else end)
 
 
 def active_assortment(spark: SparkSession, path: str) -> DataFrame:

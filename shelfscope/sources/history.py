@@ -1,8 +1,8 @@
-"""A keyed history table kept as immutable versions, merged by key without duplicates.
+"""A keyed history table kept as immutable parts, merged by key without duplicates.
 
-Each merge writes a new version folder only when the arrivals carry keys the current
-version lacks, so re-running a merge leaves the table as it was. Readers take the
-newest complete version; a version is complete once its ``_SUCCESS`` marker exists.
+Each merge writes a new part with the rows whose keys the table lacks, so re-running a
+merge leaves the table as it was and no written row is written again. A part counts once
+its ``_SUCCESS`` marker exists; what a killed run left behind is passed over.
 """
 
 from __future__ import annotations
@@ -17,28 +17,24 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, location: str) -> list[str]:
-    """Complete version folders of the table, oldest first."""
+def _folders(spark: SparkSession, location: str) -> dict[str, bool]:
+    """All part folders of the table, and whether each is complete."""
     fs, root = _fs(spark, location)
     if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(name)
-    return sorted(out)
+        return {}
+    paths = [status.getPath() for status in fs.listStatus(root)]
+    return {p.getName(): fs.exists(p.suffix("/_SUCCESS")) for p in paths if p.getName().startswith("v")}
 
 
 def read_history(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    found = versions(spark, location)
-    if not found:
+    parts = sorted(name for name, complete in _folders(spark, location).items() if complete)
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{found[-1]}")
+    return spark.read.schema(schema).parquet(*(f"{location.rstrip('/')}/{name}" for name in parts))
 
 
 def merge_into_history(spark: SparkSession, location: str, arrivals: DataFrame, key: str) -> str | None:
-    """Upsert ``arrivals`` into the table by ``key``; returns the new version or None.
+    """Add the rows of ``arrivals`` whose ``key`` is new; returns the new part or None.
 
     Rows whose key is already present are left as they are (rows sharing a key are
     identical copies), so repeating a run, or any split and order of runs, converges to
@@ -46,10 +42,9 @@ def merge_into_history(spark: SparkSession, location: str, arrivals: DataFrame,
     """
     current = read_history(spark, location, arrivals.schema)
     fresh = arrivals.dropDuplicates([key]).join(current.select(key), key, "left_anti")
-    if fresh.limit(1).count() == 0:
+    if fresh.isEmpty():
         return None
-    found = versions(spark, location)
-    number = int(found[-1][1:]) + 1 if found else 1
+    number = max((int(name[1:]) for name in _folders(spark, location)), default=0) + 1
     target = f"{location.rstrip('/')}/v{number:08d}"
-    current.unionByName(fresh).write.mode("errorifexists").parquet(target)
+    fresh.write.mode("errorifexists").parquet(target)
     return target

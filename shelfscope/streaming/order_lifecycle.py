@@ -48,7 +48,7 @@ def apply_command(s: dict, ts: int, action: str, item_id, item_nonzero) -> None:
     if action == ITEM_ACTION:
         s["acc"] += 1
         if item_id is not None:
-            s["items"][str(item_id)] = bool(item_nonzero)
+            s["items"][item_id] = bool(item_nonzero)
         if s["status"] == "RESERVED" and s["deadline"] is not None:
             s["deadline"] = ts + HOUR_US
         return
@@ -98,7 +98,7 @@ def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     for r in rows:
         if r["command_id"] not in seen:
             seen.add(r["command_id"])
-            s["pending"].append([int(r["ts_us"]), int(r["command_id"]), r["action"], _none(r["item_id"]), r["item_nonzero"]])
+            s["pending"].append([int(r["ts_us"]), int(r["command_id"]), r["action"], r["item_id"] if isinstance(r["item_id"], str) else None, r["item_nonzero"]])
     watermark_us = state.getCurrentWatermarkMs() * 1000
     ready = sorted(p for p in s["pending"] if p[0] <= watermark_us)
     s["pending"] = [p for p in s["pending"] if p[0] > watermark_us]
@@ -158,7 +158,7 @@ def start_order_lifecycle(
         "action",
         "event_ts",
         to_micros(F.col("ts")).alias("ts_us"),
-        F.col("item.item_id").alias("item_id"),
+        F.col("item.item_id").cast("string").alias("item_id"),  # a nullable long would reach pandas as a float
         F.coalesce(F.col("item.amount") != 0, F.lit(False)).alias("item_nonzero"),
     )
     x = cmds.join(order_start_states(orders, items), "order_id")
