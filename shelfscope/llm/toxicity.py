@@ -23,7 +23,7 @@ from shelfscope.llm.words import find_words, slices
 from shelfscope.session import ship_package
 
 #: Most labelled texts of each kind that the model is fitted on.
-SAMPLE = 5000
+SAMPLE = 3000
 #: Words of the ordinary dictionary.
 ORDINARY_WORDS = 6000
 #: A word marks toxic texts if it stands in this many of them, and in no ordinary one.
