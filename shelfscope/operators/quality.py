@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.timecols import to_micros
-from shelfscope.operators.sequence import BucketSizing, next_in_order, running_max_before
-from shelfscope.operators.stock import HUB, STORE, order_bucket_width
+from shelfscope.operators.sequence import large_key_cuts, next_in_order, running_max_before
+from shelfscope.operators.stock import HUB, STORE
 from shelfscope.sources.tables import Tables
 
 UNMATCHED = "UNMATCHED"
@@ -17,7 +17,7 @@ def stock_log_quality(t: Tables) -> DataFrame:
     """Per series (unmatched rows form their own): rows, repeats, late entries, null and negative levels.
 
     A late entry is a row whose time is earlier than the previous row's in log_id order;
-    it is found on the previous row as "the next row is earlier", with the bucketed scan.
+    it is found on the previous row as "the next row is earlier".
     """
     known = t.products.select("product_id")
     store_map = t.store_items.select("item_id", F.col("product_id").alias("_sp"), F.col("store_id").alias("_ss")).join(
@@ -42,7 +42,7 @@ def stock_log_quality(t: Tables) -> DataFrame:
     )
     keys = ["series", "_pk", "_sk"]
     raw = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
-    rows = next_in_order(x, keys, "log_id", ["ts"], order_bucket_width(t), drop_repeats=True)
+    rows = next_in_order(x, keys, "log_id", ["ts"], large_key_cuts(x, keys, "log_id", t.large_key), drop_repeats=True)
     per = rows.groupBy(*keys).agg(
         F.first("product_id", ignorenulls=True).alias("product_id"),
         F.first("store_id", ignorenulls=True).alias("store_id"),
@@ -64,23 +64,12 @@ def stock_log_quality(t: Tables) -> DataFrame:
     )
 
 
-def sale_period_width(t: Tables) -> int | None:
-    """Bucket width (microseconds of start time) that keeps a hot listing's periods split."""
-
-    def build():
-        sp = t.sale_periods
-        row = sp.agg(F.count(F.lit(1)), F.min(to_micros(sp.start_ts)), F.max(to_micros(sp.start_ts))).first()
-        return (getattr(t, "sizing", None) or BucketSizing()).width_for(row[0], row[1], row[2])
-
-    return t.memo("sale_period_width", build)
-
-
 def sale_period_quality(t: Tables) -> DataFrame:
     """Per listing: distinct periods, repeats, open, reversed, empty and overlapping periods.
 
     In start order, a non-empty period overlaps another when some earlier one ends after
     its start, or the next non-empty one starts before its end. Both are running scans
-    over the listing's periods (bucketed by start for a hot listing); no pairs are formed.
+    over the listing's periods (in parts by start for a hot listing); no pairs are formed.
     An open end counts as unbounded.
     """
     sp = t.sale_periods
@@ -89,8 +78,8 @@ def sale_period_quality(t: Tables) -> DataFrame:
     far = to_micros(F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"))
     d = d.withColumn("s", to_micros(F.col("start_ts"))).withColumn("e", F.coalesce(to_micros(F.col("end_ts")), far))
     usable = d.filter(F.col("end_ts").isNull() | (F.col("end_ts") > F.col("start_ts")))
-    width = sale_period_width(t)
-    scanned = running_max_before(next_in_order(usable, ["item_id"], "s", ["s"], width), ["item_id"], "s", "e", width)
+    cuts = large_key_cuts(usable, ["item_id"], "s", t.large_key)
+    scanned = running_max_before(next_in_order(usable, ["item_id"], "s", ["s"], cuts), ["item_id"], "s", "e", cuts)
     overlapping = scanned.filter((F.col("max_before_e") > F.col("s")) | (F.col("next_s") < F.col("e")))
     over = overlapping.groupBy("item_id").agg(F.count(F.lit(1)).alias("overlapping"))
     per = d.groupBy("item_id").agg(

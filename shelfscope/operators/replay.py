@@ -4,9 +4,10 @@ Whether a command is legal depends on the outcome of the commands before it, so
 replay is a fold. It is parallelised as a scan over transition functions: the state that
 matters for legality is finite (status x blocked x deadline-set, 32 states), so the
 effect of a run of commands is a 32-entry table mapping each start state to its end
-state, counts and last status and deadline changes. Tables compose associatively, so
-each (order, time bucket) folds its own commands, and each order then composes its
-bucket tables in time order. No order's full command list is ever gathered in one place.
+state, counts and last status and deadline changes. Tables compose associatively, so an
+order with very many commands is cut into parts along time, each part folds its own
+commands, and the order then composes the parts' tables. All other orders fold their
+commands in one go from the state they are stored in.
 
 Whether an order holds a non-zero line at a confirm does not depend on lifecycle state;
 it is a prefix sum of per-item changes, computed beforehand with the as-of scan.
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from shelfscope.config import ITEM_ACTION, ORDER_STATUSES, RESERVATION_HOURS, TRANSITIONS
 from shelfscope.functions.timecols import to_micros
 from shelfscope.operators.orders import commands, is_blocked
-from shelfscope.operators.sequence import BucketSizing, asof_sums, next_in_order
+from shelfscope.operators.sequence import asof_sums, in_parts, large_key_cuts, next_in_order
 from shelfscope.sources.tables import Tables
 
 STATES = len(ORDER_STATUSES) + 1  # the last index stands for any status outside the list
 OTHER = len(ORDER_STATUSES)
 N_STATES = STATES * 4
+#: An order with more commands is folded in parts.
+MOST_COMMANDS = 50_000
 # Total order of commands: (ts, command_id) packed into one exact decimal.
 POSITION = "decimal(38,0)"
 _ID_OFFSET = 2**63
@@ -111,26 +114,13 @@ def _compose_tables_sql(list_col: str) -> str:
     return f"aggregate({list_col}, {IDENTITY_SQL}, (acc, b) -> CAST({body} AS {TABLE_TYPE}))"
 
 
-def command_bucket_width(t: Tables) -> int | None:
-    """Width of a command time bucket (as a position span), sized from the command table."""
-
-    def build():
-        c = t.order_commands
-        row = c.agg(F.count(F.lit(1)), F.min(to_micros(c.ts)), F.max(to_micros(c.ts))).first()
-        sizing = getattr(t, "sizing", None) or BucketSizing()
-        width_us = sizing.width_for(row[0], row[1], row[2])
-        return None if width_us is None else width_us * _ID_SPAN
-
-    return t.memo("command_bucket_width", build)
-
-
 def _nz(amount) -> F.Column:
     """1 when an amount is non-zero, else 0 (a missing amount counts as 0)."""
     return F.when(F.coalesce(amount, F.lit(0)) != 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def nonzero_before(t: Tables, cmds: DataFrame, width: int | None) -> DataFrame:
-    """For each lifecycle command, whether its order holds a non-zero line just before it.
+def nonzero_before(t: Tables, cmds: DataFrame, cuts: DataFrame | None) -> DataFrame:
+    """Each lifecycle command with ``nz``: whether its order holds a non-zero line just before it.
 
     The count of non-zero lines moves only with upserts: an upsert adds its own
     non-zero-ness and takes back that of the item's previous amount (the item's earlier
@@ -142,7 +132,7 @@ def nonzero_before(t: Tables, cmds: DataFrame, width: int | None) -> DataFrame:
         "order_id", F.col("item.item_id").alias("item_id"), F.col("item.amount").alias("amount"), "pos"
     )
     upserts = upserts.filter(F.col("item_id").isNotNull())
-    chained = next_in_order(upserts, ["order_id", "item_id"], "pos", ["pos"], width)
+    chained = next_in_order(upserts, ["order_id", "item_id"], "pos", ["pos"], cuts)
     own = chained.select("order_id", F.col("pos").alias("at"), _nz(F.col("amount")).alias("delta"))
     handed_on = chained.filter(F.col("next_pos").isNotNull()).select(
         "order_id", F.col("next_pos").alias("at"), (-_nz(F.col("amount"))).alias("delta")
@@ -151,47 +141,43 @@ def nonzero_before(t: Tables, cmds: DataFrame, width: int | None) -> DataFrame:
     stored_out = first.select("order_id", "at", (-_nz(F.col("stored_amount"))).alias("delta"))
     events = own.unionByName(handed_on).unionByName(stored_out)
     base = items.groupBy("order_id").agg(F.sum(_nz(F.col("stored_amount"))).alias("nz0"))
-    points = cmds.filter(F.col("action") != ITEM_ACTION).select("order_id", F.col("pos").alias("at"), "command_id")
-    before = asof_sums(events, points, ["order_id"], "at", ["delta"], width)
+    points = cmds.filter(F.col("action") != ITEM_ACTION).select("order_id", F.col("pos").alias("at"), "action", "ts")
+    before = asof_sums(events, points, ["order_id"], "at", ["delta"], cuts)
     return before.join(base, "order_id", "left").select(
-        "command_id", ((F.coalesce(F.col("nz0"), F.lit(0)) + F.col("sum_delta")) > 0).alias("nz")
+        "order_id", F.col("at").alias("pos"), "action", "ts", ((F.coalesce(F.col("nz0"), F.lit(0)) + F.col("sum_delta")) > 0).alias("nz")
     )
 
 
 def replay_order_commands(t: Tables) -> DataFrame:
     """Final state of every order with commands after replaying them in (ts, command_id) order."""
     orders = t.sales_orders
-    width = command_bucket_width(t)
     cmds = commands(t).join(orders.select("order_id"), "order_id", "left_semi")
     cmds = cmds.withColumn("pos", position(F.col("ts"), F.col("command_id")))
-    flags = nonzero_before(t, cmds, width)
-    c = cmds.join(flags, "command_id", "left").withColumn("nz", F.coalesce(F.col("nz"), F.lit(False)))
+    cuts = large_key_cuts(cmds, ["order_id"], "pos", min(t.large_key, MOST_COMMANDS))
+    upserts = cmds.filter(F.col("action") == ITEM_ACTION).select("order_id", "pos", "action", "ts", F.lit(False).alias("nz"))
+    c = in_parts(nonzero_before(t, cmds, cuts).unionByName(upserts), F.col("pos"), cuts)
+    run = F.array_sort(F.collect_list(F.struct("pos", "action", "ts", "nz"))).alias("cmds")
     start = (
         status_index(F.col("status")) * 4
         + F.when(is_blocked(F.col("deliveries")), 2).otherwise(0)
         + F.when(F.col("reserved_until").isNotNull(), 1).otherwise(0)
     )
-    if width is None:
-        # One bucket per order: fold each order's commands from its known start state.
-        per_order = c.groupBy("order_id").agg(
-            F.array_sort(F.collect_list(F.struct("pos", "action", "ts", "nz"))).alias("cmds")
-        )
-        x = per_order.join(orders, "order_id").withColumn("_start", start)
-        initial = (
-            "named_struct('e', _start, 'acc', 0L, 'rej', 0L, 'sts', CAST(NULL AS TIMESTAMP_NTZ), "
-            "'dk', 0, 'dv', CAST(NULL AS TIMESTAMP_NTZ))"
+    initial = (
+        "named_struct('e', _start, 'acc', 0L, 'rej', 0L, 'sts', CAST(NULL AS TIMESTAMP_NTZ), "
+        "'dk', 0, 'dv', CAST(NULL AS TIMESTAMP_NTZ))"
+    )
+    fold = f"aggregate(cmds, CAST({initial} AS {ENTRY_TYPE}), (x, c) -> CAST({_step_sql()} AS {ENTRY_TYPE}))"
+    whole = c.filter(F.col("_bucket").isNull()).groupBy("order_id").agg(run)
+    x = whole.join(orders, "order_id").withColumn("_start", start).withColumn("_r", F.expr(fold)).drop("cmds", "_start")
+    if cuts is not None:
+        per_part = c.filter(F.col("_bucket").isNotNull()).groupBy("order_id", "_bucket").agg(run).select(
+            "order_id", "_bucket", F.expr(_fold_commands_sql("cmds")).alias("tbl")
         )
-        x = x.withColumn("_r", F.expr(f"aggregate(cmds, CAST({initial} AS {ENTRY_TYPE}), (x, c) -> CAST({_step_sql()} AS {ENTRY_TYPE}))"))
-    else:
-        bucket = F.floor(F.col("pos") / F.lit(str(width)).cast(POSITION))
-        c = c.withColumn("_b", bucket)
-        per_bucket = c.groupBy("order_id", "_b").agg(
-            F.array_sort(F.collect_list(F.struct("pos", "action", "ts", "nz"))).alias("cmds")
-        ).select("order_id", "_b", F.expr(_fold_commands_sql("cmds")).alias("tbl"))
-        per_order = per_bucket.groupBy("order_id").agg(
-            F.array_sort(F.collect_list(F.struct("_b", "tbl"))).alias("tables")
+        per_order = per_part.groupBy("order_id").agg(
+            F.array_sort(F.collect_list(F.struct("_bucket", "tbl"))).alias("tables")
         ).select("order_id", F.expr(_compose_tables_sql("tables")).alias("fn"))
-        x = per_order.join(orders, "order_id").withColumn("_r", F.element_at(F.col("fn"), start + 1))
+        cut = per_order.join(orders, "order_id").withColumn("_r", F.element_at(F.col("fn"), start + 1)).drop("fn")
+        x = x.unionByName(cut)
     final_idx = F.floor(F.col("_r.e") / 4).cast("int")
     names = F.array(*[F.lit(s) for s in ORDER_STATUSES])
     status = F.when(final_idx == OTHER, F.col("status")).otherwise(F.element_at(names, final_idx + 1))

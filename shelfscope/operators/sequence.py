@@ -1,46 +1,56 @@
 """Ordered scans over keyed sequences that stay balanced when one key is hot.
 
 A plain ``Window.partitionBy(key)`` puts every row of a key in one task. When one
-listing holds a tenth of a change log, that task holds a tenth of the data. The
-operators here split each key into buckets of a monotone function of the order column,
-scan inside ``(key, bucket)`` partitions, and stitch buckets together through a small
-per-bucket table (one row per non-empty bucket). With ``width=None`` they fall back to
-a single bucket per key, which is the cheapest plan when data is small.
+listing holds a tenth of a change log, that task holds a tenth of the data. Keys with more
+rows than one task should hold are therefore cut into parts of even size along the order
+column. The operators here scan inside these parts and stitch them together through a
+small table with one row per part; all other keys stay whole and need no stitching.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.sources.sinks import materialize
+
 _B = "_bucket"
+_CUTS = "_cuts"
+#: Most parts of one key. Parts of a still larger key outgrow the limit, and their tasks sort by spilling.
+MOST_PARTS = 512
 
 
-@dataclass(frozen=True)
-class BucketSizing:
-    """How many rows one bucket of the hottest key may hold.
+def large_key_cuts(df: DataFrame, keys: Sequence[str], order: str, rows: int) -> DataFrame | None:
+    """(keys, ``_cuts``): where ``order`` is cut for each key with more than ``rows`` rows.
 
-    ``width_for`` turns a profile of the ordering column (row count and value span) into
-    a bucket width such that even a key owning every row keeps about ``rows_per_bucket``
-    rows per bucket. ``None`` means one bucket per key.
+    The cuts are quantiles, so the parts are even however the values are spread. One
+    partial count finds the large keys; without any the result is None. Keys must be
+    non-null.
     """
+    rows_of = df.select(*keys, F.col(order).alias("_at"))
+    large = rows_of.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows)
+    most = large.agg(F.max("_n")).first()[0]
+    if most is None:
+        return None
+    parts = min(MOST_PARTS, -(-most // rows))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = rows_of.join(large.select(*keys), list(keys), "left_semi").groupBy(*keys).agg(
+        F.percentile_approx("_at", shares, 10 * parts).alias(_CUTS)
+    )
+    return materialize(df.sparkSession, cuts, "large_keys")
 
-    rows_per_bucket: int = 2_000_000
-
-    def width_for(self, rows: int, lo: int | None, hi: int | None) -> int | None:
-        if not rows or lo is None or hi is None or rows <= self.rows_per_bucket:
-            return None
-        span = max(1, hi - lo + 1)
-        return max(1, span * self.rows_per_bucket // rows)
 
+def in_parts(df: DataFrame, order: Column, cuts: DataFrame | None) -> DataFrame:
+    """``df`` with ``_bucket``: the part of its large key that a row lies in, NULL for other keys.
 
-def _bucket(order: Column, width: int | None) -> Column:
-    if width is None:
-        return F.lit(0).cast("decimal(38,0)")
-    return F.floor(order / F.lit(str(width)).cast("decimal(38,0)")).cast("decimal(38,0)")
+    ``cuts`` may be keyed by fewer columns than the scan that follows.
+    """
+    if cuts is None:
+        return df.withColumn(_B, F.lit(None).cast("int"))
+    part = F.when(F.col(_CUTS).isNotNull(), F.size(F.filter(_CUTS, lambda c: c <= order)))
+    return df.join(cuts, [c for c in cuts.columns if c != _CUTS], "left").withColumn(_B, part).drop(_CUTS)
 
 
 def _equal_on(left: str, right: str, cols: Sequence[str]) -> Column:
@@ -56,7 +66,7 @@ def next_in_order(
     keys: Sequence[str],
     order: str,
     carry: Sequence[str],
-    width: int | None = None,
+    cuts: DataFrame | None = None,
     drop_repeats: bool = False,
 ) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``carry``: its value on the next row of the key.
@@ -66,8 +76,8 @@ def next_in_order(
     ``order`` value within a key are kept once; repeats must be identical copies.
     """
     keys = list(keys)
-    d = df.withColumn(_B, _bucket(F.col(order), width))
-    part = keys + [_B]
+    d = in_parts(df, F.col(order), cuts)
+    part = keys if cuts is None else keys + [_B]
     w = Window.partitionBy(*part).orderBy(order)
     if drop_repeats:
         d = d.withColumn("_prev_order", F.lag(order).over(w)).filter(
@@ -76,10 +86,10 @@ def next_in_order(
     d = d.withColumns(
         {"_last_in_bucket": F.lead(order).over(w).isNull(), **{f"_in_{c}": F.lead(c).over(w) for c in carry}}
     )
-    if width is None:
+    if cuts is None:
         return d.withColumnsRenamed({f"_in_{c}": f"next_{c}" for c in carry}).drop(_B, "_last_in_bucket")
 
-    heads = d.groupBy(*part).agg(
+    heads = d.filter(F.col(_B).isNotNull()).groupBy(*part).agg(
         F.min_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order)).alias("_head")
     )
     wb = Window.partitionBy(*keys).orderBy(_B)
@@ -102,13 +112,15 @@ def asof_sums(
     keys: Sequence[str],
     at: str,
     values: Sequence[str],
-    width: int | None = None,
+    cuts: DataFrame | None = None,
+    origin: Column | None = None,
 ) -> DataFrame:
     """For each point row, sum ``values`` over events of the same key with ``at`` <= its own.
 
     ``events`` has ``keys``, ``at`` and the value columns; ``points`` has ``keys``, ``at``
     and any payload. Returns ``points`` with one ``sum_<v>`` column per value. Event and
-    point times that tie count the event in. Keys must be non-null.
+    point times that tie count the event in. Keys must be non-null. ``origin`` is what to
+    add to ``at`` to compare it with the ``cuts``.
     """
     keys = list(keys)
     ev = events.select(*keys, at, *values).withColumn("_is_point", F.lit(0))
@@ -116,8 +128,9 @@ def asof_sums(
     pt = points.withColumns(
         {"_is_point": F.lit(1), **{v: F.lit(0).cast(events.schema[v].dataType) for v in values}}
     )
-    u = ev.unionByName(pt, allowMissingColumns=True).withColumn(_B, _bucket(F.col(at), width))
-    part = keys + [_B]
+    place = F.col(at) if origin is None else F.col(at) + origin
+    u = in_parts(ev.unionByName(pt, allowMissingColumns=True), place, cuts)
+    part = keys if cuts is None else keys + [_B]
     w = (
         Window.partitionBy(*part)
         .orderBy(at, "_is_point")
@@ -127,13 +140,10 @@ def asof_sums(
     scanned = u.filter(F.col("_is_point") == 1).select(
         *keys, at, *payload, _B, *[f"sum_{v}" for v in values]
     )
-    if width is None:
+    if cuts is None:
         return scanned.drop(_B)
 
-    totals = (
-        u.groupBy(*part)
-        .agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
-    )
+    totals = u.filter(F.col(_B).isNotNull()).groupBy(*part).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *part, *[F.coalesce(F.sum(f"_tot_{v}").over(wb), F.lit(0)).alias(f"_off_{v}") for v in values]
@@ -143,7 +153,7 @@ def asof_sums(
     joined = s.join(o, _equal_on("_s", "_o", part), "left")
     return joined.select(
         *[F.col(f"_s.{c}") for c in keys + [at] + payload],
-        *[(F.col(f"_s.sum_{v}") + F.col(f"_o._off_{v}")).alias(f"sum_{v}") for v in values],
+        *[(F.col(f"_s.sum_{v}") + F.coalesce(F.col(f"_o._off_{v}"), F.lit(0))).alias(f"sum_{v}") for v in values],
     )
 
 
@@ -166,21 +176,21 @@ def global_row_number(df: DataFrame, groups: Sequence[str], order: Sequence[str]
 
 
 def running_max_before(
-    df: DataFrame, keys: Sequence[str], order: str, value: str, width: int | None = None
+    df: DataFrame, keys: Sequence[str], order: str, value: str, cuts: DataFrame | None = None
 ) -> DataFrame:
     """Add ``max_before_<value>``: the largest ``value`` over earlier rows of the key.
 
-    Earlier means smaller ``order`` (ties broken arbitrarily but consistently). Hot keys
-    are split into ``order`` buckets; each bucket adds the maximum of all earlier buckets.
+    Earlier means smaller ``order`` (ties broken arbitrarily but consistently). Each
+    part of a large key adds the maximum of all earlier parts.
     """
     keys = list(keys)
-    d = df.withColumn(_B, _bucket(F.col(order), width))
-    part = keys + [_B]
+    d = in_parts(df, F.col(order), cuts)
+    part = keys if cuts is None else keys + [_B]
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn(f"max_before_{value}", F.max(value).over(w))
-    if width is None:
+    if cuts is None:
         return d.drop(_B)
-    tops = d.groupBy(*part).agg(F.max(value).alias("_top"))
+    tops = d.filter(F.col(_B).isNotNull()).groupBy(*part).agg(F.max(value).alias("_top"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(*part, F.max("_top").over(wb).alias("_carry"))
     joined = d.alias("_d").join(carry.alias("_c"), _equal_on("_d", "_c", part), "left")

@@ -10,8 +10,6 @@ product out everywhere all period gets availability exactly 0.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from shelfscope.operators.assortment import (
     store_unit_threshold,
     with_store_count,
 )
-from shelfscope.operators.sequence import BucketSizing, asof_sums, next_in_order
+from shelfscope.operators.sequence import asof_sums, in_parts, large_key_cuts, next_in_order
 from shelfscope.sources.tables import Tables
 
 SERIES_KEYS = ["series", "product_id", "store_key"]
@@ -31,46 +29,6 @@ STORE = "STORE"
 HUB = "HUB"
 
 
-@dataclass(frozen=True)
-class LogProfile:
-    rows: int
-    min_log_id: int | None
-    max_log_id: int | None
-    min_ts_us: int | None
-    max_ts_us: int | None
-
-
-def log_profile(t: Tables) -> LogProfile:
-    """Row count and value spans of the stock log: one cheap aggregate over two columns."""
-
-    def build() -> LogProfile:
-        log = t.stock_log
-        row = log.agg(
-            F.count(F.lit(1)),
-            F.min("log_id"),
-            F.max("log_id"),
-            F.min(to_micros(log.ts)),
-            F.max(to_micros(log.ts)),
-        ).first()
-        return LogProfile(*row)
-
-    return t.memo("log_profile", build)
-
-
-def _sizing(t: Tables) -> BucketSizing:
-    return getattr(t, "sizing", None) or BucketSizing()
-
-
-def order_bucket_width(t: Tables) -> int | None:
-    p = log_profile(t)
-    return _sizing(t).width_for(p.rows, p.min_log_id, p.max_log_id)
-
-
-def time_bucket_width(t: Tables) -> int | None:
-    p = log_profile(t)
-    return _sizing(t).width_for(p.rows, p.min_ts_us, p.max_ts_us)
-
-
 def stock_series(t: Tables) -> DataFrame:
     """Log rows mapped to their series; rows matching no listing or hub row are dropped.
 
@@ -107,11 +65,32 @@ def stock_series(t: Tables) -> DataFrame:
     return t.memo("stock_series", build)
 
 
+def product_cuts(t: Tables) -> DataFrame | None:
+    """Where the log of each product with very many rows is cut, in microseconds."""
+
+    def build() -> DataFrame | None:
+        s = stock_series(t)
+        return large_key_cuts(s.select("product_id", to_micros(s.ts).alias("at")), ["product_id"], "at", t.large_key)
+
+    return t.memo("product_cuts", build)
+
+
+def series_cuts(t: Tables) -> DataFrame | None:
+    """Where each series with very many rows is cut, by ``log_id``."""
+
+    def build() -> DataFrame | None:
+        if product_cuts(t) is None:  # a series has no more rows than its product
+            return None
+        return large_key_cuts(stock_series(t), SERIES_KEYS, "log_id", t.large_key)
+
+    return t.memo("series_cuts", build)
+
+
 def level_changes(t: Tables) -> DataFrame:
     """Each distinct log row of a series with ``next_ts``, the time of the series' next row.
 
     The next row follows ``log_id`` order over the whole log, whatever its time; the last
-    row of a series has ``next_ts`` NULL. Hot series are split into ``log_id`` buckets.
+    row of a series has ``next_ts`` NULL. Hot series are cut into parts by ``log_id``.
     """
 
     def build() -> DataFrame:
@@ -120,7 +99,7 @@ def level_changes(t: Tables) -> DataFrame:
             SERIES_KEYS,
             "log_id",
             ["ts"],
-            width=order_bucket_width(t),
+            cuts=series_cuts(t),
             drop_repeats=True,
         )
 
@@ -360,7 +339,7 @@ def outage_micros(t: Tables, period: Period, corrected: bool = False) -> DataFra
                 )
             ).alias("p"),
         ).select("product_id", "store_id", "p.*")
-        h = asof_sums(events, points, ["product_id"], "at", ["n_start", "s_start", "n_end", "s_end"], time_bucket_width(t))
+        h = asof_sums(events, points, ["product_id"], "at", ["n_start", "s_start", "n_end", "s_end"], product_cuts(t), origin)
         hub_before = (
             F.col("at") * F.col("sum_n_start") - F.col("sum_s_start") - F.col("at") * F.col("sum_n_end") + F.col("sum_s_end")
         )
@@ -444,7 +423,7 @@ def stockout_episodes(t: Tables, to) -> DataFrame:
 
     Out rows of one pair whose intervals, ordered by start, overlap or touch form one
     episode. The merge is a running maximum of ends compared with the next start, done
-    with the bucketed scans so a hot listing does not land in one task.
+    with the scans in parts so a hot listing does not land in one task.
     """
     iv = stock_level_intervals(t, to).filter(F.col("series") == STORE)
     iv = iv.filter(F.col("end_ts") >= F.col("start_ts"))
@@ -456,7 +435,7 @@ def stockout_episodes(t: Tables, to) -> DataFrame:
         to_micros(F.col("start_ts")).alias("a"),
         to_micros(F.col("end_ts")).alias("b"),
     )
-    return merge_spans(out, ["product_id", "store_id"], time_bucket_width(t)).select(
+    return merge_spans(out, ["product_id", "store_id"], product_cuts(t)).select(
         "product_id",
         "store_id",
         from_micros(F.col("a")).alias("start_ts"),
@@ -466,25 +445,23 @@ def stockout_episodes(t: Tables, to) -> DataFrame:
     )
 
 
-def merge_spans(spans: DataFrame, keys: list[str], width: int | None) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: list[str], cuts: DataFrame | None) -> DataFrame:
     """Union of overlapping or touching [a, b] spans per key, with the count of merged rows.
 
     A span starts a new group when its start exceeds the largest end of every earlier span
     (ordered by start, then end, then ``log_id``). The running maximum is computed inside
-    time buckets and carried across buckets through a per-bucket table.
+    the parts of large keys and carried across them through a table with one row per part.
     """
     from pyspark.sql import Window
 
-    from shelfscope.operators.sequence import _bucket
-
-    part = keys + ["_b"]
-    s = spans.withColumn("_b", _bucket(F.col("a"), width))
+    part = keys + ["_bucket"]
+    s = in_parts(spans, F.col("a"), cuts)
     order = ["a", "b", "log_id"]
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     s = s.withColumn("_prev_max", F.max("b").over(w_run))
-    if width is not None:
-        bucket_max = s.groupBy(*part).agg(F.max("b").alias("_bmax"))
-        wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    if cuts is not None:
+        bucket_max = s.filter(F.col("_bucket").isNotNull()).groupBy(*part).agg(F.max("b").alias("_bmax"))
+        wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         carry = bucket_max.select(*part, F.max("_bmax").over(wb).alias("_carry"))
         s = s.join(carry, part, "left").withColumn("_prev_max", F.greatest("_prev_max", "_carry"))
     s = s.withColumn("_new", F.col("_prev_max").isNull() | (F.col("a") > F.col("_prev_max")))
@@ -492,9 +469,9 @@ def merge_spans(spans: DataFrame, keys: list[str], width: int | None) -> DataFra
     s = s.withColumn("_open_at", F.when(F.col("_new"), F.col("a")))
     w_ep = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     s = s.withColumn("_ep", F.max("_open_at").over(w_ep))
-    if width is not None:
-        bucket_open = s.groupBy(*part).agg(F.max("_open_at").alias("_bo"))
-        wb2 = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    if cuts is not None:
+        bucket_open = s.filter(F.col("_bucket").isNotNull()).groupBy(*part).agg(F.max("_open_at").alias("_bo"))
+        wb2 = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         carry2 = bucket_open.select(*part, F.max("_bo").over(wb2).alias("_carry_ep"))
         s = s.join(carry2, part, "left").withColumn("_ep", F.coalesce("_ep", "_carry_ep"))
     return s.groupBy(*keys, "_ep").agg(

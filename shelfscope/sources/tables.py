@@ -75,12 +75,15 @@ class Tables:
     Attribute access (``t.stock_log``) returns the table's DataFrame, read once per
     bundle. ``Tables.of(spark, products=df, ...)`` builds a bundle from DataFrames,
     which is how tests feed hand-made rows.
+
+    ``large_key`` is the number of rows above which ordered scans cut a key into parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, check: bool = True):
+    def __init__(self, spark: SparkSession, path: str | None = None, check: bool = True, large_key: int = 2_000_000):
         self.spark = spark
         self.path = path
         self.check = check
+        self.large_key = large_key
         self._frames: dict[str, DataFrame] = {}
         self._memo: dict[object, object] = {}
 

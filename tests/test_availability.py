@@ -7,7 +7,6 @@ from pyspark.sql import Row
 from oracle import compare, duckdb_frame
 from shelfscope.config import DEFAULT_PERIOD, Period
 from shelfscope.operators import stock
-from shelfscope.operators.sequence import BucketSizing
 from shelfscope.sources.tables import Tables
 
 from oracle import compare_multiset
@@ -43,11 +42,10 @@ def test_query_matches_sql(spark, request, which, name, sql, key):
     assert (compare(got, want, key) if key else compare_multiset(got, want)) == []
 
 
-def test_hot_key_buckets_change_nothing(spark, sf):
+def test_cutting_hot_keys_changes_nothing(spark, sf):
     plain = stock.stock_availability(Tables(spark, sf), DEFAULT_PERIOD).toPandas()
-    t = Tables(spark, sf)
-    t.sizing = BucketSizing(rows_per_bucket=300)
-    assert stock.order_bucket_width(t) is not None
+    t = Tables(spark, sf, large_key=300)
+    assert stock.series_cuts(t) is not None and stock.product_cuts(t) is not None
     bucketed = stock.stock_availability(t, DEFAULT_PERIOD).toPandas()
     assert compare(bucketed, plain, ["product_id"]) == []
 

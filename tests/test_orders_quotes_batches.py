@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lifecycle_model import replay
 from shelfscope.operators import batches, orders, quotes
 from shelfscope.operators.replay import replay_order_commands
-from shelfscope.operators.sequence import BucketSizing
 from shelfscope.sources.tables import Tables
 
 
@@ -26,11 +25,9 @@ def _as_dict(rows):
     return {r.order_id: {k: v for k, v in r.asDict().items() if k != "order_id"} for r in rows}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [None, 40])
-def test_replay_matches_sequential_model(spark, sf, rows_per_bucket):
-    t = Tables(spark, sf)
-    if rows_per_bucket:
-        t.sizing = BucketSizing(rows_per_bucket)
+@pytest.mark.parametrize("large_key", [2_000_000, 40])
+def test_replay_matches_sequential_model(spark, sf, large_key):
+    t = Tables(spark, sf, large_key=large_key)
     assert _as_dict(replay_order_commands(t).collect()) == _model(sf)
 
 

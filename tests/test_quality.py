@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfscope.operators import batches, quality
-from shelfscope.operators.sequence import BucketSizing
 from shelfscope.sources.tables import Tables
 
 FAR = pd.Timestamp("9999-12-31")
@@ -33,11 +32,9 @@ def _brute_periods(folder):
     return out
 
 
-@pytest.mark.parametrize("rows_per_bucket", [None, 50])
-def test_sale_period_quality_matches_pairwise(spark, odd, rows_per_bucket):
-    t = Tables(spark, odd)
-    if rows_per_bucket:
-        t.sizing = BucketSizing(rows_per_bucket)
+@pytest.mark.parametrize("large_key", [2_000_000, 50])
+def test_sale_period_quality_matches_pairwise(spark, odd, large_key):
+    t = Tables(spark, odd, large_key=large_key)
     got = {r.item_id: {k: v for k, v in r.asDict().items() if k != "item_id"} for r in quality.sale_period_quality(t).collect()}
     assert got == _brute_periods(odd)
 
