@@ -433,9 +433,8 @@ def apply_item_changes(t: Tables) -> DataFrame:
     )
 
 
-def merged_items(t: Tables) -> DataFrame:
-    """All order_items after the upserts: changed lines replace their stored version."""
-    changed = apply_item_changes(t)
+def merged_items(t: Tables, changed: DataFrame) -> DataFrame:
+    """All order_items after the upserts: ``changed`` lines replace their stored version."""
     i = t.order_items
     untouched = i.join(changed.select("item_id"), "item_id", "left_anti")
     packages = i.select("item_id", "package_id")

@@ -11,6 +11,7 @@ from shelfscope.config import DEFAULT_PERIOD, Period
 from shelfscope.operators import assortment as A
 from shelfscope.operators import sale as S
 from shelfscope.operators import stock as K
+from shelfscope.sources.sinks import new_output_dir, stored, write_table
 from shelfscope.sources.tables import Tables
 
 
@@ -121,13 +122,21 @@ def approx_psb_quantiles(spark: SparkSession, path: str, start=None, end=None, a
     )
 
 
+def stock_availability_report(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """The stock availability report, written as a table and read back."""
+    return stored(stock_availability(spark, path, start, end), "stock_availability")
+
+
+def sale_availability_report(spark: SparkSession, path: str, start=None, end=None, product_ids=None) -> DataFrame:
+    """The on-sale availability report, written as a table and read back."""
+    return stored(sale_availability(spark, path, start, end, product_ids), "sale_availability")
+
+
 def run_availability_reports(spark: SparkSession, path: str, start=None, end=None, output: str | None = None) -> dict[str, str]:
     """Weekly job: write the stock and on-sale availability reports of a period as tables.
 
     The period is checked first (``from < to``), so an empty period fails before any work.
     """
-    from shelfscope.sources.sinks import new_output_dir, write_table
-
     period = _period(start, end)
     t = Tables(spark, path)
     out = output or new_output_dir(spark, "availability_reports")

@@ -53,3 +53,8 @@ def run_stock_batch_intake(
         "batches": write_table(loaded, f"{out}/batches"),
         "quarantine": write_table(quarantined, f"{out}/quarantine"),
     }
+
+
+def taken_in_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The verdicts that the intake job wrote, with valid batches and the quarantine beside them."""
+    return spark.read.parquet(run_stock_batch_intake(spark, path)["verdicts"])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.operators import orders as O
-from shelfscope.sources.sinks import new_output_dir, write_table
+from shelfscope.sources.sinks import new_output_dir, stored, write_table
 from shelfscope.sources.tables import Tables
 
+ORDER_COLUMNS = ["order_id", "status", "status_updated_at", "reserved_until", "deliveries", "transaction_ids"]
+
 
 def validate_transitions(spark: SparkSession, path: str) -> DataFrame:
     return O.validate_transitions(Tables(spark, path))
@@ -72,20 +75,24 @@ def command_rejection_report(spark: SparkSession, path: str) -> DataFrame:
 def apply_order_commands(spark: SparkSession, path: str) -> DataFrame:
     """New sales_orders rows after each order's first command (lazy; see ``run_apply_order_commands``)."""
     t = Tables(spark, path)
-    return O.applied_orders(t).select(
-        "order_id", "status", "status_updated_at", "reserved_until", "deliveries", "transaction_ids"
-    )
+    return O.applied_orders(t).select(*ORDER_COLUMNS)
 
 
-def run_apply_order_commands(spark: SparkSession, path: str, output: str | None = None) -> dict[str, str]:
+def run_apply_order_commands(
+    spark: SparkSession, path: str, output: str | None = None, action: str | None = None
+) -> dict[str, str]:
     """Batch job: write new sales_orders and order_items and the rejected first commands.
 
-    The checked first commands are written once and every output derives from that file,
-    so orders, lines and the rejection list agree even if a task is retried.
+    With ``action`` only first commands of that kind take effect. The checked first
+    commands are written once and every output derives from that file, so orders, lines
+    and the rejection list agree even if a task is retried.
     """
-    t = Tables(spark, path)
     out = output or new_output_dir(spark, "apply_order_commands")
-    checked_at = write_table(O.first_commands(t), f"{out}/first_commands")
+    checked = O.first_commands(Tables(spark, path))
+    if action is not None:
+        checked = checked.filter(F.col("action") == action)
+    checked_at = write_table(checked, f"{out}/first_commands")
+    t = Tables(spark, path)
     t.memo("first_commands", lambda: spark.read.parquet(checked_at))
     return {
         "first_commands": checked_at,
@@ -95,6 +102,43 @@ def run_apply_order_commands(spark: SparkSession, path: str, output: str | None
     }
 
 
+def updated_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The orders that the job of first commands wrote."""
+    return spark.read.parquet(run_apply_order_commands(spark, path)["sales_orders"]).select(*ORDER_COLUMNS)
+
+
+def _carried_out(spark: SparkSession, path: str, action: str, changes) -> DataFrame:
+    """Write the orders and lines after the first commands of one kind; return what they changed."""
+    written = run_apply_order_commands(spark, path, action=action)
+    t = Tables(spark, path)
+    t.memo("first_commands", lambda: spark.read.parquet(written["first_commands"]))
+    return stored(changes(t), f"{action}_orders")
+
+
+def carry_out_reserves(spark: SparkSession, path: str) -> DataFrame:
+    return _carried_out(spark, path, "reserve", O.reserve_orders)
+
+
+def carry_out_releases(spark: SparkSession, path: str) -> DataFrame:
+    return _carried_out(spark, path, "release", O.release_orders)
+
+
+def carry_out_confirms(spark: SparkSession, path: str) -> DataFrame:
+    return _carried_out(spark, path, "confirm", O.confirm_orders)
+
+
+def carry_out_payments(spark: SparkSession, path: str) -> DataFrame:
+    return _carried_out(spark, path, "pay", O.pay_orders)
+
+
+def carry_out_cancels(spark: SparkSession, path: str) -> DataFrame:
+    return _carried_out(spark, path, "cancel", O.cancel_orders)
+
+
+def carry_out_deletes(spark: SparkSession, path: str) -> DataFrame:
+    return _carried_out(spark, path, "delete", O.delete_orders)
+
+
 def replay_order_commands(spark: SparkSession, path: str) -> DataFrame:
     from shelfscope.operators.replay import replay_order_commands as replay
 
@@ -106,10 +150,17 @@ def apply_item_changes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_apply_item_changes(spark: SparkSession, path: str, output: str | None = None) -> dict[str, str]:
-    """Batch job: write merged order_items and the reserved orders' renewed deadlines."""
+    """Batch job: write changed lines, merged order_items and the reserved orders' renewed deadlines."""
     t = Tables(spark, path)
     out = output or new_output_dir(spark, "apply_item_changes")
+    changed_at = write_table(O.apply_item_changes(t), f"{out}/changed")
     return {
-        "order_items": write_table(O.merged_items(t), f"{out}/order_items"),
+        "changed": changed_at,
+        "order_items": write_table(O.merged_items(t, spark.read.parquet(changed_at)), f"{out}/order_items"),
         "deadlines": write_table(O.renewed_deadlines(t), f"{out}/deadlines"),
     }
+
+
+def changed_items(spark: SparkSession, path: str) -> DataFrame:
+    """The changed lines that the job of item changes wrote."""
+    return spark.read.parquet(run_apply_item_changes(spark, path)["changed"])

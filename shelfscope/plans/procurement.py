@@ -59,3 +59,20 @@ def run_weekly_correction(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, o
     text_at = write_text(statements, "request", f"{out}/statements")
     hub_at = write_table(P.apply_corrections(t.hub_products, factors), f"{out}/hub_products")
     return {"corrections": factors_at, "statements": text_at, "hub_products": hub_at}
+
+
+def weekly_factors(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The correction factors that the weekly job wrote, with all its other outputs beside them."""
+    return spark.read.parquet(run_weekly_correction(spark, path, as_of)["corrections"])
+
+
+def weekly_statements(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The update statements that the weekly job wrote as text, each with its product."""
+    lines = spark.read.text(run_weekly_correction(spark, path, as_of)["statements"])
+    product = F.regexp_extract("value", r"product_id = (-?\d+);$", 1).cast("long")
+    return lines.select(product.alias("product_id"), F.col("value").alias("request"))
+
+
+def weekly_hub_products(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The new snapshot of the hub records that the weekly job wrote."""
+    return spark.read.parquet(run_weekly_correction(spark, path, as_of)["hub_products"])

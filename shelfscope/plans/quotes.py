@@ -65,3 +65,8 @@ def run_export_quotes(
         "totals": write_table(totals, f"{out}/totals", fmt),
         "headers": write_table(headers, f"{out}/headers", fmt),
     }
+
+
+def exported_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that the quote export wrote, with totals and headings beside them."""
+    return spark.read.parquet(run_export_quotes(spark, path)["lines"])

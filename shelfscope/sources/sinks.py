@@ -36,6 +36,12 @@ def write_table(df: DataFrame, location: str, fmt: str = "parquet", partition_by
     return location
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table to a new folder of ``job`` and read back."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_table(df, new_output_dir(spark, job)))
+
+
 def write_text(df: DataFrame, column: str, location: str) -> str:
     """Write one text line per row of ``column``."""
     df.select(df[column].alias("value")).write.mode("errorifexists").text(location)

@@ -69,3 +69,29 @@ def test_availability_report_job(spark, sf, out):
     assert spark.read.parquet(paths["sale_availability"]).count() == availability.sale_availability(spark, sf).count()
     with pytest.raises(ValueError):
         availability.run_availability_reports(spark, sf, "2024-04-22", "2024-04-15", output=out + "-empty")
+
+
+@pytest.mark.parametrize(
+    ("job", "query"),
+    [
+        (orders.carry_out_reserves, orders.reserve_orders),
+        (orders.carry_out_confirms, orders.confirm_orders),
+        (orders.updated_orders, orders.apply_order_commands),
+        (orders.changed_items, orders.apply_item_changes),
+        (quotes.exported_quotes, quotes.export_quotes),
+        (batches.taken_in_batches, batches.stock_batch_intake),
+        (procurement.weekly_statements, procurement.correction_statements),
+    ],
+)
+def test_jobs_read_back_what_the_queries_return(spark, sf, job, query):
+    got, want = job(spark, sf), query(spark, sf)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_job_of_one_action_leaves_other_orders_alone(spark, sf, out):
+    paths = orders.run_apply_order_commands(spark, sf, output=out, action="pay")
+    paid = {r.order_id for r in orders.pay_orders(spark, sf).collect()}
+    before = {r.order_id: r.status for r in spark.read.parquet(f"{sf}/sales_orders.parquet").collect()}
+    after = {r.order_id: r.status for r in spark.read.parquet(paths["sales_orders"]).collect()}
+    assert paid and {o for o in after if after[o] != before[o]} == paid
