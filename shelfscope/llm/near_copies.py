@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Twelve bands of four coordinates miss 0.2 % of the pairs at a similarity of 0.8.
 BANDS, BAND_ROWS = 12, 4
+#: Longer bands, which tell texts of mixed buckets apart; these miss 1 % of the pairs at 0.8.
+FINE_BANDS, FINE_ROWS = 25, 8
 #: Texts that one unlike its leader is compared with on either side.
 NEIGHBOURS = 6
 #: Buckets with more texts are ordered in parts.
@@ -163,8 +165,8 @@ def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = B
     each other: the text that shares the most buckets with others, as an original does
     whose copies differ in different places. A text unlike its leader is then compared with
     its neighbours in the bucket, ordered by the next band. This covers every pair of a
-    bucket with up to ``NEIGHBOURS`` + 2 texts; pairs of larger ones have the other bands, with
-    other neighbours, to meet in.
+    bucket with up to ``NEIGHBOURS`` + 2 texts. Texts of larger buckets in which some are
+    unlike the leader go through a second pass, whose longer bands part them into small ones.
     """
     ship_package(texts.sparkSession)
     buckets = texts.mapInArrow(_buckets(signatures, bands, rows), "bucket bigint, key bigint, near bigint").distinct()
@@ -182,7 +184,12 @@ def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = B
     after = F.collect_list(F.struct("key", "linked")).over(ranked.rowsBetween(1, NEIGHBOURS))
     beside = compared.where("size > 2").select("key", "linked", after.alias("after")).select("key", "linked", F.explode("after").alias("next"))
     second = _similar(beside.where("not linked or not next.linked").select(F.col("next.key").alias("leader"), "key"), texts, repeats)
-    return first.unionByName(second).where("near").select("leader", "key")
+    links = first.unionByName(second).where("near").select("leader", "key")
+    mixed = compared.where(f"size > {NEIGHBOURS + 2} and not linked").select("bucket").distinct()
+    unsettled = written(shared.join(mixed, "bucket").select("key").distinct(), "unsettled")
+    if rows >= FINE_ROWS or unsettled.isEmpty():
+        return links
+    return links.unionByName(near_copy_links(texts.join(unsettled, "key"), signatures, FINE_BANDS, FINE_ROWS, repeats))
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text") -> DataFrame:
