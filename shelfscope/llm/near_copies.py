@@ -182,8 +182,9 @@ def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = B
     part = F.when(F.col("size") > LARGE_BUCKET, F.shiftright("near", 48)).otherwise(0)
     ranked = Window.partitionBy("bucket", part).orderBy("near", "key")
     after = F.collect_list(F.struct("key", "linked")).over(ranked.rowsBetween(1, NEIGHBOURS))
-    beside = compared.where("size > 2").select("key", "linked", after.alias("after")).select("key", "linked", F.explode("after").alias("next"))
-    second = _similar(beside.where("not linked or not next.linked").select(F.col("next.key").alias("leader"), "key"), texts, repeats)
+    open_pairs = F.filter("after", lambda other: ~(F.col("linked") & other["linked"]))  # the rest meet in their leader
+    beside = compared.where("size > 2").select("key", "linked", after.alias("after")).select("key", F.explode(open_pairs).alias("next"))
+    second = _similar(beside.select(F.col("next.key").alias("leader"), "key"), texts, repeats)
     links = first.unionByName(second).where("near").select("leader", "key")
     mixed = compared.where(f"size > {NEIGHBOURS + 2} and not linked").select("bucket").distinct()
     unsettled = written(shared.join(mixed, "bucket").select("key").distinct(), "unsettled")
