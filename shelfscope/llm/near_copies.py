@@ -5,7 +5,9 @@ are thrown at the plane of weight and time, the same ones for every text: a dart
 in the region of one of its shingles hits one of the signature's coordinates, and the
 earliest hit stays. Two signatures then agree on a coordinate with a probability equal to
 the texts' weighted Jaccard similarity, at a cost that hardly depends on their length.
-Texts that agree on a band of coordinates are compared exactly.
+Texts that agree on a band of coordinates are compared with the most central one of them.
+Where that leaves several groups, an exact join on their rarest shingles finds every other
+pair that is similar enough.
 """
 
 from __future__ import annotations
@@ -26,14 +28,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Twelve bands of four coordinates miss 0.2 % of the pairs at a similarity of 0.8.
 BANDS, BAND_ROWS = 12, 4
-#: Longer bands, which tell texts of mixed buckets apart; these miss 1 % of the pairs at 0.8.
-FINE_BANDS, FINE_ROWS = 25, 8
-#: Texts that one unlike its leader is compared with on either side.
-NEIGHBOURS = 6
-#: Buckets with more texts are ordered in parts.
-LARGE_BUCKET = 50_000
+#: Texts that share a shingle are paired in blocks of about this many.
+BLOCK_TEXTS = 1000
 
 _STEP = np.uint64(0xA24BAED4963EE407)
+_REPEAT = np.uint64(0x9FB21C651E98DF25)
 
 
 def _times() -> Iterator[tuple[float, float]]:
@@ -63,7 +62,7 @@ def dart_signatures(grams: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     texts = len(at) - 1
     text = np.repeat(np.arange(texts), np.diff(at))
     repeat = _occurrence(mix(grams + text.astype(np.uint64) * _STEP))
-    region = mix(grams ^ (repeat.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)))
+    region = mix(grams ^ (repeat.astype(np.uint64) * _REPEAT))
     out = np.zeros(texts * size, np.uint64)
     missing = np.where(np.diff(at) > 0, size, 0)
     for turn, (begin, length) in enumerate(_times()):
@@ -87,7 +86,7 @@ def dart_signatures(grams: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def _buckets(signatures, bands: int, rows: int):
-    """(bucket, key, near) for each band of each text; ``near`` is the text's bucket in the next band."""
+    """(bucket, key) for each band of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factor = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
@@ -99,8 +98,7 @@ def _buckets(signatures, bands: int, rows: int):
                 bucket = mix((found * factor).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64) * _STEP)
                 some = np.diff(at) > 0
                 bucket, key = bucket[some].view(np.int64), part.column("key").to_numpy(zero_copy_only=False)[some]
-                columns = (bucket.reshape(-1), np.repeat(key, bands), np.roll(bucket, 1, axis=1).reshape(-1))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "key", "near"])
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.reshape(-1)), pa.array(np.repeat(key, bands))], names=["bucket", "key"])
 
     return run
 
@@ -155,6 +153,53 @@ def _similar(pairs: DataFrame, texts: DataFrame, repeats: bool) -> DataFrame:
     return written(both.mapInArrow(_compared(repeats), "leader bigint, key bigint, near boolean"), "compared")
 
 
+def _elements(repeats: bool):
+    """(element, key, root, size) for each shingle of each text, the n-th occurrence of one being an element of its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                words = find_words(part.column("text"))
+                grams, at = shingles(words.hash, words.first, SHINGLE_WORDS)
+                text = np.repeat(np.arange(part.num_rows), np.diff(at))
+                repeat = _occurrence(mix(grams + text.astype(np.uint64) * _STEP))
+                if not repeats:
+                    grams, text, repeat = (x[repeat == 0] for x in (grams, text, repeat))
+                element = mix(grams ^ (repeat.astype(np.uint64) * _REPEAT)).view(np.int64)
+                key, root = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("key", "root"))
+                size = np.bincount(text, minlength=part.num_rows)[text]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (element, key, root, size)], names=["element", "key", "root", "size"])
+
+    return run
+
+
+def _across(elements: DataFrame) -> DataFrame:
+    """(element, n) for the elements that texts of different roots hold."""
+    return elements.groupBy("element").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("element", "n")
+
+
+def _candidates(texts: DataFrame, repeats: bool) -> DataFrame:
+    """(leader, key): all pairs among ``texts`` (key, text, root) of different roots that can be similar enough.
+
+    Every text's elements are put in one order, the rarest first. Two similar texts share so
+    many elements that the first shared one has enough of them from there to the end
+    (``rest``) in both; so only texts that meet in an early, rare element make a pair.
+    """
+    elements = texts.mapInArrow(_elements(repeats), "element bigint, key bigint, root bigint, size bigint")
+    from_end = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("element"))
+    early = elements.join(_across(elements), "element").withColumn("rest", F.row_number().over(from_end)).drop("n")
+    early = written(early.where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-6), "early")
+    blocks = F.ceil(F.col("n") / BLOCK_TEXTS)
+    early = early.join(_across(early), "element").withColumn("own", F.pmod(F.xxhash64("key"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    share = SIMILARITY / (1 + SIMILARITY)
+    longer = early.select(F.col("element").alias("l_element"), F.col("own").alias("l_i"), F.col("other").alias("l_j"), *(F.col(c).alias(f"l_{c}") for c in ("key", "root", "size", "rest")))
+    shorter = early.where(F.col("rest") >= 2 * share * F.col("size") - 1e-6).select("element", F.col("other").alias("i"), F.col("own").alias("j"), "key", "root", "size", "rest")
+    enough = F.least("l_rest", "rest") >= share * (F.col("l_size") + F.col("size")) - 1e-6
+    once = F.struct("l_size", "l_key") > F.struct("size", "key")
+    same = (F.col("l_element") == F.col("element")) & (F.col("l_i") == F.col("i")) & (F.col("l_j") == F.col("j"))
+    return longer.join(shorter, same & (F.col("l_root") != F.col("root")) & once & enough).select(F.col("l_key").alias("leader"), "key")
+
+
 def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = BANDS, rows: int = BAND_ROWS, repeats: bool = True) -> DataFrame:
     """(leader, key) links between the near copies among ``texts`` (key, text).
 
@@ -163,33 +208,25 @@ def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = B
 
     In each bucket of texts that agree on a band, all are compared with one leader, not with
     each other: the text that shares the most buckets with others, as an original does
-    whose copies differ in different places. A text unlike its leader is then compared with
-    its neighbours in the bucket, ordered by the next band. This covers every pair of a
-    bucket with up to ``NEIGHBOURS`` + 2 texts. Texts of larger buckets in which some are
-    unlike the leader go through a second pass, whose longer bands part them into small ones.
+    whose copies differ in different places. A bucket whose texts are then linked, directly or
+    through others, is settled. The texts of all other buckets are joined exactly, so two
+    near copies that share a bucket always end up linked, however many texts are in it.
     """
     ship_package(texts.sparkSession)
-    buckets = texts.mapInArrow(_buckets(signatures, bands, rows), "bucket bigint, key bigint, near bigint").distinct()
+    buckets = texts.mapInArrow(_buckets(signatures, bands, rows), "bucket bigint, key bigint").distinct()
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(buckets.join(sizes, "bucket"), "buckets")
     central = shared.groupBy("key").agg(F.sum("size").alias("others"))
     leaders = shared.join(central, "key").groupBy("bucket").agg(F.max(F.struct("others", "key"))["key"].alias("leader"))
-    members = written(shared.join(leaders, "bucket").where("key != leader"), "members")
+    members = shared.join(leaders, "bucket").where("key != leader").select("leader", "key")
     texts = written(texts.mapInArrow(_first_seen, texts.schema).join(central.select("key"), "key").dropDuplicates(["key"]), "texts")
 
-    first = _similar(members.select("leader", "key"), texts, repeats)
-    compared = members.join(first.withColumnRenamed("near", "linked"), ["leader", "key"])
-    part = F.when(F.col("size") > LARGE_BUCKET, F.shiftright("near", 48)).otherwise(0)
-    ranked = Window.partitionBy("bucket", part).orderBy("near", "key")
-    after = F.collect_list(F.struct("key", "linked")).over(ranked.rowsBetween(1, NEIGHBOURS))
-    beside = compared.where("size > 2").select("key", "linked", after.alias("after")).select("key", "linked", F.explode("after").alias("next"))
-    second = _similar(beside.where("not linked or not next.linked").select(F.col("next.key").alias("leader"), "key"), texts, repeats)
-    links = first.unionByName(second).where("near").select("leader", "key")
-    mixed = compared.where(f"size > {NEIGHBOURS + 2} and not linked").select("bucket").distinct()
-    unsettled = written(shared.join(mixed, "bucket").select("key").distinct(), "unsettled")
-    if rows >= FINE_ROWS or unsettled.isEmpty():
-        return links
-    return links.unionByName(near_copy_links(texts.join(unsettled, "key"), signatures, FINE_BANDS, FINE_ROWS, repeats))
+    links = _similar(members, texts, repeats).where("near").select("leader", "key")
+    rooted = shared.where("size > 2").join(connected_components(links), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsettled = written(rooted.join(mixed, "bucket").select("key", "root").distinct(), "unsettled")
+    more = _similar(_candidates(texts.join(unsettled, "key"), repeats), texts, repeats)
+    return links.unionByName(more.where("near").select("leader", "key"))
 
 
 def near_copy_classes(docs: DataFrame, text: str = "text") -> DataFrame:
