@@ -1,30 +1,34 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element's markup is hashed and counted over the pages of its host. Elements that
-recur on many of them are templates and are deleted, as are elements whose tag or class
-says that they hold navigation, adverts, forms or comments. On a page with an article, the
-text comes from there, and what the article says stays even if other pages repeat it.
+Every block of text is hashed with its markup, as the lowest subtree of the page, and
+counted over the different surroundings that it has on its host's pages. Blocks that recur
+in many of them are templates and are deleted; an element that recurs does so with all its
+blocks. Copies of a page have the same surroundings and make no template. What has a tag or
+class of navigation, adverts, forms or comments is deleted too. An article or main element
+speaks for its blocks: they go only if a large share of the site's pages repeats them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import read
+from shelfscope.llm.tables import read, written
 from shelfscope.llm.words import slices
 from shelfscope.session import ship_package
 
-#: An element is a template if it stands on this many pages of a host and on this share of them.
+#: A block is a template if it stands on this many different pages of a host and on this share of them.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.2
+#: Outside articles, a block on this many different pages is a template whatever their share.
+MANY_PAGES = 50
 
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -44,13 +48,16 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
-@dataclass
-class Page:
-    """Blocks of text (offset, text, in an article) and elements (begin, end), by place in the markup."""
+class Block(NamedTuple):
+    """A run of text, the hash of its markup, and whether an article or main element holds it."""
 
-    blocks: list[tuple[int, str, bool]] = field(default_factory=list)
-    elements: list[tuple[int, int]] = field(default_factory=list)
-    article: bool = False
+    text: str
+    subtree: int
+    inside: bool
+
+
+def _hash(markup: str) -> int:
+    return xxhash.xxh3_64_intdigest(markup.encode("utf-8", "replace"))
 
 
 def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
@@ -59,32 +66,35 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
     return any(not NOISE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", m.lower())) for m in _NAMES.findall(attributes)) if attributes else False
 
 
-def parse(html: str) -> Page:
-    """The page's blocks and elements; unclosed elements end with the one around them."""
-    page, at, end = Page(), 0, len(html)
-    stack: list[tuple[str, int, bool, bool]] = []  # tag, begin, noise, article: of it or of one around it
+def parse(html: str) -> list[Block]:
+    """The page's blocks outside noise; unclosed elements end with the one around them."""
+    blocks, at, end = [], 0, len(html)
+    stack: list[tuple[str, bool, bool]] = []  # tag, noise, article: of it or of one around it
     text: list[str] = []
-    begun = 0
+    begun = ended = 0
 
     def flush() -> None:
         joined = " ".join("".join(text).split())
-        if joined and not (stack and stack[-1][2]):
-            page.blocks.append((begun, joined, bool(stack and stack[-1][3])))
+        if joined and not (stack and stack[-1][1]):
+            blocks.append(Block(joined, _hash(html[begun:ended].strip()), bool(stack and stack[-1][2])))
         text.clear()
 
-    def close(depth: int, stop: int) -> None:
+    def close(depth: int) -> None:
         while len(stack) > depth:
             if stack[-1][0] not in INLINE:
                 flush()
-            page.elements.append((stack.pop()[1], stop))
+            stack.pop()
 
     while at < end:
         found = _TAG.search(html, at)
         stop = found.start() if found else end
         if stop > at:
-            if not text:
+            piece = html[at:stop]
+            if not text and not piece.isspace():
                 begun = at
-            text.append(unescape(html[at:stop]))
+            if text or not piece.isspace():
+                text.append(unescape(piece))
+            ended = stop
         if not found:
             break
         at = found.end()
@@ -94,56 +104,59 @@ def parse(html: str) -> Page:
         tag = tag.lower()
         if tag not in INLINE:
             flush()
-        elif tag == "br":
+        elif tag == "br" and text:
             text.append(" ")
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
-                close(depth, at)
+                close(depth)
         elif tag in RAW:
-            ended = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = ended.end() if ended else end
+            closed = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+            at = closed.end() if closed else end
         elif tag not in VOID and not attributes.endswith("/"):
             if tag in ("p", "li"):  # a new one ends the one before it
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i][0] == tag:
-                        close(i, found.start())
+                        close(i)
                     elif stack[i][0] in INLINE:
                         continue
                     break
-            noise, article = (stack[-1][2], stack[-1][3]) if stack else (False, False)
+            noise, article = stack[-1][1:] if stack else (False, False)
             noise = noise or _is_noise(tag, attributes, article)
             article = article or (tag in ("article", "main") and not noise)
-            page.article |= article
-            stack.append((tag, found.start(), noise, article))
-    close(0, end)
+            stack.append((tag, noise, article))
+    close(0)
     flush()
-    return page
+    return blocks
 
 
-def _hash(markup: str) -> int:
-    return xxhash.xxh3_64_intdigest(markup.encode("utf-8", "replace")) - 2**63
+def _place(block: Block) -> int:
+    """The block's subtree as a signed even number, and one more inside an article."""
+    return (block.subtree >> 1 << 1) - 2**63 + block.inside
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, subtree) for each different element of a page, and one row with a null for the page."""
+    """(host, page, place, around) for each different block of a page, and one row without a place for the page.
+
+    ``around`` is a hash of the texts on the page but for the block's own.
+    """
     for batch in batches:
         for part in slices(batch, "html"):
-            hosts, found = [], []
-            for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist(), strict=True):
-                own = {_hash(html[a:b]) for a, b in parse(html or "").elements}
-                hosts += [host] * (len(own) + 1)
-                found += [None, *own]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(found, pa.int64())], names=["host", "subtree"])
+            rows = []
+            for host, page, html in zip(*(part.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
+                own: dict[int, int] = {}
+                for block in parse(html or ""):
+                    own[_place(block)] = own.get(_place(block), 0) + _hash(block.text)
+                total = sum(own.values())
+                rows.append((host, page, None, total % 2**64 - 2**63))
+                rows += [(host, page, place, (total - text) % 2**64 - 2**63) for place, text in own.items()]
+            types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names=["host", "page", "place", "around"])
 
 
 def main_text(html: str, templates: set[int]) -> str:
-    """The page's blocks, one a line, but for those inside templates."""
-    page = parse(html)
-    if page.article:
-        return "\n".join(t for _, t, inside in page.blocks if inside)
-    gone = [(a, b) for a, b in page.elements if templates and _hash(html[a:b]) in templates]
-    return "\n".join(t for at, t, _ in page.blocks if not any(a <= at < b for a, b in gone))
+    """The page's blocks, one a line, but for templates."""
+    return "\n".join(b.text for b in parse(html) if _place(b) not in templates)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,13 +174,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     so nothing on them counts as a template.
     """
     ship_package(pages.sparkSession)
-    pages = pages.drop("text", "host", "templates").withColumn("host", F.expr("nullif(lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)', 1)), '')"))
-    counted = pages.where("host is not null").select("host", "html").mapInArrow(_subtrees, "host string, subtree bigint").groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    pages = pages.drop("text", "host", "page", "templates").withColumn("host", F.expr("nullif(lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)', 1)), '')"))
+    pages = pages.withColumn("page", F.xxhash64("html"))
+    found = written(pages.where("host is not null").select("host", "page", "html").mapInArrow(_subtrees, "host string, page bigint, place bigint, around bigint"), "subtrees")
+    subtree = F.col("place").bitwiseAND(F.lit(-2)).alias("subtree")
+    counted = found.select("host", subtree, "around").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
     total = counted.where("subtree is null").select("host", F.col("n").alias("pages"))
-    common = counted.where(F.col("subtree").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(total, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    by_host = common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))  # at most a page's elements / TEMPLATE_SHARE
+    common = counted.where(F.col("subtree").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(total, "host").withColumn("wide", F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    common = common.where(F.col("wide") | (F.col("n") >= MANY_PAGES)).select("host", "subtree", "wide")
+    placed = found.where("place is not null").select("host", "page", "place", subtree).join(common, ["host", "subtree"])
+    gone = placed.where(F.col("wide") | (F.col("place") == F.col("subtree"))).groupBy("host", "page").agg(F.collect_set("place").alias("templates"))  # at most a page's blocks
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.drop("html").schema.fields)
-    return pages.join(by_host, "host", "left").select(*pages.columns, "templates").mapInArrow(_extracted, f"{kept}, text string").drop("host")
+    return pages.join(gone, ["host", "page"], "left").select(*pages.columns, "templates").mapInArrow(_extracted, f"{kept}, text string").drop("host", "page")
 
 
 def page_texts(spark: SparkSession, path: str) -> DataFrame:

@@ -21,6 +21,21 @@ def test_templates_of_a_site_are_deleted(spark):
     assert found == {i: f"story {i}" for i in range(8)} | {9: "About us\nstory 9", 10: "About us\nstory 10", 11: ""}
 
 
+def test_templates_are_told_from_copies_and_from_articles(spark):
+    story = lambda i: f"<p>story {i}</p>"
+    pages = {
+        "copies": ["<body><div><p>One</p><p>Two</p></div></body>"] * 6 + [f"<body>{story(i)}</body>" for i in range(6)],
+        "teaser": [f"<body><article><p>teaser {i}</p></article><div>{story(i)}</div></body>" for i in range(6)],
+        "main": [f"<body><main><p>All rights</p>{story(i)}</main></body>" for i in range(6)],
+        "section": [f"<body>{'<div><a>Up</a> <a>Down</a></div>' if i < 60 else ''}{story(i)}</body>" for i in range(400)],
+    }
+    rows = [(f"http://{host}/{i}", html) for host, all_ in pages.items() for i, html in enumerate(all_)]
+    found = {r.url[7:]: r.text for r in extract_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert {found[f"copies/{i}"] for i in range(6)} == {"One\nTwo"}
+    assert all(found[f"teaser/{i}"] == f"teaser {i}\nstory {i}" and found[f"main/{i}"] == f"story {i}" for i in range(6))
+    assert all(found[f"section/{i}"] == f"story {i}" for i in range(400))
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "hello"), (1, 2, "bob", "hello"), (1, 3, "ann", None),
              (2, 0, "system", "alone"), (None, 0, "ann", "lost"), (None, 0, "ann", "found"), (3, None, None, "?"), (4, 0, "ann", "a"), (4, 500, "ann", "b")]
