@@ -7,8 +7,9 @@ the last returns where their tokens lie in the sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.llm.decontaminate import find_passages
+from shelfscope.llm.decontaminate import WINDOW, find_passages
 from shelfscope.llm.near_copies import without_near_copies
 from shelfscope.llm.packing import pack_documents
 from shelfscope.llm.repeats import without_repeats
@@ -33,8 +34,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    return find_passages(docs, read(spark, sf_dir, "benchmark")).where("size(spans) = 0").select(*docs.columns)
+    """Documents without passages of the benchmark.
+
+    An item shorter than a passage, such as a one-word answer, also stands in clean documents.
+    It counts only beside a whole passage, which already settles the document.
+    """
+    words = F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0))
+    benchmark = read(spark, sf_dir, "benchmark").where(F.size(words) >= WINDOW)
+    return find_passages(docs, benchmark).where("size(spans) = 0").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
