@@ -413,3 +413,65 @@ WEEKLY_AVAILABILITY_TREND_SQL = "\nUNION ALL\n".join(
     f"ON v.product_id = s.product_id"
     for w in _dates("2024-03-04", 8, 7)
 )
+
+# Every stretch between two neighbouring interval ends of a pair is tested against each kind of interval.
+SALE_STOCK_MISMATCH_SQL = STOCK_STEPS + """,
+eligible AS (
+    SELECT si.item_id, si.product_id, si.store_id
+    FROM store_items si JOIN products p ON p.product_id = si.product_id
+    WHERE si.is_active IS TRUE AND si.in_sellout IS NOT TRUE
+      AND p.deleted IS NOT TRUE AND p.internal_type_id IS NULL
+      AND si.store_id IN (SELECT store_id FROM active_stores)
+      AND si.provider_id IN (SELECT organization_id FROM organizations WHERE status = 'ACTIVE')
+),
+spans AS (
+    SELECT product_id, store_id, side, s, e FROM clipped
+    UNION ALL
+    SELECT e.product_id, e.store_id, 'SALE', greatest(sp.start_ts, p.p_from), least(coalesce(sp.end_ts, p.p_to), p.p_to)
+    FROM sale_periods sp JOIN eligible e ON e.item_id = sp.item_id, params p
+),
+solid AS (SELECT * FROM spans WHERE s < e),
+points AS (
+    SELECT product_id, store_id, s AS edge FROM solid UNION SELECT product_id, store_id, e FROM solid
+    UNION SELECT a.product_id, a.store_id, p.p_from FROM assortment a, params p
+    UNION SELECT a.product_id, a.store_id, p.p_to FROM assortment a, params p
+),
+stretches AS (
+    SELECT product_id, store_id, edge AS s, lead(edge) OVER (PARTITION BY product_id, store_id ORDER BY edge) AS e FROM points
+),
+judged AS (
+    SELECT t.product_id, t.store_id, t.s, (epoch_us(t.e) - epoch_us(t.s)) / 1e6 AS seconds,
+           coalesce(bool_or(x.side = 'SALE'), false) AS offered,
+           coalesce(bool_or(x.side = 'STORE'), false) AND coalesce(bool_or(x.side = 'HUB'), false) AS is_out
+    FROM stretches t
+    LEFT JOIN solid x ON x.product_id = t.product_id AND x.store_id = t.store_id AND x.s <= t.s AND x.e >= t.e
+    WHERE t.e IS NOT NULL
+    GROUP BY ALL
+)
+SELECT j.product_id, j.store_id,
+       coalesce(sum(seconds) FILTER (WHERE offered AND is_out), 0) AS offered_out,
+       coalesce(sum(seconds) FILTER (WHERE offered AND NOT is_out), 0) AS offered_in,
+       coalesce(sum(seconds) FILTER (WHERE NOT offered AND NOT is_out), 0) AS hidden_in,
+       coalesce(sum(seconds) FILTER (WHERE NOT offered AND is_out), 0) AS hidden_out
+FROM judged j JOIN (SELECT DISTINCT product_id, store_id FROM assortment) a USING (product_id, store_id)
+GROUP BY ALL
+"""
+
+STOCK_COVER_DAYS_SQL = STOCK_STEPS + """,
+known AS (
+    SELECT s.*, lag(level) OVER (PARTITION BY series, product_id, store_id ORDER BY log_id) AS previous
+    FROM series s WHERE ts < TIMESTAMP '2024-04-29' AND level IS NOT NULL
+),
+uses AS (
+    SELECT series, product_id, store_id, sum(previous - level) AS used FROM known
+    WHERE level < previous AND ts >= TIMESTAMP '2024-04-01' GROUP BY ALL
+),
+latest AS (
+    SELECT * FROM series WHERE ts < TIMESTAMP '2024-04-29'
+    QUALIFY row_number() OVER (PARTITION BY series, product_id, store_id ORDER BY log_id DESC) = 1
+)
+SELECT l.series, l.product_id, l.store_id, l.level, coalesce(u.used, 0) AS used,
+       CASE WHEN u.used > 0 AND l.level IS NOT NULL THEN greatest(l.level, 0) / (u.used / 28.0) END AS cover_days
+FROM latest l
+LEFT JOIN uses u ON u.series = l.series AND u.product_id = l.product_id AND u.store_id IS NOT DISTINCT FROM l.store_id
+"""

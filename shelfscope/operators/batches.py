@@ -56,92 +56,103 @@ def distinct_batches(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["batch_id"])
 
 
-def clean_batches(raw: DataFrame) -> DataFrame:
-    """Typed batch rows from all-text forms."""
-    r = distinct_batches(raw)
-    s = {c: strip_blank(F.col(c)) for c in r.columns if c != "batch_id"}
-    return r.select(
-        "batch_id",
-        parse_id(s["product"]).alias("product_id"),
-        parse_id(s["organization"]).alias("organization_id"),
-        parse_id(s["storage"]).alias("storage_id"),
-        parse_decimal(s["amount"], AMOUNT_TEXT, "decimal(14,3)").alias("amount"),
-        parse_decimal(s["estimate_price"], PRICE_TEXT, "decimal(17,2)").alias("estimate_price"),
-        parse_time(s["product_created_at"]).alias("created_at"),
-        parse_time(s["product_expired_at"]).alias("expired_at"),
-        s["gtd_code"].alias("gtd_code"),
-        s["status"].alias("status"),
-    )
+def _texts(raw: DataFrame) -> dict[str, Column]:
+    return {c: strip_blank(F.col(c)) for c in raw.columns if c != "batch_id"}
+
+
+def _typed(texts: dict[str, Column]) -> list[Column]:
+    return [
+        parse_id(texts["product"]).alias("product_id"),
+        parse_id(texts["organization"]).alias("organization_id"),
+        parse_id(texts["storage"]).alias("storage_id"),
+        parse_decimal(texts["amount"], AMOUNT_TEXT, "decimal(14,3)").alias("amount"),
+        parse_decimal(texts["estimate_price"], PRICE_TEXT, "decimal(17,2)").alias("estimate_price"),
+        parse_time(texts["product_created_at"]).alias("created_at"),
+        parse_time(texts["product_expired_at"]).alias("expired_at"),
+        texts["gtd_code"].alias("gtd_code"),
+        texts["status"].alias("status"),
+    ]
 
 
-def _with_clean(raw: DataFrame) -> DataFrame:
-    """Raw cleaned texts next to parsed values, one row per batch."""
+def clean_batches(raw: DataFrame) -> DataFrame:
+    """Typed batch rows from all-text forms."""
     r = distinct_batches(raw)
-    texts = [strip_blank(F.col(c)).alias(f"raw_{c}") for c in r.columns if c != "batch_id"]
-    c = clean_batches(raw)
-    return r.select("batch_id", *texts).join(c, "batch_id")
+    return r.select("batch_id", *_typed(_texts(r)))
 
 
-def validate_batches(
+def assess_batches(
     t: Tables, statuses=BATCH_STATUSES, pattern: str = GTD_PATTERN, raw: DataFrame | None = None
 ) -> DataFrame:
-    """Errors of each batch, in a fixed order; an empty array when valid."""
-    x = _with_clean(raw if raw is not None else t.raw_batches)
-    products = t.products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_p_ok"))
+    """Typed batches with ``form_errors`` in a fixed order and ``customs_error``, in one pass over the forms."""
+    r = distinct_batches(raw if raw is not None else t.raw_batches)
+    texts = _texts(r)
+    x = r.select("batch_id", *_typed(texts), *[c.isNotNull().alias(f"has_{name}") for name, c in texts.items()])
+    products = t.products.select("product_id", "gtd_required", F.lit(True).alias("_p_ok"))
     o = t.organizations
     partners = o.filter(o.kind.isin("PROVIDER", "CLIENT") & (o.status == "ACTIVE")).select(
-        F.col("organization_id").alias("_oid"), F.lit(True).alias("_o_ok")
-    )
-    storages = o.filter(o.kind == "STORE").select(F.col("organization_id").alias("_sid"), F.lit(True).alias("_s_ok"))
-    x = (
-        x.join(products, x.product_id == products._pid, "left")
-        .join(partners, x.organization_id == partners._oid, "left")
-        .join(storages, x.storage_id == storages._sid, "left")
+        "organization_id", F.lit(True).alias("_o_ok")
     )
+    storages = o.filter(o.kind == "STORE").select(F.col("organization_id").alias("storage_id"), F.lit(True).alias("_s_ok"))
+    x = x.join(products, "product_id", "left").join(partners, "organization_id", "left").join(storages, "storage_id", "left")
 
     def err(cond: Column, name: str) -> Column:
         return F.when(cond, F.lit(name))
 
+    def unread(field: str, value: str, name: str) -> Column:
+        return err(F.col(f"has_{field}") & F.col(value).isNull(), name)
+
+    coded = F.col("gtd_code").isNotNull() & F.col("gtd_code").rlike(pattern)
     checks = [
-        err(F.col("raw_product").isNull(), "product_required"),
-        err(F.col("raw_product").isNotNull() & F.col("_p_ok").isNull(), "product_invalid"),
-        err(F.col("raw_organization").isNull(), "organization_required"),
-        err(F.col("raw_organization").isNotNull() & F.col("_o_ok").isNull(), "organization_invalid"),
-        err(F.col("raw_storage").isNull(), "storage_required"),
-        err(F.col("raw_storage").isNotNull() & F.col("_s_ok").isNull(), "storage_invalid"),
-        err(F.col("raw_status").isNull(), "status_required"),
-        err(F.col("raw_status").isNotNull() & ~F.col("status").isin(*statuses), "status_invalid"),
-        err(F.col("gtd_code").isNotNull() & ~F.col("gtd_code").rlike(pattern), "gtd_format"),
-        err(F.col("raw_amount").isNotNull() & F.col("amount").isNull(), "amount_invalid"),
-        err(F.col("raw_estimate_price").isNotNull() & F.col("estimate_price").isNull(), "price_invalid"),
-        err(F.col("raw_product_created_at").isNotNull() & F.col("created_at").isNull(), "created_invalid"),
-        err(F.col("raw_product_expired_at").isNotNull() & F.col("expired_at").isNull(), "expired_invalid"),
+        err(~F.col("has_product"), "product_required"),
+        unread("product", "_p_ok", "product_invalid"),
+        err(~F.col("has_organization"), "organization_required"),
+        unread("organization", "_o_ok", "organization_invalid"),
+        err(~F.col("has_storage"), "storage_required"),
+        unread("storage", "_s_ok", "storage_invalid"),
+        err(~F.col("has_status"), "status_required"),
+        err(F.col("has_status") & ~F.col("status").isin(*statuses), "status_invalid"),
+        err(F.col("gtd_code").isNotNull() & ~coded, "gtd_format"),
+        unread("amount", "amount", "amount_invalid"),
+        unread("estimate_price", "estimate_price", "price_invalid"),
+        unread("product_created_at", "created_at", "created_invalid"),
+        unread("product_expired_at", "expired_at", "expired_invalid"),
     ]
-    return x.select("batch_id", F.array_compact(F.array(*checks)).alias("errors"))
+    customs = err(is_true(F.col("gtd_required")) & ~coded, "gtd_required").when(
+        (F.col("gtd_required") == F.lit(False)) & coded, F.lit("gtd_forbidden")
+    )
+    return x.select(
+        "batch_id", "product_id", "organization_id", "storage_id", "amount", "estimate_price", "created_at", "expired_at",
+        "gtd_code", "status", F.array_compact(F.array(*checks)).alias("form_errors"), customs.alias("customs_error"),
+        F.col("_p_ok").isNotNull().alias("known_product"),
+    )
+
+
+def validate_batches(
+    t: Tables, statuses=BATCH_STATUSES, pattern: str = GTD_PATTERN, raw: DataFrame | None = None
+) -> DataFrame:
+    """Errors of each batch, in a fixed order; an empty array when valid."""
+    return assess_batches(t, statuses, pattern, raw).select("batch_id", F.col("form_errors").alias("errors"))
 
 
 def check_customs_codes(t: Tables, pattern: str = GTD_PATTERN, raw: DataFrame | None = None) -> DataFrame:
     """Imported products need a well-formed customs code; domestic ones must not carry one."""
-    c = clean_batches(raw if raw is not None else t.raw_batches)
-    p = t.products.select("product_id", "gtd_required")
-    x = c.join(p, "product_id")
-    present = F.col("gtd_code").isNotNull() & F.col("gtd_code").rlike(pattern)
-    error = (
-        F.when(is_true(F.col("gtd_required")) & ~present, F.lit("gtd_required"))
-        .when((F.col("gtd_required") == F.lit(False)) & present, F.lit("gtd_forbidden"))
-    )
-    return x.select("batch_id", error.alias("error"))
+    x = assess_batches(t, pattern=pattern, raw=raw).filter("known_product")
+    return x.select("batch_id", F.col("customs_error").alias("error"))
 
 
 def batch_intake(t: Tables, statuses=BATCH_STATUSES, pattern: str = GTD_PATTERN, raw: DataFrame | None = None) -> DataFrame:
     """Per batch: all errors (form checks then the customs rule) and whether it is valid."""
-    v = validate_batches(t, statuses, pattern, raw)
-    g = check_customs_codes(t, pattern, raw)
-    x = v.join(g, "batch_id", "left")
-    errors = F.when(F.col("error").isNotNull(), F.concat(F.col("errors"), F.array(F.col("error")))).otherwise(F.col("errors"))
+    x = assess_batches(t, statuses, pattern, raw)
+    errors = F.array_compact(F.concat(F.col("form_errors"), F.array("customs_error")))
     return x.select("batch_id", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
 
 
+def batches_in_stock(t: Tables) -> DataFrame:
+    """Typed batches without any error whose status is IN_STOCK."""
+    x = assess_batches(t).filter((F.col("status") == "IN_STOCK") & (F.size("form_errors") == 0) & F.col("customs_error").isNull())
+    return x.select("batch_id", "product_id", "storage_id", "amount", "expired_at")
+
+
 def batch_lookup_lists(t: Tables) -> DataFrame:
     """Form choice lists ordered by title (code point order), ties by id.
 

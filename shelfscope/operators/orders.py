@@ -231,6 +231,18 @@ def delete_orders(t: Tables) -> DataFrame:
     )
 
 
+def delivery_changes(action: Column) -> tuple[Column, Column]:
+    """An order's deliveries and stock transactions after ``action``."""
+    d = F.col("deliveries")
+    deliveries = (
+        F.when(action == "pay", _set_delivery_status(d, "PAID", keep_canceled=True))
+        .when(action == "cancel", _set_delivery_status(d, "CANCELED"))
+        .when(action == "delete", _set_delivery_status(d, "DELETED"))
+        .otherwise(_sorted_deliveries(d))
+    )
+    return deliveries, F.when(action == "cancel", F.array().cast("array<bigint>")).otherwise(F.col("transaction_ids"))
+
+
 def applied_orders(t: Tables) -> DataFrame:
     """New version of every order after its first command, when that command is accepted."""
     o = t.sales_orders
@@ -244,14 +256,7 @@ def applied_orders(t: Tables) -> DataFrame:
         .when(act == "release", F.lit(None).cast("timestamp_ntz"))
         .otherwise(F.col("reserved_until"))
     )
-    d = F.col("deliveries")
-    deliveries = (
-        F.when(act == "pay", _set_delivery_status(d, "PAID", keep_canceled=True))
-        .when(act == "cancel", _set_delivery_status(d, "CANCELED"))
-        .when(act == "delete", _set_delivery_status(d, "DELETED"))
-        .otherwise(_sorted_deliveries(d))
-    )
-    transactions = F.when(act == "cancel", F.array().cast("array<bigint>")).otherwise(F.col("transaction_ids"))
+    deliveries, transactions = delivery_changes(act)
     return x.select(
         *[
             {

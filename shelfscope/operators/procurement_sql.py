@@ -348,3 +348,45 @@ SELECT h.hub_product_id, h.product_id, h.provider_id, h.is_active, h.is_actual,
        coalesce(CAST(f.k AS DOUBLE), h.correction_coef) AS correction_coef
 FROM hub_products h LEFT JOIN (SELECT product_id, k FROM final WHERE k IS NOT NULL) f ON f.product_id = h.product_id
 """
+
+_IN_STOCK = BATCH_STEPS + """,
+in_stock AS (
+    SELECT c.batch_id, c.product_id, c.storage_id, c.amount_value AS amount, c.expired_at
+    FROM clean c JOIN form_errors f ON f.batch_id = c.batch_id LEFT JOIN customs g ON g.batch_id = c.batch_id
+    WHERE len(f.errors) = 0 AND g.error IS NULL AND c.status = 'IN_STOCK'
+)"""
+
+# Running totals of lines and batches, joined where their stretches overlap.
+ALLOCATE_BATCHES_SQL = _IN_STOCK + """,
+supply AS (
+    SELECT product_id, batch_id, sum(amount) OVER w - amount AS s, sum(amount) OVER w AS e
+    FROM in_stock WHERE amount > 0 AND (expired_at IS NULL OR expired_at > TIMESTAMP '2024-04-29')
+    WINDOW w AS (PARTITION BY product_id ORDER BY expired_at NULLS LAST, batch_id)
+),
+demand AS (
+    SELECT i.product_id, i.order_id, i.item_id, sum(i.amount) OVER w - i.amount AS s, sum(i.amount) OVER w AS e
+    FROM order_items i JOIN sales_orders o ON o.order_id = i.order_id
+    WHERE i.amount > 0 AND o.status IN ('CONFIRMED', 'IN_PROGRESS', 'PAID')
+    WINDOW w AS (PARTITION BY i.product_id ORDER BY o.created_at, o.order_id, i.item_id)
+),
+total AS (SELECT product_id, max(e) AS e FROM supply GROUP BY product_id)
+SELECT d.item_id, b.batch_id, d.order_id, d.product_id, least(d.e, b.e) - greatest(d.s, b.s) AS amount
+FROM demand d JOIN supply b ON b.product_id = d.product_id AND b.s < d.e AND d.s < b.e
+UNION ALL
+SELECT d.item_id, NULL, d.order_id, d.product_id, d.e - greatest(d.s, coalesce(t.e, 0))
+FROM demand d LEFT JOIN total t ON t.product_id = d.product_id WHERE d.e > coalesce(t.e, 0)
+"""
+
+STOCK_RECONCILIATION_SQL = _IN_STOCK + """,
+booked AS (SELECT product_id, storage_id AS store_id, sum(coalesce(amount, 0)) AS booked FROM in_stock GROUP BY ALL),
+logged AS (
+    SELECT si.product_id, si.store_id, l.level AS logged
+    FROM stock_log l JOIN store_items si ON si.item_id = l.item_id
+    WHERE l.ts < TIMESTAMP '2024-04-29' AND si.product_id IN (SELECT product_id FROM products)
+    QUALIFY row_number() OVER (PARTITION BY si.product_id, si.store_id ORDER BY l.log_id DESC) = 1
+)
+SELECT coalesce(b.product_id, l.product_id) AS product_id, coalesce(b.store_id, l.store_id) AS store_id,
+       CASE WHEN l.product_id IS NULL THEN 'BOOKED' WHEN b.product_id IS NULL THEN 'LOGGED' ELSE 'BOTH' END AS side,
+       b.booked, l.logged, coalesce(l.logged, 0) - coalesce(CAST(b.booked AS DOUBLE), 0) AS difference
+FROM booked b FULL JOIN logged l ON l.product_id = b.product_id AND l.store_id = b.store_id
+"""

@@ -197,3 +197,58 @@ def running_max_before(
     cols = [F.col(f"_d.{c}") for c in d.columns if c != f"max_before_{value}"]
     best = F.greatest(F.col(f"_d.max_before_{value}"), F.col("_c._carry")).alias(f"max_before_{value}")
     return joined.select(*cols, best).drop(_B)
+
+
+def ordered_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str] = (),
+    before: Sequence[str] = (),
+    after: Sequence[str] = (),
+    cuts: DataFrame | None = None,
+    origin: Column | None = None,
+) -> DataFrame:
+    """Scan each key's rows in ``order`` and add what the rows around them say.
+
+    ``sum_<c>`` totals ``c`` up to and with the row, ``before_<c>`` is the last non-null ``c`` on
+    earlier rows, and ``after_<c>`` is ``c`` on the next row. Large keys are cut by the first
+    column of ``order``, plus ``origin`` where the ``cuts`` count from elsewhere; each part then
+    takes what it lacks from one row per part. Keys and order must be non-null.
+    """
+    keys, order = list(keys), list(order)
+    place = F.col(order[0]) if origin is None else F.col(order[0]) + origin
+    d = in_parts(df, place, cuts)
+    part = keys if cuts is None else [*keys, _B]
+    w = Window.partitionBy(*part).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns(
+        {f"sum_{c}": F.sum(c).over(upto) for c in sums}
+        | {f"before_{c}": F.last(c, ignorenulls=True).over(earlier) for c in before}
+        | {f"after_{c}": F.lead(c).over(w) for c in after}
+        | {"_ends_part": F.lead(F.lit(1)).over(w).isNull()}
+    )
+    if cuts is None:
+        return d.drop(_B, "_ends_part")
+
+    spot = F.struct(*order)
+    parts = d.filter(F.col(_B).isNotNull()).groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_total_{c}") for c in sums],
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), spot)).alias(f"_end_{c}") for c in before],
+        *[F.min_by(F.struct(F.col(c).alias("v")), spot).alias(f"_head_{c}") for c in after],
+    )
+    across = Window.partitionBy(*keys).orderBy(_B)
+    past = across.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *part,
+        *[F.sum(f"_total_{c}").over(past).alias(f"_total_{c}") for c in sums],
+        *[F.last(f"_end_{c}", ignorenulls=True).over(past).alias(f"_end_{c}") for c in before],
+        *[F.lead(f"_head_{c}").over(across).alias(f"_head_{c}") for c in after],
+    )
+    return d.join(parts, part, "left").withColumns(
+        {f"sum_{c}": F.coalesce(F.col(f"sum_{c}") + F.col(f"_total_{c}"), F.col(f"sum_{c}"), F.col(f"_total_{c}")) for c in sums}
+        | {f"before_{c}": F.coalesce(f"before_{c}", f"_end_{c}") for c in before}
+        | {f"after_{c}": F.when(F.col("_ends_part"), F.col(f"_head_{c}.v")).otherwise(F.col(f"after_{c}")) for c in after}
+    ).select(*df.columns, *[f"sum_{c}" for c in sums], *[f"before_{c}" for c in before], *[f"after_{c}" for c in after])

@@ -132,6 +132,12 @@ def _thresholds(t: Tables) -> DataFrame:
     return store.unionByName(hub)
 
 
+def series_levels(t: Tables) -> DataFrame:
+    """Distinct log rows with the time of the series' next row and the series' threshold."""
+    x = level_changes(t).join(_thresholds(t), SERIES_KEYS, "left")
+    return x.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(1.0)))
+
+
 def period_rows(t: Tables, period: Period) -> DataFrame:
     """Distinct log rows with ts < to, their interval end and the series' threshold.
 

@@ -145,6 +145,37 @@ def replay_order_commands(spark: SparkSession, path: str) -> DataFrame:
     return replay(Tables(spark, path))
 
 
+def order_status_history(spark: SparkSession, path: str, since=None, before=None) -> DataFrame:
+    """Every change of status with the hours that it lasted; each bound may be left out."""
+    from shelfscope.operators.replay import order_status_history as history
+
+    return history(Tables(spark, path), since, before)
+
+
+def run_replay_order_tables(spark: SparkSession, path: str, output: str | None = None) -> dict[str, str]:
+    """Batch job: replay all commands and write the new orders and order lines to a new folder.
+
+    Every command's verdict is written once; both tables derive from it.
+    """
+    from shelfscope.operators import order_lines
+    from shelfscope.operators.replay import replay_steps
+
+    out = output or new_output_dir(spark, "replay_order_tables")
+    steps_at = write_table(replay_steps(Tables(spark, path)), f"{out}/command_verdicts")
+    t = Tables(spark, path)
+    t.memo("replay_steps", lambda: spark.read.parquet(steps_at))
+    return {
+        "command_verdicts": steps_at,
+        "order_items": write_table(order_lines.replayed_lines(t), f"{out}/order_items"),
+        "sales_orders": write_table(order_lines.replayed_orders(t), f"{out}/sales_orders"),
+    }
+
+
+def replay_order_tables(spark: SparkSession, path: str) -> DataFrame:
+    """The order lines that the full replay wrote."""
+    return spark.read.parquet(run_replay_order_tables(spark, path)["order_items"])
+
+
 def apply_item_changes(spark: SparkSession, path: str) -> DataFrame:
     return O.apply_item_changes(Tables(spark, path))
 

@@ -48,3 +48,12 @@ def merge_into_history(spark: SparkSession, location: str, arrivals: DataFrame,
     target = f"{location.rstrip('/')}/v{number:08d}"
     fresh.write.mode("errorifexists").parquet(target)
     return target
+
+
+def frozen_copy(location: str, df: DataFrame) -> DataFrame:
+    """The first complete copy of ``df`` under ``location``, written now unless there is one."""
+    spark = df.sparkSession
+    parts = _folders(spark, location)
+    if not any(parts.values()):
+        df.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/v{len(parts) + 1:08d}")
+    return read_history(spark, location, df.schema)

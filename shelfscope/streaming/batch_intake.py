@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.batches import batch_intake
 from shelfscope.schemas import RAW_BATCHES
+from shelfscope.sources.history import frozen_copy
 from shelfscope.sources.tables import Tables
 from shelfscope.streaming.sinks import file_stream
 
@@ -19,16 +20,11 @@ def start_batch_intake(spark: SparkSession, t: Tables, source: str, output: str,
     including one replayed after a restart, checks against the same snapshot.
     """
     from shelfscope.plans.batches import load_batches
-    from shelfscope.sources.history import versions
 
     base = output.rstrip("/")
-    reference = {}
-    for name in ("products", "organizations"):
-        location = f"{base}/reference/{name}"
-        if not versions(spark, f"{base}/reference/{name}-snapshot"):
-            getattr(t, name).write.mode("overwrite").parquet(f"{location}-snapshot/v00000001")
-        reference[name] = spark.read.parquet(f"{location}-snapshot/v00000001")
-    frozen = Tables.of(spark, **reference)
+    frozen = Tables.of(
+        spark, **{name: frozen_copy(f"{base}/reference/{name}", getattr(t, name)) for name in ("products", "organizations")}
+    )
     raw = file_stream(spark, source, RAW_BATCHES, files_per_batch).dropDuplicates(["batch_id"])
 
     def write(df: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ parallel replay. Written for clarity, not speed: it walks each order's commands
 from __future__ import annotations
 
 from datetime import timedelta
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 LEGAL = {
     ("reserve", "DRAFT"): "RESERVED",
@@ -66,3 +67,51 @@ def replay(orders: dict, items: dict, commands: list[dict]) -> dict:
             status, updated = target, c["ts"]
         out[oid] = dict(status=status, status_updated_at=updated, reserved_until=deadline, n_accepted=acc, n_rejected=rej)
     return out
+
+
+def _rounded(value, places: int):
+    return None if value is None else value.quantize(Decimal(1).scaleb(-places), ROUND_HALF_EVEN)
+
+
+def replay_tables(orders: dict, lines: list[dict], offers: dict, commands: list[dict]) -> tuple[dict, list[tuple]]:
+    """Walk every order's commands over its lines; returns (order id, item id) -> line and all changes of status.
+
+    offers: product id -> (price, vat)."""
+    now = {(i["order_id"], i["item_id"]): dict(i) for i in lines}
+    owner = {i["item_id"]: i["order_id"] for i in lines}
+    state = {k: [o["status"], any(d.get("status") in ("FACT", "SHIPPED") for d in (o["deliveries"] or []))] for k, o in orders.items()}
+    changes = []
+    distinct = {c["command_id"]: c for c in commands if c["order_id"] in orders}
+    for c in sorted(distinct.values(), key=lambda c: (c["ts"], c["command_id"])):
+        oid, action, s = c["order_id"], c["action"].strip().lower(), state[c["order_id"]]
+        if action == "upsert_item":
+            i = c["item"] or {}
+            if None in (i.get("item_id"), i.get("product_id"), i.get("amount")) or owner.get(i["item_id"], oid) != oid:
+                continue
+            price, vat = offers.get(i["product_id"], (None, None))
+            old = now.get((oid, i["item_id"]))
+            status = old["status"] if old else ("RESERVE" if s[0] == "RESERVED" else "NEW")
+            now[oid, i["item_id"]] = dict(
+                order_id=oid, item_id=i["item_id"], product_id=i["product_id"], amount=i["amount"], status=status,
+                price=price if i["price"] is None else i["price"], vat=vat if i["vat"] is None else i["vat"],
+            )
+            continue
+        target = LEGAL.get((action, s[0]))
+        if target is None or (action == "cancel" and s[1]):
+            continue
+        changes.append((oid, c["command_id"], s[0], target, c["ts"]))
+        for key in [k for k in now if k[0] == oid]:
+            if action in ("reserve", "confirm") and now[key]["amount"] == 0:
+                del now[key]
+            elif action in ("reserve", "release"):
+                now[key]["status"] = "RESERVE" if action == "reserve" else "NEW"
+            elif action == "confirm":
+                now[key]["price"], now[key]["vat"] = offers.get(now[key]["product_id"], (None, None))
+        state[oid] = [target, s[1] and action not in ("pay", "cancel", "delete")]
+    with localcontext() as exact:
+        exact.prec = 60
+        for line in now.values():
+            total = None if line["price"] is None else _rounded(line["price"] * line["amount"], 2)
+            line["sum"] = total
+            line["vat_sum"] = None if None in (total, line["vat"]) else _rounded(total * line["vat"] / (100 + line["vat"]), 4)
+    return now, changes

@@ -6,7 +6,7 @@ from oracle import compare, duckdb_frame
 from shelfscope.operators import availability_sql as A
 from shelfscope.operators import orders_sql as O
 from shelfscope.operators import procurement_sql as S
-from shelfscope.plans import availability, batches, orders, procurement, quality, quotes
+from shelfscope.plans import availability, batches, inventory, orders, procurement, quality, quotes, report_functions
 
 CASES = [
     (availability.active_assortment, A.ACTIVE_ASSORTMENT_SQL, ["product_id", "store_id"]),
@@ -41,6 +41,10 @@ CASES = [
     (orders.apply_item_changes, O.APPLY_ITEM_CHANGES_SQL, ["item_id"]),
     (quality.stock_log_merge, S.STOCK_LOG_MERGE_SQL, ["log_id"]),
     (procurement.correction_statements, S.CORRECTION_STATEMENTS_SQL, ["product_id"]),
+    (report_functions.sale_stock_mismatch, A.SALE_STOCK_MISMATCH_SQL, ["product_id", "store_id"]),
+    (inventory.allocate_batches, S.ALLOCATE_BATCHES_SQL, ["item_id", "batch_id"]),
+    (inventory.stock_reconciliation, S.STOCK_RECONCILIATION_SQL, ["product_id", "store_id"]),
+    (inventory.stock_cover_days, A.STOCK_COVER_DAYS_SQL, ["series", "product_id", "store_id"]),
     (procurement.apply_corrections, S.APPLY_CORRECTIONS_SQL, ["hub_product_id"]),
 ]
 
