@@ -38,10 +38,10 @@ def run_order_lifecycle(spark: SparkSession, path: str, source: str, output: str
     """Run the order lifecycle stream over command files under ``source`` to completion."""
     t = Tables(spark, path)
     out = output or new_output_dir(spark, "order_lifecycle_stream")
-    q = order_lifecycle.start_order_lifecycle(
-        spark, source, t.sales_orders, t.order_items, f"{out}/updates", f"{out}/checkpoint", delay
-    )
-    q.awaitTermination()
+    order_lifecycle.start_punctual_commands(spark, source, f"{out}/punctual", f"{out}/punctual-checkpoint", delay).awaitTermination()
+    order_lifecycle.start_order_lifecycle(
+        spark, f"{out}/punctual/commands/*", t.sales_orders, t.order_items, f"{out}/updates", f"{out}/checkpoint", delay
+    ).awaitTermination()
     return order_lifecycle.order_lifecycle_table(spark, f"{out}/updates")
 
 

@@ -1,10 +1,12 @@
 """Streaming order lifecycle: commands applied per order in event-time order as they arrive.
 
-Commands are buffered in each order's state until the watermark (latest event time
-seen minus ``delay``) passes them; then they are applied in (ts, command_id) order with
-the same rules as the batch replay. Later arrivals behind the watermark are dropped as
-late. State and progress live in the checkpoint, so a restarted query neither loses nor
-re-applies a command, and repeated command ids are dropped within the watermark.
+Two streams run one after the other. The first decides which commands are late: made earlier than
+the latest command that arrived before it, less ``delay``. That latest time is carried from one
+micro-batch to the next, so the verdict doesn't depend on how arrivals are split, as long as no
+micro-batch holds arrivals from before an earlier one. The second buffers the others in each
+order's state until Spark's watermark passes them, then applies them in (ts, command_id) order with
+the same rules as the batch replay. State and progress live in the checkpoints, so a restarted
+job neither loses nor re-applies a command, and repeated command ids are dropped.
 """
 
 from __future__ import annotations
@@ -21,8 +23,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from shelfscope.config import ITEM_ACTION, RESERVATION_HOURS, TRANSITIONS
 from shelfscope.functions.timecols import event_time, from_micros, to_micros
 from shelfscope.operators.orders import is_blocked
+from shelfscope.operators.replay import position
+from shelfscope.operators.sequence import large_key_cuts, running_max_before
 from shelfscope.schemas import ORDER_COMMANDS
 from shelfscope.session import ship_package
+from shelfscope.sources.history import frozen_copy
 from shelfscope.streaming.sinks import batch_writer, file_stream, latest_by_key
 
 LEGAL = {(action, src): dst for action, src, dst in TRANSITIONS}
@@ -137,20 +142,54 @@ def order_start_states(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def start_order_lifecycle(
+def start_punctual_commands(
     spark: SparkSession,
     source: str,
-    orders: DataFrame,
-    items: DataFrame,
     output: str,
     checkpoint: str,
     delay: str = "24 hours",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
+    rows_per_task: int = 2_000_000,
+):
+    """Copy the commands under ``source`` that are not late to ``output``; returns the StreamingQuery."""
+    delay_us = int(pd.Timedelta(delay) / pd.Timedelta(microseconds=1))
+    base = output.rstrip("/")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        latest_so_far = F.max("ts_us").alias("ts_us")
+        past = 0
+        if batch_id > 0:
+            past = spark.read.schema("ts_us long, batch long").parquet(f"{base}/latest/*").filter(F.col("batch") < batch_id).agg(latest_so_far).first()[0]
+        arrivals = df.withColumns(
+            {"stream": F.lit(0), "arrival": position(F.col("received_at"), F.col("command_id")), "ts_us": to_micros(F.col("ts"))}
+        )
+        cuts = large_key_cuts(arrivals, ["stream"], "arrival", rows_per_task)
+        x = running_max_before(arrivals, ["stream"], "arrival", "ts_us", cuts)
+        latest = F.greatest("max_before_ts_us", F.lit(past))
+        punctual = x.filter(latest.isNull() | (F.col("ts_us") >= latest - F.lit(delay_us)))
+        punctual.select(*df.columns).write.mode("overwrite").parquet(f"{base}/commands/batch-{batch_id}")
+        top = arrivals.agg(latest_so_far).withColumn("batch", F.lit(batch_id).cast("long"))
+        top.write.mode("overwrite").parquet(f"{base}/latest/batch-{batch_id}")
+
+    return (
+        file_stream(spark, source, ORDER_COMMANDS, files_per_batch)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def start_order_lifecycle(
+    spark: SparkSession, source: str, orders: DataFrame, items: DataFrame, output: str, checkpoint: str, delay: str = "24 hours"
 ):
-    """Start the stream over command files under ``source``; returns the StreamingQuery."""
+    """Apply the punctual commands under ``source`` to their orders; returns the StreamingQuery."""
     ship_package(spark)
-    cmds = file_stream(spark, source, ORDER_COMMANDS, files_per_batch)
-    cmds = cmds.withColumn("event_ts", event_time(F.col("ts"))).withWatermark("event_ts", delay)
+    starts = frozen_copy(f"{output.rstrip('/')}-start", order_start_states(orders, items))
+    # A second more than the delay: lateness is settled already, and the watermark counts in milliseconds.
+    wait = pd.Timedelta(delay) + pd.Timedelta(seconds=1)
+    cmds = file_stream(spark, source, ORDER_COMMANDS)
+    cmds = cmds.withColumn("event_ts", event_time(F.col("ts"))).withWatermark("event_ts", f"{wait // pd.Timedelta(milliseconds=1)} milliseconds")
     cmds = cmds.dropDuplicatesWithinWatermark(["command_id"])
     cmds = cmds.select(
         "order_id",
@@ -161,8 +200,7 @@ def start_order_lifecycle(
         F.col("item.item_id").cast("string").alias("item_id"),  # a nullable long would reach pandas as a float
         F.coalesce(F.col("item.amount") != 0, F.lit(False)).alias("item_nonzero"),
     )
-    x = cmds.join(order_start_states(orders, items), "order_id")
-    updates = x.groupBy("order_id").applyInPandasWithState(
+    updates = cmds.join(starts, "order_id").groupBy("order_id").applyInPandasWithState(
         advance_order, OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     return (
@@ -185,4 +223,3 @@ def order_lifecycle_table(spark: SparkSession, output: str) -> DataFrame:
         "n_accepted",
         "n_rejected",
     )
-

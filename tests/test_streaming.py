@@ -1,17 +1,20 @@
 """Streams against their batch counterparts, including a restart from the checkpoint."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 import tempfile
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
+from shelfscope.operators.batches import batch_intake as batch_intake_operator
 from shelfscope.operators.replay import replay_order_commands
 from shelfscope.operators.stock import stock_as_of
 from shelfscope.sources.tables import Tables
-from shelfscope.streaming import order_lifecycle, stock_level
+from shelfscope.plans import streams
+from shelfscope.streaming import batch_intake, order_lifecycle, stock_level
 
 
 def _write_parts(table: pa.Table, folder: str, parts: list[tuple[int, int]], first_index: int = 0) -> None:
@@ -30,23 +33,54 @@ def _end_marker(table: pa.Table) -> pa.Table:
     return pa.Table.from_pydict(row, schema=table.schema)
 
 
-def test_order_stream_equals_replay_across_a_restart(spark, sf):
-    t = Tables(spark, sf)
+def _states(df) -> dict:
+    return {r.order_id: r.asDict() for r in df.collect()}
+
+
+@pytest.mark.parametrize("files", [1, 8, 50])
+def test_order_stream_equals_replay_however_arrivals_are_split(spark, sf, files):
+    """Commands reach the folder in two parts, each dealt over files in no order; the job restarts between them."""
     cmds = pq.read_table(f"{sf}/order_commands.parquet").sort_by([("received_at", "ascending"), ("command_id", "ascending")])
-    n = cmds.num_rows
-    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    third = n // 3
-    _write_parts(cmds, source, [(0, third), (third, third)])
-    args = (spark, source, t.sales_orders, t.order_items, f"{out}/updates", f"{out}/checkpoint")
-    order_lifecycle.start_order_lifecycle(*args).awaitTermination()
-    _write_parts(cmds, source, [(2 * third, n - 2 * third)], first_index=2)
-    pq.write_table(_end_marker(cmds), os.path.join(source, "part-00003.parquet"))
-    os.utime(os.path.join(source, "part-00003.parquet"), (1_000_003, 1_000_003))
-    order_lifecycle.start_order_lifecycle(*args).awaitTermination()
-    got = {r.order_id: r.asDict() for r in order_lifecycle.order_lifecycle_table(spark, f"{out}/updates").collect()}
-    want = {r.order_id: r.asDict() for r in replay_order_commands(t).collect()}
-    assert got == want
+    source, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    half = cmds.num_rows // 2
+    for part, rows in enumerate((cmds.slice(0, half), pa.concat_tables([cmds.slice(half), _end_marker(cmds)]))):
+        for i in range(files):
+            pq.write_table(rows.take(list(range(i, rows.num_rows, files))), os.path.join(source, f"part-{part}-{i:05d}.parquet"))
+        got = streams.run_order_lifecycle(spark, sf, source, out)
+    assert _states(got) == _states(replay_order_commands(Tables(spark, sf)))
+
+
+def test_late_commands_are_dropped_by_their_arrival(spark, sf):
+    """With a delay of an hour, exactly the commands that fall behind an earlier arrival are left out."""
+    cmds = pq.read_table(f"{sf}/order_commands.parquet").sort_by([("received_at", "ascending"), ("command_id", "ascending")])
+    latest, punctual, hour = datetime.min, [], timedelta(hours=1)
+    for i, ts in enumerate(cmds["ts"].to_pylist()):
+        if ts >= latest - hour if latest > datetime.min else True:
+            punctual.append(i)
+        latest = max(latest, ts)
+    assert len(punctual) < cmds.num_rows
+    source, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _write_parts(cmds, source, [(0, 500), (500, cmds.num_rows - 500)])
+    args = (spark, source, f"{out}/punctual", f"{out}/checkpoint", "1 hour", 1, 100)
+    order_lifecycle.start_punctual_commands(*args).awaitTermination()
+    kept = spark.read.parquet(f"{out}/punctual/commands/*").select("command_id").collect()
+    assert sorted(r[0] for r in kept) == sorted(cmds.take(punctual)["command_id"].to_pylist())
+
+
+def test_batch_intake_stream_passes_repeated_forms_once(spark, sf):
+    forms = pq.read_table(f"{sf}/raw_batches.parquet")
+    source, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    half = forms.num_rows // 2
+    want = {r.batch_id: (r.valid, r.errors) for r in batch_intake_operator(Tables(spark, sf)).collect()}
+    args = (spark, Tables(spark, sf), source, f"{out}/intake", f"{out}/checkpoint", 1)
+    _write_parts(forms, source, [(0, half), (half - 50, 100)])
+    batch_intake.start_batch_intake(*args).awaitTermination()
+    _write_parts(forms, source, [(half, forms.num_rows - half)], first_index=2)
+    batch_intake.start_batch_intake(*args).awaitTermination()
+    rows = batch_intake.intake_table(spark, f"{out}/intake").collect()
+    assert len(rows) == len(want) and {r.batch_id: (r.valid, r.errors) for r in rows} == want
+    loaded = spark.read.parquet(f"{out}/intake/batches").count()
+    assert loaded == sum(valid for valid, _ in want.values())
 
 
 def test_stock_level_stream_equals_last_reading(spark, sf):
