@@ -20,8 +20,8 @@ from shelfscope.llm.words import LOWER, Words, slices, text_bytes
 from shelfscope.session import ship_package
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 3_000_000
-SLICE_BYTES = 4 << 20
+REMEMBERED = 500_000
+SLICE_BYTES = 1 << 20
 #: Letters below this code point (Latin, Greek, Cyrillic) are letters to every tokenizer.
 _PLAIN_END = 0x530
 
