@@ -3,7 +3,9 @@
 Every block of text is hashed with its markup, as the lowest subtree of the page, and
 counted over the different surroundings that it has on its host's pages. Blocks that recur
 in many of them are templates and are deleted; an element that recurs does so with all its
-blocks. Copies of a page have the same surroundings and make no template. What has a tag or
+blocks. Surroundings are told apart by one block drawn from them by a hash, longer ones more often.
+Copies of an article mostly draw the same one, even where a counter or a list beside it changes, and so
+make no template. What has a tag or
 class of navigation, adverts, forms or comments is deleted too. An article or main element
 speaks for its blocks: they go only if a large share of the site's pages repeats them.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from math import log
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,6 +33,9 @@ TEMPLATE_SHARE = 0.2
 #: Outside articles, a block on this many different pages is a template whatever their share.
 MANY_PAGES = 50
 
+#: Of the pages with a template, at least this share have surroundings of their own.
+OWN_SURROUNDINGS = 0.25
+
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup to read.
@@ -135,21 +141,26 @@ def _place(block: Block) -> int:
     return (block.subtree >> 1 << 1) - 2**63 + block.inside
 
 
+def _drawn(texts: dict[int, str]) -> tuple[tuple[float, int], tuple[float, int]]:
+    """The page's two blocks drawn first, each by a hash of its text and in proportion to its length."""
+    draws = [(-log((h + 1) / 2**64) / len(text), h - 2**63) for text in texts.values() for h in (_hash(text),)]
+    first, second, *_ = [*sorted(draws)[:2], (0.0, 0), (0.0, 0)]
+    return first, second
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(host, page, place, around) for each different block of a page, and one row without a place for the page.
 
-    ``around`` is a hash of the texts on the page but for the block's own.
+    ``around`` stands for the other blocks on the page.
     """
     for batch in batches:
         for part in slices(batch, "html"):
             rows = []
             for host, page, html in zip(*(part.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-                own: dict[int, int] = {}
-                for block in parse(html or ""):
-                    own[_place(block)] = own.get(_place(block), 0) + _hash(block.text)
-                total = sum(own.values())
-                rows.append((host, page, None, total % 2**64 - 2**63))
-                rows += [(host, page, place, (total - text) % 2**64 - 2**63) for place, text in own.items()]
+                texts = {_place(block): block.text for block in parse(html or "")}
+                first, second = _drawn(texts)
+                rows.append((host, page, None, first[1]))
+                rows += [(host, page, place, (second if _hash(text) - 2**63 == first[1] else first)[1]) for place, text in texts.items()]
             types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names=["host", "page", "place", "around"])
 
@@ -159,33 +170,48 @@ def main_text(html: str, templates: set[int]) -> str:
     return "\n".join(b.text for b in parse(html) if _place(b) not in templates)
 
 
-def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+BLOCKS = "array<struct<text:string,place:bigint>>"
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "html"):
-            texts = [main_text(h or "", set(t or ())) for h, t in zip(part.column("html").to_pylist(), part.column("templates").to_pylist(), strict=True)]
-            out = {n: part.column(i) for i, n in enumerate(part.schema.names) if n not in ("html", "templates")}
-            yield pa.RecordBatch.from_arrays([*out.values(), pa.array(texts, pa.string())], names=[*out, "text"])
+            blocks = [[{"text": b.text, "place": _place(b)} for b in parse(h or "")] for h in part.column("html").to_pylist()]
+            out = {n: part.column(i) for i, n in enumerate(part.schema.names) if n != "html"}
+            kind = pa.list_(pa.struct([("text", pa.string()), ("place", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([*out.values(), pa.array(blocks, kind)], names=[*out, "blocks"])
+
+
+def find_templates(pages: DataFrame) -> DataFrame:
+    """(host, page, templates): the places of the blocks on ``pages`` (host, page, html) that their sites repeat."""
+    found = written(pages.where("host is not null").mapInArrow(_subtrees, "host string, page bigint, place bigint, around bigint"), "subtrees")
+    subtree = F.col("place").bitwiseAND(F.lit(-2)).alias("subtree")
+    around = found.select("host", subtree, "around", "page").distinct().groupBy("host", "subtree", "around").agg(F.count("*").alias("pages"))
+    counted = around.groupBy("host", "subtree").agg(F.count("*").alias("n"), F.sum("pages").alias("pages"))
+    total = counted.where("subtree is null").select("host", F.col("n").alias("all"))
+    many = F.col("subtree").isNotNull() & (F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= OWN_SURROUNDINGS * F.col("pages"))
+    common = counted.where(many).join(total, "host").withColumn("wide", F.col("n") >= TEMPLATE_SHARE * F.col("all"))
+    common = common.where(F.col("wide") | (F.col("n") >= MANY_PAGES)).select("host", "subtree", "wide")
+    placed = found.where("place is not null").select("host", "page", "place", subtree).join(common, ["host", "subtree"])
+    gone = placed.where(F.col("wide") | (F.col("place") == F.col("subtree")))
+    return gone.groupBy("host", "page").agg(F.collect_set("place").alias("templates"))  # at most a page's blocks
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html and other columns) with the main ``text`` in place of ``html``.
 
     A null or empty page has an empty text. Pages without a host in their url have no site,
-    so nothing on them counts as a template.
+    so nothing on them counts as a template. Repeated rows are extracted alike and count as one page.
     """
     ship_package(pages.sparkSession)
-    pages = pages.drop("text", "host", "page", "templates").withColumn("host", F.expr("nullif(lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)', 1)), '')"))
+    pages = pages.drop("text", "host", "page", "templates", "blocks").withColumn("host", F.expr("nullif(lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)', 1)), '')"))
     pages = pages.withColumn("page", F.xxhash64("html"))
-    found = written(pages.where("host is not null").select("host", "page", "html").mapInArrow(_subtrees, "host string, page bigint, place bigint, around bigint"), "subtrees")
-    subtree = F.col("place").bitwiseAND(F.lit(-2)).alias("subtree")
-    counted = found.select("host", subtree, "around").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    total = counted.where("subtree is null").select("host", F.col("n").alias("pages"))
-    common = counted.where(F.col("subtree").isNotNull() & (F.col("n") >= TEMPLATE_PAGES)).join(total, "host").withColumn("wide", F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    common = common.where(F.col("wide") | (F.col("n") >= MANY_PAGES)).select("host", "subtree", "wide")
-    placed = found.where("place is not null").select("host", "page", "place", subtree).join(common, ["host", "subtree"])
-    gone = placed.where(F.col("wide") | (F.col("place") == F.col("subtree"))).groupBy("host", "page").agg(F.collect_set("place").alias("templates"))  # at most a page's blocks
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.drop("html").schema.fields)
-    return pages.join(gone, ["host", "page"], "left").select(*pages.columns, "templates").mapInArrow(_extracted, f"{kept}, text string").drop("host", "page")
+    templates = find_templates(pages.select("host", "page", "html"))
+    kept = [c for c in pages.columns if c not in ("html", "host", "page")]
+    schema = pages.drop("html").withColumn("blocks", F.expr(f"cast(null as {BLOCKS})")).schema
+    x = pages.mapInArrow(_blocks, schema).join(templates, ["host", "page"], "left")
+    main = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("templates", b["place"]), F.lit(False)))
+    return x.select(*kept, F.array_join(F.transform(main, lambda b: b["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, path: str) -> DataFrame:

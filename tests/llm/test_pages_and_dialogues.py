@@ -36,6 +36,21 @@ def test_templates_are_told_from_copies_and_from_articles(spark):
     assert all(found[f"section/{i}"] == f"story {i}" for i in range(400))
 
 
+def test_an_article_at_several_addresses_keeps_its_text(spark):
+    # Made-up articles; one is served at many addresses, with a counter that changes.
+    body = [f"paragraph {i} of the article that many addresses serve, word for word" for i in range(6)]
+    menu = "<div><p>About this site</p></div>"
+    page = lambda lines: f"<body>{menu}{''.join(f'<p>{x}</p>' for x in lines)}</body>"
+    for copies in (5, 300):
+        pages = [page([*body, f"Viewed {i} times"]) for i in range(copies)]
+        pages += [page([f"story {i} has this first line", f"and here ends story {i}, as all do"]) for i in range(15 + copies)]
+        rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+        found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert all(found[i].startswith("\n".join(body)) for i in range(copies))
+        assert not any("About" in text for text in found.values())
+    assert extract_text(spark.createDataFrame(rows[:1], "page_id long, url string, html string").limit(0)).count() == 0
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "hello"), (1, 2, "bob", "hello"), (1, 3, "ann", None),
              (2, 0, "system", "alone"), (None, 0, "ann", "lost"), (None, 0, "ann", "found"), (3, None, None, "?"), (4, 0, "ann", "a"), (4, 500, "ann", "b")]
