@@ -21,7 +21,8 @@ from shelfscope.operators.assortment import (
     store_unit_threshold,
     with_store_count,
 )
-from shelfscope.operators.sequence import asof_sums, in_parts, large_key_cuts, next_in_order
+from shelfscope.operators.sequence import asof_sums, in_parts, large_key_cuts, next_in_order, ordered_scan
+from shelfscope.sources.sinks import materialize
 from shelfscope.sources.tables import Tables
 
 SERIES_KEYS = ["series", "product_id", "store_key"]
@@ -69,6 +70,8 @@ def product_cuts(t: Tables) -> DataFrame | None:
     """Where the log of each product with very many rows is cut, in microseconds."""
 
     def build() -> DataFrame | None:
+        if t.stock_log.count() <= t.large_key:  # read off the files' footers
+            return None
         s = stock_series(t)
         return large_key_cuts(s.select("product_id", to_micros(s.ts).alias("at")), ["product_id"], "at", t.large_key)
 
@@ -139,25 +142,24 @@ def series_levels(t: Tables) -> DataFrame:
 
 
 def period_rows(t: Tables, period: Period) -> DataFrame:
-    """Distinct log rows with ts < to, their interval end and the series' threshold.
+    """What a period's reports need of the stock log, written in one pass over it.
 
-    Both the outages and the last readings of a period derive from this one frame.
+    These are the rows below threshold that touch the period (``is_out``, ends cut at ``to``), and
+    each series' last reading before ``to`` (``is_last``): few beside the log, so outages, gap fills
+    and availability all read them instead of the log.
     """
 
     def build() -> DataFrame:
-        end = ts_lit(period.end)
-        lc = level_changes(t)
-        rows = lc.filter(lc.ts < end).join(_thresholds(t), SERIES_KEYS, "left")
-        return rows.select(
-            "series",
-            "product_id",
-            "store_id",
-            "store_key",
-            "log_id",
-            F.col("ts").alias("start_ts"),
-            F.coalesce(F.col("next_ts"), end).alias("end_ts"),
-            "level",
-            F.coalesce(F.col("threshold"), F.lit(1.0)).alias("threshold"),
+        start, end = ts_lit(period.start), ts_lit(period.end)
+        lc = series_levels(t)
+        rows = ordered_scan(lc.filter(lc.ts < end), SERIES_KEYS, ["log_id"], after=["log_id"], cuts=series_cuts(t))
+        until = F.coalesce("next_ts", end)
+        is_out = F.coalesce(F.col("level") < F.col("threshold"), F.lit(False)) & (until >= start) & (F.least(until, end) >= F.col("ts"))
+        rows = rows.withColumns({"is_out": is_out, "is_last": F.col("after_log_id").isNull()}).filter("is_out OR is_last")
+        return materialize(
+            t.spark,
+            rows.select(*SERIES_KEYS, "store_id", "log_id", F.col("ts").alias("start_ts"), F.least(until, end).alias("end_ts"), "level", "is_out", "is_last"),
+            "period_rows",
         )
 
     return t.memo(("period_rows", period), build)
@@ -165,15 +167,7 @@ def period_rows(t: Tables, period: Period) -> DataFrame:
 
 def outage_rows(t: Tables, period: Period) -> DataFrame:
     """Rows below threshold touching the period, ends cut at ``to``; reversed rows dropped."""
-
-    def build() -> DataFrame:
-        start, end = ts_lit(period.start), ts_lit(period.end)
-        r = period_rows(t, period)
-        touching = r.filter((r.level < r.threshold) & (r.end_ts >= start) & (r.start_ts < end))
-        cut = touching.withColumn("end_ts", F.least(F.col("end_ts"), end))
-        return cut.filter(F.col("end_ts") >= F.col("start_ts"))
-
-    return t.memo(("outage_rows", period), build)
+    return period_rows(t, period).filter("is_out")
 
 
 def store_stockouts(t: Tables, period: Period) -> DataFrame:
@@ -196,12 +190,14 @@ def _last_readings(t: Tables, at) -> tuple[DataFrame, DataFrame]:
     s = stock_series(t)
     s = s.filter(s.ts < ts_lit(at))
     last = s.groupBy(*SERIES_KEYS).agg(F.max_by(F.struct("level", "ts"), F.col("log_id")).alias("r"))
+    return _by_side(last.select(*SERIES_KEYS, "r.level", "r.ts"))
+
+
+def _by_side(last: DataFrame) -> tuple[DataFrame, DataFrame]:
     store = last.filter(last.series == STORE).select(
-        "product_id", F.col("store_key").alias("store_id"), F.col("r.level").alias("store_level"), F.col("r.ts").alias("store_ts")
-    )
-    hub = last.filter(last.series == HUB).select(
-        "product_id", F.col("r.level").alias("hub_level"), F.col("r.ts").alias("hub_ts")
+        "product_id", F.col("store_key").alias("store_id"), F.col("level").alias("store_level"), F.col("ts").alias("store_ts")
     )
+    hub = last.filter(last.series == HUB).select("product_id", F.col("level").alias("hub_level"), F.col("ts").alias("hub_ts"))
     return store, hub
 
 
@@ -224,7 +220,7 @@ def pair_fill_flags(t: Tables, period: Period, corrected: bool = False) -> DataF
 
     def build() -> DataFrame:
         start = ts_lit(period.start)
-        store_last, hub_last = _last_readings(t, period.end)
+        store_last, hub_last = _by_side(period_rows(t, period).filter("is_last").withColumnRenamed("start_ts", "ts"))
         o = outage_rows(t, period)
         outs = o.groupBy("product_id", "store_key").agg(
             F.max(F.when(o.series == STORE, F.lit(True))).alias("_so"),

@@ -36,11 +36,17 @@ def test_period_filter_reaches_the_sample_scan(spark, sf):
     assert scan and all("GreaterThanOrEqual(ts" in line and "LessThan(ts" in line for line in scan)
 
 
-def test_scans_read_only_needed_columns(spark, sf):
-    plan = _plan(availability.stock_availability(spark, sf))
-    for line in plan.splitlines():
-        if "FileScan parquet" in line and "stock_log" in line:
-            assert "type_id" not in line.split("ReadSchema:")[1]
+def test_availability_reads_the_log_once(spark, sf, monkeypatch):
+    """One scan for the stores' readings and one for the hub's, without needless columns; the report reads neither again."""
+    from shelfscope.operators import stock
+
+    written = []
+    keep = stock.materialize
+    monkeypatch.setattr(stock, "materialize", lambda session, df, name: written.append(_plan(df)) or keep(session, df, name))
+    report = _plan(availability.stock_availability(spark, sf))
+    scans = [line for plan in written for line in plan.splitlines() if "FileScan parquet" in line and "stock_log" in line]
+    assert len(written) == 1 and len(scans) == 2 and "stock_log" not in report
+    assert all("type_id" not in line.split("ReadSchema:")[1] for line in scans)
 
 
 def test_results_do_not_depend_on_the_session_zone(spark, sf):
