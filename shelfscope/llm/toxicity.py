@@ -103,6 +103,21 @@ def _sample(docs: DataFrame, labels: DataFrame, toxic: int) -> list[str]:
     return [r["text"] or "" for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").toLocalIterator()]
 
 
+def _parts(texts: list[str]) -> Iterator[pa.Array]:
+    """The texts in slices, so that the memory for their words stays small."""
+    return (part.column("text") for part in slices(pa.record_batch({"text": pa.array(texts, pa.string())})))
+
+
+def _texts_with(texts: list[str]) -> Counter:
+    """In how many texts each word stands."""
+    seen = Counter()
+    for part in _parts(texts):
+        words = find_words(part)
+        for i in range(len(part)):
+            seen.update(set(words.strings(np.arange(words.first[i], words.first[i + 1]))))
+    return seen
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the texts that ``labels`` (doc_id, toxic) marks with 0 or 1; other labels are ignored.
 
@@ -112,14 +127,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     texts = [_sample(docs, labels, kind) for kind in (0, 1)]
     if not all(len(t) > 1 for t in texts):
         return Model([], [], [-30.0] + [0.0] * 2 * len(THRESHOLDS))
-    seen = []
-    for own in texts:
-        half = find_words(pa.array(own[::2]))
-        seen.append(Counter(w for i in range(len(half.first) - 1) for w in set(half.strings(np.arange(half.first[i], half.first[i + 1])))))
+    seen = [_texts_with(own[::2]) for own in texts]
     toxic = sorted((w for w, n in seen[1].items() if n >= LEAST_TEXTS and w not in seen[0] and len(w) > 3), key=lambda w: (seen[1][w], w))
     ordinary = [w for w, _ in sorted(seen[0].items(), key=lambda x: (x[1], x[0]))[-ORDINARY_WORDS:]]
     meter = Meter(toxic, ordinary)
-    x = np.vstack([_features(meter.counts(pa.array(own[1::2]))) for own in texts])
+    x = np.vstack([_features(meter.counts(part)) for own in texts for part in _parts(own[1::2])])
     y = np.repeat([0.0, 1.0], [len(own[1::2]) for own in texts])
     return Model(toxic, ordinary, _logistic(x, y).tolist())
 
