@@ -206,7 +206,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     pages = pages.drop("text", "host", "page", "templates", "blocks").withColumn("host", F.expr("nullif(lower(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)', 1)), '')"))
     pages = pages.withColumn("page", F.xxhash64("html"))
-    templates = find_templates(pages.select("host", "page", "html"))
+    # Written first, so that Spark knows their size: few templates are sent to the pages' tasks, many are joined by a shuffle.
+    templates = written(find_templates(pages.select("host", "page", "html")), "templates")
     kept = [c for c in pages.columns if c not in ("html", "host", "page")]
     schema = pages.drop("html").withColumn("blocks", F.expr(f"cast(null as {BLOCKS})")).schema
     x = pages.mapInArrow(_blocks, schema).join(templates, ["host", "page"], "left")
