@@ -200,7 +200,7 @@ def _candidates(texts: DataFrame, repeats: bool) -> DataFrame:
     return longer.join(shorter, same & (F.col("l_root") != F.col("root")) & once & enough).select(F.col("l_key").alias("leader"), "key")
 
 
-def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = BANDS, rows: int = BAND_ROWS, repeats: bool = True) -> DataFrame:
+def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = BANDS, rows: int = BAND_ROWS, repeats: bool = True, exact: bool = True) -> DataFrame:
     """(leader, key) links between the near copies among ``texts`` (key, text).
 
     ``signatures`` makes each text's ``bands`` x ``rows`` coordinates from its shingles;
@@ -210,7 +210,9 @@ def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = B
     each other: the text that shares the most buckets with others, as an original does
     whose copies differ in different places. A bucket whose texts are then linked, directly or
     through others, is settled. The texts of all other buckets are joined exactly, so two
-    near copies that share a bucket always end up linked, however many texts are in it.
+    near copies that share a bucket always end up linked, however many texts are in it. That join
+    can compare very many pairs in a family of texts just too different from each other; without ``exact``
+    it is left out, and a text has only its leaders, one a band, to be linked through.
     """
     ship_package(texts.sparkSession)
     buckets = texts.mapInArrow(_buckets(signatures, bands, rows), "bucket bigint, key bigint").distinct()
@@ -222,6 +224,8 @@ def near_copy_links(texts: DataFrame, signatures=dart_signatures, bands: int = B
     texts = written(texts.mapInArrow(_first_seen, texts.schema).join(central.select("key"), "key").dropDuplicates(["key"]), "texts")
 
     links = _similar(members, texts, repeats).where("near").select("leader", "key")
+    if not exact:
+        return links
     rooted = shared.where("size > 2").join(connected_components(links), "key", "left").withColumn("root", F.coalesce("root", "key"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     unsettled = written(rooted.join(mixed, "bucket").select("key", "root").distinct(), "unsettled")
