@@ -61,5 +61,20 @@ def test_each_speaker_becomes_the_assistant(spark):
                         "<|im_start|>user name=bob\nhello<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
     assert [ann.text[s.start : s.end] for s in ann.trained] == ["hi<|im_end|>\n", "<|im_end|>\n"]
     assert [by[1, "bob"].text[s.start : s.end] for s in by[1, "bob"].trained] == ["hello<|im_end|>\n"]
-    assert sorted((str(r.conv_id), r.speaker, r.part) for r in out if r.conv_id != 1) == [
-        ("3", "unknown", 0), ("4", "ann", 0), ("4", "ann", 3), ("None", "ann", 0), ("None", "ann", 0)]
+    assert sorted((str(r.conv_id), r.speaker, r.n_turns) for r in out if r.conv_id != 1) == [
+        ("3", "unknown", 1), ("4", "ann", 2), ("None", "ann", 1), ("None", "ann", 1)]
+
+
+def test_long_dialogues_stay_whole(spark):
+    # Made-up chat of 700 turns, with numbers below zero and two turns without one.
+    turns = [(7, i - 200, ("ann", "bob", "cy")[i % 3], f"line {i} 🙂") for i in range(700)] + [(7, None, "bob", "b"), (7, None, "ann", None)]
+    told = sorted(turns, key=lambda t: (t[1] is not None, t[1] or 0, t[2]))
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    out = rotate_perspectives(table.repartition(5)).collect()
+    assert sorted(r.speaker for r in out) == ["ann", "bob", "cy"]
+    for r in out:
+        name = lambda role: "assistant" if role == r.speaker else f"user name={role}"
+        assert r.text == "".join(f"<|im_start|>{name(role)}\n{text or ''}<|im_end|>\n" for _, _, role, text in told)
+        assert [r.text[s.start : s.end] for s in r.trained] == [f"{text or ''}<|im_end|>\n" for _, _, role, text in told if role == r.speaker]
+        assert r.n_turns == 702
+    assert rotate_perspectives(table.limit(0)).count() == 0
