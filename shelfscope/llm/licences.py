@@ -1,9 +1,10 @@
 """Licence scan: which licences a text names or quotes, and where.
 
-The scan looks up the rare words of licence wordings, with rarity counted over the scanned
-documents. Each occurrence of such a word, less its position in the wording, gives a place
-where the wording may begin. Places on which enough rare words agree are kept if the
-wording's key phrase stands there word for word.
+An index holds, for each rare word of the licence wordings, the wordings and positions where
+it stands, with rarity counted over the scanned documents. Looking up a text's words gives
+postings; a posting's place in the text, less its position in the wording, is where that
+wording may begin. Places on which enough postings agree are kept if the wording's key phrase
+stands there word for word.
 """
 
 from __future__ import annotations
@@ -50,14 +51,22 @@ AGREEING = 0.6
 
 
 @dataclass
-class Wording:
-    label: str
-    base: bool
-    words: list[str]
-    key_at: int
-    key_size: int
-    rare: list[int]
-    weight: list[float]
+class Index:
+    """Postings by word, and the wordings as one row each, filled up with the word -1."""
+
+    labels: list[str]
+    base: list[bool]
+    #: Postings of word ``w`` lie from ``first[w]`` to ``first[w + 1]``.
+    first: np.ndarray
+    wording: np.ndarray
+    position: np.ndarray
+    #: Postings of each wording that must agree on a place.
+    least: np.ndarray
+    words: np.ndarray
+    #: Each word's share of its wording, by rarity.
+    share: np.ndarray
+    #: Which words belong to the key phrase.
+    key: np.ndarray
 
 
 def _wordings() -> list[tuple[str, bool, list[str], list[str]]]:
@@ -70,15 +79,23 @@ def vocabulary() -> list[str]:
     return sorted({w for _, _, words, _ in _wordings() for w in words})
 
 
-def build_index(in_texts: dict[str, int], n_texts: int) -> list[Wording]:
-    """The wordings with their rarest words, given the number of texts that hold each word."""
-    idf = {w: math.log((n_texts + 1) / (in_texts.get(w, 0) + 1)) + 1e-6 for w in vocabulary()}
-    out = []
-    for label, base, words, key in _wordings():
-        at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        rare = sorted(range(len(words)), key=lambda i: (-idf[words[i]], i))[:RARE_WORDS]
-        out.append(Wording(label, base, words, at, len(key), rare, [idf[w] for w in words]))
-    return out
+def build_index(in_texts: dict[str, int], n_texts: int) -> Index:
+    """Postings of each wording's rarest words, given the number of texts that hold each word."""
+    known, wordings = vocabulary(), _wordings()
+    number = {w: i for i, w in enumerate(known)}
+    idf = np.array([math.log((n_texts + 1) / (in_texts.get(w, 0) + 1)) + 1e-6 for w in known])
+    shape = len(wordings), max(len(words) for _, _, words, _ in wordings)
+    ids, share, key, postings = np.full(shape, -1), np.zeros(shape), np.zeros(shape, bool), []
+    for i, (_, _, words, phrase) in enumerate(wordings):
+        own = np.array([number[w] for w in words])
+        ids[i, : len(own)], share[i, : len(own)] = own, idf[own] / idf[own].sum()
+        at = next(j for j in range(len(words)) if words[j : j + len(phrase)] == phrase)
+        key[i, at : at + len(phrase)] = True
+        postings += [(own[j], i, j) for j in np.argsort(-idf[own], kind="stable")[:RARE_WORDS]]
+    word, wording, position = np.array(sorted(postings)).T
+    least = np.ceil(AGREEING * np.bincount(wording)).astype(int)
+    first = np.searchsorted(word, np.arange(len(known) + 1))
+    return Index([w[0] for w in wordings], [w[1] for w in wordings], first, wording, position, least, ids, share, key)
 
 
 def _word_ids(words: Words, known: pa.Array) -> np.ndarray:
@@ -89,41 +106,38 @@ def _word_ids(words: Words, known: pa.Array) -> np.ndarray:
     return np.where(vocabulary_hash[order][at] == words.hash, order[at], -1)
 
 
-def places(ids: np.ndarray, words: Words, wording: Wording, number: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions at which the wording begins, and the weighted share of its words found there."""
-    want = np.array([number[w] for w in wording.words])
-    votes = [np.flatnonzero(ids == want[r]) - r for r in wording.rare]
-    start, count = np.unique(np.concatenate(votes), return_counts=True)
-    start = start[count >= math.ceil(AGREEING * len(wording.rare))]
-    key = start + wording.key_at
-    inside = (key >= 0) & (key + wording.key_size <= len(ids))
-    start, key = start[inside], key[inside]
-    same = words.text[key] == words.text[key + wording.key_size - 1]
-    for j in range(wording.key_size):
-        same &= ids[key + j] == want[wording.key_at + j]
-    start, key = start[same], key[same]
-    found = np.zeros(len(start))
-    for j, weight in enumerate(wording.weight):
-        at = np.clip(start + j, 0, len(ids) - 1)
-        found += weight * ((at == start + j) & (ids[at] == want[j]) & (words.text[at] == words.text[key]))
-    return key, found / sum(wording.weight)
-
-
-def _scan(column: str, index: list[Wording]):
-    known = vocabulary()
-    number = {w: i for i, w in enumerate(known)}
+def places(ids: np.ndarray, words: Words, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What stands in the texts: number of the wording, where its key phrase begins, and its share found there."""
+    size, longest = np.where(ids >= 0, np.diff(index.first)[ids], 0), index.words.shape[1]
+    at = np.repeat(np.arange(len(ids)), size)
+    posting = np.arange(len(at)) + np.repeat(index.first[ids] - (np.cumsum(size) - size), size)
+    # One number for the wording and its possible beginning, which may lie before the first word.
+    span = len(ids) + longest
+    place, agreeing = np.unique(index.wording[posting] * span + at - index.position[posting] + longest, return_counts=True)
+    place = place[agreeing >= index.least[place // span]]
+    wording, begin = place // span, place % span - longest
+    key = begin + index.key.argmax(axis=1)[wording]
+    inside = (key >= 0) & (key < len(ids))
+    wording, begin, key = wording[inside], begin[inside], key[inside]
+    at = begin[:, None] + np.arange(longest)
+    near = np.clip(at, 0, max(len(ids) - 1, 0))
+    same = (at == near) & (ids[near] == index.words[wording]) & (words.text[near] == words.text[key][:, None])
+    whole = (same | ~index.key[wording]).all(axis=1)
+    return wording[whole], key[whole], (same * index.share[wording]).sum(axis=1)[whole]
+
+
+def _scan(column: str, index: Index):
+    known = pa.array(vocabulary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, column):
                 words = find_words(part.column(column))
-                ids = _word_ids(words, pa.array(known))
+                wording, at, share = places(_word_ids(words, known), words, index)
+                text = words.text[at]
                 found: list[list[dict]] = [[] for _ in range(part.num_rows)]
-                for w in index:
-                    at, share = places(ids, words, w, number)
-                    text = words.text[at]
-                    for i, k, s in zip(text.tolist(), (at - words.first[text]).tolist(), share.tolist(), strict=True):
-                        found[i].append({"label": w.label, "phrase": w.base, "word": k, "share": min(1.0, s)})
+                for i, w, k, s in zip(text.tolist(), wording.tolist(), (at - words.first[text]).tolist(), share.tolist(), strict=True):
+                    found[i].append({"label": index.labels[w], "phrase": index.base[w], "word": k, "share": min(1.0, s)})
                 out = {n: part.column(i) for i, n in enumerate(part.schema.names)}
                 out["n_words"] = pa.array(np.diff(words.first), pa.int64())
                 out["licences"] = pa.array(found, pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("word", pa.int64()), ("share", pa.float64())])))

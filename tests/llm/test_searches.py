@@ -59,6 +59,23 @@ def test_licence_phrases(spark, odd_docs):
     assert labels == {100: {"cc-by", "reserved"}, 101: {"gpl"}, 102: {"mit"}, 103: set(), 104: {"cc-by", "cc-by-nc"}}
 
 
+def test_quoted_wordings(spark, odd_docs, invent):
+    # Made-up texts that quote every wording whole, without its first word, and in twos.
+    quotes = [text for _, text, _ in licences.WORDINGS]
+    texts = [f"{invent(i, 9)} {q.upper()}, {invent(i, 5)}" for i, q in enumerate(quotes)] + [q.split(" ", 1)[1] for q in quotes]
+    texts += [f"{a} {b}" for a, b in zip(quotes, quotes[1:])] + quotes
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    places = lambda w, phrase: {i for i in range(len(w)) if w[i : i + len(phrase)] == phrase}
+    for r in licences.scan_licences(docs).collect():
+        w, found = words_of(r.text), {(x.label, x.word): x.share for x in r.licences if not x.phrase}
+        for label, text, key in licences.WORDINGS:
+            at = next(iter(sorted(places(text.split(), key.split()))))
+            assert all(found[label, i + at] > 0.999 for i in places(w, text.split()))
+        for label, at in found:
+            assert any(at in places(w, key.split()) for own, _, key in licences.WORDINGS if own == label)
+    assert all(r.licences == [] for r in licences.scan_licences(odd_docs.where("coalesce(trim(text), '') = ''")).collect())
+
+
 def test_repetition_counts(spark, odd_docs, invent):
     line = invent(5, 12)
     docs = odd_docs.unionByName(spark.createDataFrame([(60, f"{line}\n{line}\r\n{line}\n#$% x", None, None), (61, invent(6, 400), None, None)], odd_docs.schema))
