@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.config import HOLDING_STATUSES, as_datetime
-from shelfscope.functions.timecols import ts_lit
+from shelfscope.config import HOLDING_STATUSES, MICROS_PER_HOUR, as_datetime
+from shelfscope.functions.timecols import micros_between, ts_lit
 from shelfscope.operators.batches import batches_in_stock
 from shelfscope.operators.replay import position
-from shelfscope.operators.sequence import large_key_cuts, ordered_scan
+from shelfscope.operators.sequence import large_key_cuts, ordered_scan, running_max_before
 from shelfscope.operators.stock import SERIES_KEYS, STORE, series_cuts, stock_as_of, stock_series
 from shelfscope.sources.tables import Tables
 
 #: Batches without an expiry date are used last.
 NO_EXPIRY = as_datetime("9999-12-31")
+#: Losses below the smallest amount that a batch can have are rounding.
+LEAST_LOSS = 0.001
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def usable_batches(t: Tables, at) -> DataFrame:
@@ -25,6 +28,11 @@ def usable_batches(t: Tables, at) -> DataFrame:
     return b.filter((b.amount > 0) & (b.expired_at.isNull() | (b.expired_at > ts_lit(as_datetime(at)))))
 
 
+def _expiry_turn() -> Column:
+    """Sorts batches by expiry, those without one last, then by id."""
+    return position(F.coalesce("expired_at", ts_lit(NO_EXPIRY)), F.col("batch_id"))
+
+
 def _queue(rows: DataFrame, order: list[str], ids: list[str], name: str, cuts: DataFrame | None) -> DataFrame:
     """Lay a product's amounts end to end: where each entry begins, and an entry without ids at the end."""
     x = ordered_scan(rows, ["product_id"], order, sums=["amount"], after=["amount"], cuts=cuts)
@@ -45,10 +53,7 @@ def allocate_batches(t: Tables, at) -> DataFrame:
     lines = t.order_items.filter(F.col("amount") > 0).join(holding, "order_id").select(
         "product_id", "order_id", "item_id", "amount", position(F.col("created_at"), F.col("order_id")).alias("turn")
     )
-    expiry = F.coalesce("expired_at", ts_lit(NO_EXPIRY))
-    batches = usable_batches(t, at).select(
-        "product_id", "batch_id", "amount", position(expiry, F.col("batch_id")).alias("turn")
-    )
+    batches = usable_batches(t, at).select("product_id", "batch_id", "amount", _expiry_turn().alias("turn"))
     line_cuts = large_key_cuts(lines, ["product_id"], "turn", t.large_key)
     batch_cuts = large_key_cuts(batches, ["product_id"], "turn", t.large_key)
     begins = _queue(lines, ["turn", "item_id"], ["order_id", "item_id"], "line", line_cuts).unionByName(
@@ -68,6 +73,14 @@ def allocate_batches(t: Tables, at) -> DataFrame:
     )
 
 
+def level_falls(t: Tables, at) -> DataFrame:
+    """Readings before an instant with ``fell``: how far the level fell since the last known one, else null."""
+    s = stock_series(t)
+    s = s.filter(s.ts < ts_lit(as_datetime(at)))
+    x = ordered_scan(s, SERIES_KEYS, ["log_id"], before=["level"], cuts=series_cuts(t))
+    return x.withColumn("fell", F.when(F.col("level") < F.col("before_level"), F.col("before_level") - F.col("level")))
+
+
 def stock_cover_days(t: Tables, at, days: int = 28) -> DataFrame:
     """Days that each series' stock lasts at its use over the last ``days`` days.
 
@@ -75,13 +88,9 @@ def stock_cover_days(t: Tables, at, days: int = 28) -> DataFrame:
     readings without a level are passed over. Reading a row twice changes nothing.
     """
     at = as_datetime(at)
-    s = stock_series(t)
-    s = s.filter(s.ts < ts_lit(at))
-    x = ordered_scan(s, SERIES_KEYS, ["log_id"], before=["level"], cuts=series_cuts(t))
-    fell = (F.col("level") < F.col("before_level")) & (F.col("ts") >= ts_lit(at - timedelta(days=days)))
-    per_series = x.groupBy(*SERIES_KEYS).agg(
+    per_series = level_falls(t, at).groupBy(*SERIES_KEYS).agg(
         F.max_by(F.struct("level"), "log_id").alias("last"),
-        F.coalesce(F.sum(F.when(fell, F.col("before_level") - F.col("level"))), F.lit(0.0)).alias("used"),
+        F.coalesce(F.sum(F.when(F.col("ts") >= ts_lit(at - timedelta(days=days)), F.col("fell"))), F.lit(0.0)).alias("used"),
     )
     level = F.col("last.level")
     return per_series.select(
@@ -109,3 +118,27 @@ def stock_reconciliation(t: Tables, at) -> DataFrame:
         "product_id", "store_id", side.alias("side"), "booked", "logged",
         (F.coalesce("logged", zero) - F.coalesce(F.col("booked").cast("double"), zero)).alias("difference"),
     )
+
+
+def expected_write_offs(t: Tables, at, days: int = 28) -> DataFrame:
+    """How much of each batch in stock will expire unused if stores go on using a product as they did.
+
+    A product's batches are used up one after the other, the first to expire first. By the expiry
+    of a batch, what it and the batches before it hold beyond the use until then is lost. The
+    losses up to a batch are therefore the greatest such excess so far, and a batch's own loss is
+    what it adds to them. A batch without an expiry date loses nothing.
+    """
+    at = as_datetime(at)
+    stores = stock_cover_days(t, at, days).filter(F.col("series") == STORE)
+    use = stores.groupBy("product_id").agg((F.sum("used") / F.lit(float(days))).alias("daily_use"))
+    batches = usable_batches(t, at).select("product_id", "batch_id", "expired_at", "amount", _expiry_turn().alias("turn"))
+    cuts = large_key_cuts(batches, ["product_id"], "turn", t.large_key)
+    x = ordered_scan(batches, ["product_id"], ["turn"], sums=["amount"], cuts=cuts).join(use, "product_id", "left")
+    usable_days = micros_between(ts_lit(at), F.col("expired_at")) / F.lit(float(MICROS_PER_DAY))
+    excess = F.col("sum_amount").cast("double") - F.coalesce("daily_use", F.lit(0.0)) * usable_days
+    x = running_max_before(x.withColumn("excess", excess), ["product_id"], "turn", "excess", cuts)
+    lost_before = F.greatest("max_before_excess", F.lit(0.0))
+    loss = F.least(F.coalesce(F.col("excess"), F.lit(0.0)) - lost_before, F.col("amount").cast("double"))
+    return x.select(
+        "batch_id", "product_id", "expired_at", "amount", F.when(loss >= LEAST_LOSS, loss).otherwise(0.0).alias("write_off")
+    )

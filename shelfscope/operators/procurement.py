@@ -11,6 +11,7 @@ from shelfscope.config import PROCUREMENT_DAY_OFFSET, Period, as_date
 from shelfscope.functions.numeric import cap
 from shelfscope.functions.timecols import date_lit
 from shelfscope.operators.stock import stock_availability
+from shelfscope.sources.sinks import materialize
 from shelfscope.sources.tables import Tables
 
 # Shelf-life unit codes: 8 years, 9 months, 10 and 12 days, 11 hours; others are unknown.
@@ -21,6 +22,8 @@ CAP_BANDS = ((3.0, 2.0), (15.0, 2.5), (30.0, 3.0))
 CAP_OTHERWISE = 3.5
 # Write-off gate: correct when pwo <= 10, or pwo <= 15 with rpr >= 200.
 PWO_LOW, PWO_HIGH, RPR_MIN = 10.0, 15.0, 200.0
+# A factor this close to 1 leaves purchases as they are.
+SAME_FACTOR = 1e-9
 
 
 def procurement_period(as_of: date, offset: timedelta = PROCUREMENT_DAY_OFFSET) -> Period:
@@ -152,8 +155,11 @@ def apply_corrections(hub_products: DataFrame, corrections: DataFrame) -> DataFr
     return keyed_update(hub_products, k, ["product_id"])
 
 
-def correction_history(t: Tables, as_ofs) -> DataFrame:
-    """Correction factor per (week, product) for many weekly runs in one plan."""
+def correction_history(t: Tables, as_ofs, psb: DataFrame | None = None) -> DataFrame:
+    """Correction factor per (week, product) for many weekly runs in one plan.
+
+    ``psb`` is the availability per (``pid``, product) if known, with ``pid`` the run's place in ``as_ofs``.
+    """
     from shelfscope.operators.trend import multi_period_psb
 
     as_ofs = [as_date(a) for a in as_ofs]
@@ -167,7 +173,9 @@ def correction_history(t: Tables, as_ofs) -> DataFrame:
     ).otherwise(F.col("l.nominal") * F.col("l.package_count"))
     sums = lines.groupBy("pid", "product_id").agg(F.sum("l.fact").alias("fact"), F.sum(ordered).alias("ordered"))
     supply = sums.select("pid", "product_id", F.when(F.col("ordered") != 0, F.lit(100.0) * F.col("fact") / F.col("ordered")).alias("supply"))
-    psb = multi_period_psb(t, [procurement_period(a) for a in as_ofs]).select("pid", "product_id", "psb")
+    if psb is None:
+        psb = multi_period_psb(t, [procurement_period(a) for a in as_ofs])
+    psb = psb.select("pid", "product_id", "psb")
     x = (
         wm.select("pid", "week_start", "product_id", "rpr", "pwo")
         .join(supply, ["pid", "product_id"], "left")
@@ -178,3 +186,33 @@ def correction_history(t: Tables, as_ofs) -> DataFrame:
     x = x.withColumn("estimate", availability_estimate_col()).withColumn("k_raw", raw_correction_col())
     x = x.withColumn("cap", correction_cap_col()).withColumn("k", cap(F.col("k_raw"), F.col("cap")))
     return x.select("week_start", "product_id", "k")
+
+
+def correction_effect(t: Tables, as_ofs) -> DataFrame:
+    """Availability, sale share and write-offs in the weeks before and after each weekly correction.
+
+    ``as_ofs`` are consecutive Mondays. Products are grouped by what the factor did to their purchases.
+    A mean of write-offs covers the products that report them in both weeks.
+    """
+    from shelfscope.operators.trend import multi_period_psb, multi_period_sale_availability
+
+    as_ofs = [as_date(a) for a in as_ofs]
+    weeks = [*as_ofs, as_ofs[-1] + timedelta(days=7)]
+    periods = [procurement_period(a) for a in weeks]
+    shares = multi_period_sale_availability(t, periods).select("pid", "product_id", "pv_ab")
+    measured = multi_period_psb(t, periods).select("pid", "product_id", "psb").join(shares, ["pid", "product_id"])
+    measured = materialize(t.spark, measured, "weekly_measures")
+    labels = F.broadcast(t.spark.createDataFrame([(i, a - timedelta(days=7)) for i, a in enumerate(weeks)], "pid int, week_start date"))
+    written_off = t.weekly_metrics.dropDuplicates(["product_id", "week_start"]).select("week_start", "product_id", "pwo")
+    week = measured.join(labels, "pid").join(written_off, ["week_start", "product_id"], "left").drop("pid")
+    after = week.select(F.date_sub("week_start", 7).alias("week_start"), "product_id", *[F.col(c).alias(f"{c}_after") for c in ("psb", "pv_ab", "pwo")])
+    k = correction_history(t, as_ofs, measured).filter(F.col("k").isNotNull())
+    change = F.when(F.abs(F.col("k") - 1) <= SAME_FACTOR, "KEPT").when(F.col("k") > 1, "RAISED").otherwise("LOWERED")
+    x = k.withColumn("change", change).join(week, ["week_start", "product_id"]).join(after, ["week_start", "product_id"])
+    both = F.col("pwo").isNotNull() & F.col("pwo_after").isNotNull()
+    return x.groupBy("week_start", "change").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.avg("psb").alias("psb_before"), F.avg("psb_after").alias("psb_after"),
+        F.avg("pv_ab").alias("pv_ab_before"), F.avg("pv_ab_after").alias("pv_ab_after"),
+        F.avg(F.when(both, F.col("pwo"))).alias("pwo_before"), F.avg(F.when(both, F.col("pwo_after"))).alias("pwo_after"),
+    )

@@ -349,7 +349,7 @@ SELECT h.hub_product_id, h.product_id, h.provider_id, h.is_active, h.is_actual,
 FROM hub_products h LEFT JOIN (SELECT product_id, k FROM final WHERE k IS NOT NULL) f ON f.product_id = h.product_id
 """
 
-_IN_STOCK = BATCH_STEPS + """,
+IN_STOCK_STEPS = BATCH_STEPS + """,
 in_stock AS (
     SELECT c.batch_id, c.product_id, c.storage_id, c.amount_value AS amount, c.expired_at
     FROM clean c JOIN form_errors f ON f.batch_id = c.batch_id LEFT JOIN customs g ON g.batch_id = c.batch_id
@@ -357,7 +357,7 @@ in_stock AS (
 )"""
 
 # Running totals of lines and batches, joined where their stretches overlap.
-ALLOCATE_BATCHES_SQL = _IN_STOCK + """,
+ALLOCATE_BATCHES_SQL = IN_STOCK_STEPS + """,
 supply AS (
     SELECT product_id, batch_id, sum(amount) OVER w - amount AS s, sum(amount) OVER w AS e
     FROM in_stock WHERE amount > 0 AND (expired_at IS NULL OR expired_at > TIMESTAMP '2024-04-29')
@@ -377,7 +377,7 @@ SELECT d.item_id, NULL, d.order_id, d.product_id, d.e - greatest(d.s, coalesce(t
 FROM demand d LEFT JOIN total t ON t.product_id = d.product_id WHERE d.e > coalesce(t.e, 0)
 """
 
-STOCK_RECONCILIATION_SQL = _IN_STOCK + """,
+STOCK_RECONCILIATION_SQL = IN_STOCK_STEPS + """,
 booked AS (SELECT product_id, storage_id AS store_id, sum(coalesce(amount, 0)) AS booked FROM in_stock GROUP BY ALL),
 logged AS (
     SELECT si.product_id, si.store_id, l.level AS logged

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators import demand as D
 from shelfscope.operators import orders as O
 from shelfscope.sources.sinks import new_output_dir, stored, write_table
 from shelfscope.sources.tables import Tables
@@ -195,3 +196,8 @@ def run_apply_item_changes(spark: SparkSession, path: str, output: str | None =
 def changed_items(spark: SparkSession, path: str) -> DataFrame:
     """The changed lines that the job of item changes wrote."""
     return spark.read.parquet(run_apply_item_changes(spark, path)["changed"])
+
+
+def suggest_products(spark: SparkSession, path: str, most: int = 10) -> DataFrame:
+    """Up to ``most`` further products for each draft order, by what other orders combine with its products."""
+    return D.suggest_products(Tables(spark, path), most)

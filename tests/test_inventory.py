@@ -7,7 +7,7 @@ import pytest
 from oracle import compare, duckdb_frame
 from pyspark.sql import functions as F
 
-from shelfscope.operators import availability_sql, inventory, procurement_sql
+from shelfscope.operators import availability_sql, inventory, planning_sql, procurement_sql
 from shelfscope.operators.batches import batches_in_stock
 from shelfscope.plans import availability, report_functions
 from shelfscope.sources.tables import Tables
@@ -22,6 +22,7 @@ def test_reports_do_not_depend_on_cut_keys(spark, request, which):
     for got, sql, key in (
         (inventory.allocate_batches(t, AT), procurement_sql.ALLOCATE_BATCHES_SQL, ["item_id", "batch_id"]),
         (inventory.stock_cover_days(t, AT), availability_sql.STOCK_COVER_DAYS_SQL, ["series", "product_id", "store_id"]),
+        (inventory.expected_write_offs(t, AT), planning_sql.EXPECTED_WRITE_OFFS_SQL, ["batch_id"]),
     ):
         assert compare(got.toPandas(), duckdb_frame(sql, folder), key) == []
 

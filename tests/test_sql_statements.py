@@ -5,8 +5,9 @@ import pytest
 from oracle import compare, duckdb_frame
 from shelfscope.operators import availability_sql as A
 from shelfscope.operators import orders_sql as O
+from shelfscope.operators import planning_sql as L
 from shelfscope.operators import procurement_sql as S
-from shelfscope.plans import availability, batches, inventory, orders, procurement, quality, quotes, report_functions
+from shelfscope.plans import availability, batches, inventory, orders, procurement, quality, quotes, report_functions, reports
 
 CASES = [
     (availability.active_assortment, A.ACTIVE_ASSORTMENT_SQL, ["product_id", "store_id"]),
@@ -45,6 +46,9 @@ CASES = [
     (inventory.allocate_batches, S.ALLOCATE_BATCHES_SQL, ["item_id", "batch_id"]),
     (inventory.stock_reconciliation, S.STOCK_RECONCILIATION_SQL, ["product_id", "store_id"]),
     (inventory.stock_cover_days, A.STOCK_COVER_DAYS_SQL, ["series", "product_id", "store_id"]),
+    (inventory.expected_write_offs, L.EXPECTED_WRITE_OFFS_SQL, ["batch_id"]),
+    (orders.suggest_products, L.SUGGEST_PRODUCTS_SQL, ["order_id", "rank_no"]),
+    (reports.correction_effect, L.CORRECTION_EFFECT_SQL, ["week_start", "change"]),
     (procurement.apply_corrections, S.APPLY_CORRECTIONS_SQL, ["hub_product_id"]),
 ]
 
