@@ -7,11 +7,14 @@ checkpoint instead of starting over.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.plans.inventory import DATA_END
 from shelfscope.sources.sinks import new_output_dir
 from shelfscope.sources.tables import Tables, table_location
-from shelfscope.streaming import batch_intake, order_lifecycle, sale_share, stock_level
+from shelfscope.streaming import batch_intake, order_lifecycle, reservations, sale_share, stock_level
 
 
 def table_glob(path: str, name: str) -> str:
@@ -45,6 +48,21 @@ def run_order_lifecycle(spark: SparkSession, path: str, source: str, output: str
     return order_lifecycle.order_lifecycle_table(spark, f"{out}/updates")
 
 
+def run_reservation_releases(
+    spark: SparkSession, path: str, source: str, output: str | None = None, delay: str = "24 hours", at: datetime = DATA_END
+) -> DataFrame:
+    """Return reserved orders to draft when their deadline passes, over command files under ``source``."""
+    t = Tables(spark, path)
+    out = output or new_output_dir(spark, "reservation_releases")
+    order_lifecycle.start_punctual_commands(spark, source, f"{out}/punctual", f"{out}/punctual-checkpoint", delay).awaitTermination()
+    at_us = (at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    order_lifecycle.start_order_lifecycle(
+        spark, f"{out}/punctual/commands/*", t.sales_orders, t.order_items, f"{out}/updates", f"{out}/checkpoint", delay,
+        reservations.releasing(at_us), reservations.UPDATES,
+    ).awaitTermination()
+    return reservations.released_reservations(spark, f"{out}/updates", t.sales_orders, at)
+
+
 def run_sale_shares(spark: SparkSession, path: str, source: str, output: str | None = None, delay: str = "2 days") -> DataFrame:
     """Run the daily sale share stream over snapshot files under ``source`` to completion."""
     out = output or new_output_dir(spark, "sale_share_stream")

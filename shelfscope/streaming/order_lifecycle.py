@@ -80,8 +80,8 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else int(v)
 
 
-def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Buffer new commands, apply those the watermark has passed, emit the order's state."""
+def take_in(frames: Iterator[pd.DataFrame], state: GroupState) -> tuple[dict | None, list]:
+    """The order's state with new commands buffered, and those that the watermark has passed, in order."""
     rows = [r for pdf in frames for r in pdf.to_dict("records")]
     if state.exists:
         s = json.loads(state.get[0])
@@ -98,7 +98,7 @@ def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
             "pending": [],
         }
     else:
-        return
+        return None, []
     seen = {p[1] for p in s["pending"]}
     for r in rows:
         if r["command_id"] not in seen:
@@ -107,6 +107,14 @@ def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     watermark_us = state.getCurrentWatermarkMs() * 1000
     ready = sorted(p for p in s["pending"] if p[0] <= watermark_us)
     s["pending"] = [p for p in s["pending"] if p[0] > watermark_us]
+    return s, ready
+
+
+def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Buffer new commands, apply those the watermark has passed, emit the order's state."""
+    s, ready = take_in(frames, state)
+    if s is None:
+        return
     for ts, _, action, item_id, nonzero in ready:
         apply_command(s, ts, action, item_id, nonzero)
     if s["pending"]:
@@ -181,9 +189,13 @@ def start_punctual_commands(
 
 
 def start_order_lifecycle(
-    spark: SparkSession, source: str, orders: DataFrame, items: DataFrame, output: str, checkpoint: str, delay: str = "24 hours"
+    spark: SparkSession, source: str, orders: DataFrame, items: DataFrame, output: str, checkpoint: str, delay: str = "24 hours",
+    advance=advance_order, columns: StructType = OUTPUT,
 ):
-    """Apply the punctual commands under ``source`` to their orders; returns the StreamingQuery."""
+    """Apply the punctual commands under ``source`` to their orders; returns the StreamingQuery.
+
+    ``advance`` takes one order's new commands and state, and gives rows of ``columns``.
+    """
     ship_package(spark)
     starts = frozen_copy(f"{output.rstrip('/')}-start", order_start_states(orders, items))
     # A second more than the delay: lateness is settled already, and the watermark counts in milliseconds.
@@ -201,7 +213,7 @@ def start_order_lifecycle(
         F.coalesce(F.col("item.amount") != 0, F.lit(False)).alias("item_nonzero"),
     )
     updates = cmds.join(starts, "order_id").groupBy("order_id").applyInPandasWithState(
-        advance_order, OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout
+        advance, columns, STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     return (
         updates.writeStream.outputMode("update")

@@ -69,6 +69,24 @@ def replay(orders: dict, items: dict, commands: list[dict]) -> dict:
     return out
 
 
+def expired_reservations(orders: dict, items: dict, commands: list[dict], at) -> set[tuple]:
+    """(order id, deadline, reserved at) of every reservation that a deadline ended: a made-up release takes its place."""
+    distinct, found = {c["command_id"]: c for c in commands if c["order_id"] in orders}, set()
+    per_order = {oid: [] for oid in orders}
+    for c in sorted(distinct.values(), key=lambda c: (c["ts"], c["command_id"])):
+        per_order[c["order_id"]].append(c)
+    for oid, waiting in per_order.items():
+        done = []
+        for c in [*waiting, None]:
+            s = replay({oid: orders[oid]}, items, done).get(oid, orders[oid])
+            limit, number = (at, 0) if c is None else (c["ts"], c["command_id"] - 0.5)
+            if s["status"] == "RESERVED" and s["reserved_until"] is not None and s["reserved_until"] <= limit:
+                found.add((oid, s["reserved_until"], s["status_updated_at"]))
+                done.append({"order_id": oid, "command_id": number, "action": "release", "ts": s["reserved_until"], "item": None})
+            done.append(c)
+    return found
+
+
 def _rounded(value, places: int):
     return None if value is None else value.quantize(Decimal(1).scaleb(-places), ROUND_HALF_EVEN)
 

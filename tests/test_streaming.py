@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from lifecycle_model import expired_reservations
 from shelfscope.operators.batches import batch_intake as batch_intake_operator
 from shelfscope.operators.replay import replay_order_commands
 from shelfscope.operators.stock import stock_as_of
@@ -50,6 +51,25 @@ def test_order_stream_equals_replay_however_arrivals_are_split(spark, sf, files)
     assert _states(got) == _states(replay_order_commands(Tables(spark, sf)))
 
 
+@pytest.mark.parametrize("which, files", [("sf", 7), ("odd", 1)])
+def test_expired_reservations_are_released(spark, request, which, files):
+    folder = request.getfixturevalue(which)
+    cmds = pq.read_table(f"{folder}/order_commands.parquet").sort_by([("received_at", "ascending"), ("command_id", "ascending")])
+    orders = {o["order_id"]: o for o in pq.read_table(f"{folder}/sales_orders.parquet").to_pylist()}
+    items = {}
+    for i in pq.read_table(f"{folder}/order_items.parquet").to_pylist():
+        items.setdefault(i["order_id"], {})[i["item_id"]] = i["amount"]
+    source, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    half = cmds.num_rows // 2
+    for part, rows in enumerate((cmds.slice(0, half), pa.concat_tables([cmds.slice(half), _end_marker(cmds)]))):
+        for i in range(files):
+            pq.write_table(rows.take(list(range(i, rows.num_rows, files))), os.path.join(source, f"part-{part}-{i:05d}.parquet"))
+        got = streams.run_reservation_releases(spark, folder, source, out)
+    rows = [tuple(r) for r in got.collect()]
+    want = expired_reservations(orders, items, cmds.to_pylist(), datetime(2024, 4, 29))
+    assert want and len(rows) == len(want) and set(rows) == want
+
+
 def test_late_commands_are_dropped_by_their_arrival(spark, sf):
     """With a delay of an hour, exactly the commands that fall behind an earlier arrival are left out."""
     cmds = pq.read_table(f"{sf}/order_commands.parquet").sort_by([("received_at", "ascending"), ("command_id", "ascending")])
