@@ -30,6 +30,20 @@ class Period:
         return cls(as_datetime(start), as_datetime(end))
 
 
+@dataclass(frozen=True)
+class Bounds:
+    """A time range whose bounds can be left out; a missing bound filters nothing."""
+
+    start: datetime | None
+    end: datetime | None
+
+    @classmethod
+    def of(cls, start: datetime | date | str | None, end: datetime | date | str | None) -> "Bounds | Period":
+        if start is not None and end is not None:
+            return Period.of(start, end)
+        return cls(*[None if x is None else as_datetime(x) for x in (start, end)])
+
+
 def as_datetime(value: datetime | date | str) -> datetime:
     if isinstance(value, datetime):
         return value

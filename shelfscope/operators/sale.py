@@ -6,10 +6,12 @@ sample counts) with integer division, so ties round half away from zero exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.config import SNAPSHOT_SLOT_SECONDS, Period
+from shelfscope.config import SNAPSHOT_SLOT_SECONDS, Bounds, Period
 from shelfscope.functions.numeric import is_true, not_true, round_ratio_units
 from shelfscope.functions.timecols import floor_hour_value, micros_between, ts_lit
 from shelfscope.operators.assortment import active_assortment, active_stores, live_products, with_store_count
@@ -31,17 +33,24 @@ def eligible_listings(t: Tables) -> DataFrame:
     )
 
 
-def sale_intervals(t: Tables, period: Period, corrected: bool = False) -> DataFrame:
+def _bound(value: datetime | None) -> Column:
+    return F.lit(None).cast("timestamp_ntz") if value is None else ts_lit(value)
+
+
+def sale_intervals(t: Tables, period: Period | Bounds, corrected: bool = False) -> DataFrame:
     """Eligible sale periods adjusted to the period, with their length in seconds.
 
     Periods that began before ``from`` start at the hour of ``from``; open periods and
     periods running past ``to`` end at the hour of ``to``; only rows then inside the period
     remain, and negative lengths are kept. ``corrected`` instead clips each period to the
     period (an open end read as ``to``) and keeps only non-empty results.
+
+    A missing bound cuts and filters nothing. Without ``to``, periods that began before ``from`` are
+    not moved to it, so they are left out. ``corrected`` needs both bounds.
     """
 
     def build() -> DataFrame:
-        start, end = ts_lit(period.start), ts_lit(period.end)
+        start, end = _bound(period.start), _bound(period.end)
         sp = t.sale_periods.distinct().join(eligible_listings(t), "item_id")
         s, e = F.col("start_ts"), F.col("end_ts")
         if corrected:
@@ -49,11 +58,15 @@ def sale_intervals(t: Tables, period: Period, corrected: bool = False) -> DataFr
             new_end = F.least(F.coalesce(e, end), end)
             keep = new_end > new_start
         else:
-            h_from, h_to = ts_lit(floor_hour_value(period.start)), ts_lit(floor_hour_value(period.end))
-            starts_before = (s < start) & (e.isNull() | (e > end) | ((e > start) & (e < end)))
+            h_from, h_to = (_bound(x and floor_hour_value(x)) for x in (period.start, period.end))
+            starts_before = (s < start) & ((e.isNull() & (s < end)) | (e > end) | ((e > start) & (e < end)))
             new_start = F.when(starts_before, h_from).otherwise(s)
             new_end = F.when((s < end) & (e.isNull() | (e > end)), h_to).otherwise(e)
-            keep = (new_start >= start) & (new_end <= end)
+            keep = F.lit(True)
+            if period.start is not None:
+                keep = keep & (new_start >= start)
+            if period.end is not None:
+                keep = keep & (new_end <= end)
         x = sp.select(
             "item_id",
             "product_id",
@@ -68,7 +81,7 @@ def sale_intervals(t: Tables, period: Period, corrected: bool = False) -> DataFr
     return t.memo(("sale_intervals", period, corrected), build)
 
 
-def sale_interval_rows(t: Tables, period: Period) -> DataFrame:
+def sale_interval_rows(t: Tables, period: Period | Bounds) -> DataFrame:
     x = sale_intervals(t, period)
     return x.select(
         "item_id", "product_id", "store_id", "orig_start_ts", "orig_end_ts", "start_ts", "end_ts",

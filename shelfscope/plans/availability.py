@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.config import DEFAULT_PERIOD, Period
+from shelfscope.config import DEFAULT_PERIOD, Bounds, Period
 from shelfscope.operators import assortment as A
 from shelfscope.operators import sale as S
 from shelfscope.operators import stock as K
@@ -88,8 +88,9 @@ def stockout_episodes(spark: SparkSession, path: str, to: datetime = datetime(20
     return K.stockout_episodes(Tables(spark, path), to)
 
 
-def sale_intervals(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
-    return S.sale_interval_rows(Tables(spark, path), _period(start, end))
+def sale_intervals(spark: SparkSession, path: str, start=DEFAULT_PERIOD.start, end=DEFAULT_PERIOD.end) -> DataFrame:
+    """Eligible sale periods adjusted to [start, end); None as a bound switches its filter off."""
+    return S.sale_interval_rows(Tables(spark, path), Bounds.of(start, end))
 
 
 def store_sale_share(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:

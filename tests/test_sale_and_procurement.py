@@ -121,3 +121,16 @@ def test_statement_text(spark, sf):
             assert r.request.endswith(f" where product_id = {r.product_id};")
             assert abs(float(r.request.split("= ")[1].split(" ")[0]) - r.k) <= 5e-7
 
+
+
+def test_a_missing_bound_filters_nothing(spark, sf):
+    from shelfscope.plans import availability
+
+    rows = lambda *bounds: {tuple(r)[:5]: (r.start_ts, r.end_ts) for r in availability.sale_intervals(spark, sf, *bounds).collect()}
+    start, end = datetime(2024, 4, 15), datetime(2024, 4, 22)
+    everything = rows(None, None)
+    assert all(cut == key[3:5] for key, cut in everything.items()) and any(cut[1] is None for cut in everything.values())
+    assert rows(start, None) == {k: v for k, v in everything.items() if v[0] >= start}
+    until = {k: (s, end if s < end and (e is None or e > end) else e) for k, (s, e) in everything.items()}
+    assert rows(None, end) == {k: v for k, v in until.items() if v[1] is not None and v[1] <= end}
+    assert 0 < len(rows()) < len(everything)
