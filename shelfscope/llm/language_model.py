@@ -2,8 +2,9 @@
 
 The model is a trie of byte contexts with counts of what followed them. A byte is predicted
 from the longest known context; one never seen there costs an escape to the next shorter
-context, where the bytes already ruled out no longer compete. Contexts are kept if they
-make up a stated share of the text, so the trie has a fixed greatest size.
+context, where the bytes already ruled out no longer compete. The longest contexts are looked up in
+each task if they make up a stated share of the text, so the table there has a fixed greatest size;
+the probabilities after all others are joined.
 
 A plain score by word frequencies stands beside it. Frequent words are looked up in each
 task, the counts of all others are joined.
@@ -25,7 +26,7 @@ from shelfscope.session import ship_package
 
 #: Bytes of the longest context.
 ORDER = 3
-#: A context is kept if it precedes at least this share of all bytes.
+#: A longest context is looked up in the tasks if it precedes at least this share of all bytes.
 CONTEXT_SHARE = 2.0**-16
 #: A word is looked up in the tasks if it makes up at least this share of all words.
 WORD_SHARE = 2.0**-22
@@ -71,8 +72,26 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind)), pa.array(key), pa.array(n)], names=["word", "key", "n"])
 
 
+def _after_unseen(seen: np.ndarray, count: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Probabilities after an escape from contexts that have ``seen`` some bytes, by the next shorter ones' ``count`` and ``after``."""
+    left = np.where(seen, 0, count)
+    new = (left > 0).sum(axis=1)
+    room = left.sum(axis=1) + new
+    scale = np.where(room > 0, room, 1)[:, None]
+    escaped = np.where(room > 0, new / scale[:, 0], 1.0)[:, None] * after
+    return np.where(left > 0, left / scale, escaped)
+
+
+def _logs(count: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """log10 probabilities of all bytes after contexts, from what followed them and what comes after an escape."""
+    seen = count > 0
+    kinds = seen.sum(axis=1)[:, None]
+    share = count.sum(axis=1)[:, None] + kinds
+    return np.log10(np.maximum(np.where(seen, count / share, kinds / share * after), 1e-300)).astype(np.float32)
+
+
 class Trie:
-    """log10 probabilities of every byte after every kept context."""
+    """log10 probabilities of every byte after every context of ``levels``."""
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
         """``levels[k]``: contexts of k bytes with the bytes that followed them and how often."""
@@ -83,24 +102,18 @@ class Trie:
             count = np.zeros((len(keys), 256))
             count[which, symbol] = n
             seen = count > 0
-            total, kinds = count.sum(axis=1), seen.sum(axis=1)
             if below is None:  # what no context has seen is equally likely
-                after = np.repeat(1.0 / np.maximum(256 - kinds, 1)[:, None], 256, axis=1)
+                after = np.repeat(1.0 / np.maximum(256 - seen.sum(axis=1), 1)[:, None], 256, axis=1)
             else:
                 parent = below["row"][keys & ((1 << 8 * (k - 1)) - 1)]
-                left = np.where(seen, 0, below["count"][parent])
-                new = (left > 0).sum(axis=1)
-                room = left.sum(axis=1) + new
-                scale = np.where(room > 0, room, 1)[:, None]
-                escaped = np.where(room > 0, new / scale[:, 0], 1.0)[:, None] * below["after"][parent]
-                after = np.where(left > 0, left / scale, escaped)
-            share = (total + kinds)[:, None]
-            tables.append(np.log10(np.maximum(np.where(seen, count / share, kinds[:, None] / share * after), 1e-300)).astype(np.float32))
+                after = _after_unseen(seen, below["count"][parent], below["after"][parent])
+            tables.append(_logs(count, after))
             row = np.full(1 << 8 * k, -1, np.int32)
             row[keys] = np.arange(len(keys))
             self.at.append(np.where(row >= 0, row + rows, -1).astype(np.int32))
             rows += len(keys)
-            below = {"row": row, "count": count, "after": after}
+            below = {"row": row, "count": count, "after": after, "logs": tables[-1]}
+        self.longest = below
         self.table = np.concatenate(tables).reshape(-1)
 
     def score(self, gram: np.ndarray) -> np.ndarray:
@@ -114,19 +127,39 @@ class Trie:
         return self.table[row.astype(np.int64) * 256 + symbol]
 
 
-def _levels(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The kept contexts of each length with what followed them, from counts (key, n) of grams."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
+def _levels(counts: DataFrame, rare: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The contexts of each length with what followed them, from counts (key, n) of grams; of the longest, those not ``rare``."""
     out = []
     for k in range(ORDER + 1):
-        followed = counts.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        followed = followed.withColumn("context", F.shiftright("key", 8))
-        kept = followed.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= CONTEXT_SHARE * total).drop("total")
-        found = followed.join(kept, "context").select("context", F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n").toArrow()  # at most 2**16 contexts
+        found = counts.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
+        found = found.withColumn("context", F.shiftright("key", 8))
+        if k == ORDER:
+            found = found.join(rare, "context", "left_anti")
+        found = found.select("context", F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n").toArrow()  # at most 2**16 contexts
         out.append(tuple(found.column(c).to_numpy() for c in ("context", "symbol", "n")))
     return out
 
 
+def _corrected(shared):
+    """(context, more): what each rare context adds to the log10 probability of each byte after the next shorter one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below = Trie(shared.value[0][:ORDER]).longest
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                context, followed = part.column("context"), part.column("followed")
+                count = np.zeros((part.num_rows, 256))
+                symbol, n = (x.to_numpy() for x in followed.flatten().flatten())
+                count[np.repeat(np.arange(part.num_rows), followed.value_lengths().to_numpy()), symbol] = n
+                parent = below["row"][context.to_numpy() & ((1 << 8 * (ORDER - 1)) - 1)]
+                more = _logs(count, _after_unseen(count > 0, below["count"][parent], below["after"][parent])) - below["logs"][parent]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * 256), pa.array(more.reshape(-1)))
+                yield pa.RecordBatch.from_arrays([context, lists], names=["context", "more"])
+
+    return run
+
+
 def _scored(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, known, gain = shared.value
@@ -135,6 +168,8 @@ def _scored(shared):
             for part in slices(batch):
                 gram, at = grams(part.column("text"))
                 total = np.concatenate([[0], np.cumsum(trie.score(gram), dtype=np.float64)])
+                open_ = trie.at[ORDER][gram >> np.uint32(8)] < 0
+                opened = np.concatenate([[0], np.cumsum(open_)])[at].astype(np.int32)
                 words = find_words(part.column("text"), VISIBLE)
                 keys = words.hash.view(np.int64)
                 place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -147,6 +182,7 @@ def _scored(shared):
                     "n_frequent": pa.array(np.bincount(words.text[found], minlength=rows)),
                     "gain": pa.array(np.bincount(words.text[found], gain[place[found]], rows).astype(np.float64)),
                     "rare": rare,
+                    "open": pa.ListArray.from_arrays(pa.array(opened), pa.array(gram[open_].astype(np.int64))),
                     "score": pa.array(total[at[1:]] - total[at[:-1]]),
                 }
                 yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
@@ -172,21 +208,29 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     end = words.where(F.col("key") == END_TOKEN).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     often = words.where((F.col("n") >= WORD_SHARE * tokens) & (F.col("key") != END_TOKEN)).toArrow().sort_by("key")  # at most 2**22 words
     known, n = (np.append(often.column(c).to_numpy(), v) for c, v in (("key", 2**63 - 1), ("n", 0)))
-    levels = _levels(counts.where("not word"))
+    followed = counts.where("not word").select("key", "n", F.shiftright("key", 8).alias("context"))
+    size = followed.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rare_contexts = followed.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") < CONTEXT_SHARE * size).select("context")
+    levels = _levels(followed, rare_contexts)
     if not len(levels[0][0]):
         levels = [(np.zeros(1, np.int64), np.array([END]), np.array([1]))] + [(np.empty(0, np.int64),) * 3] * ORDER
     shared = spark.sparkContext.broadcast((levels, known, np.log10(n + 1.0)))
-    docs = docs.drop("score", "n_tokens", "n_known", "base_score", "train_tokens", "n_frequent", "gain", "rare", "more", "n_rare")
+    docs = docs.drop("score", "n_tokens", "n_known", "base_score", "train_tokens", "n_frequent", "gain", "rare", "more", "n_rare", "open", "longer")
     kept = [f for f in docs.schema.fields if f.name != "text"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_tokens bigint, n_frequent bigint, gain double, rare array<bigint>, score double"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_tokens bigint, n_frequent bigint, gain double, rare array<bigint>, open array<bigint>, score double"])
     scored = written(docs.mapInArrow(_scored(shared), schema).withColumn("_row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("_row", F.explode("rare").alias("key")).join(words, "key").groupBy("_row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("n_rare"))
+    followed = followed.join(rare_contexts, "context").groupBy("context").agg(F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")).alias("followed"))  # at most 256 bytes
+    after_rare = followed.mapInArrow(_corrected(shared), "context bigint, more array<float>")
+    places = scored.select("_row", F.explode("open").alias("gram")).withColumn("context", F.shiftright("gram", 8))
+    longer = places.join(after_rare, "context").groupBy("_row").agg(F.sum(F.col("more")[F.col("gram").bitwiseAND(F.lit(255)).cast("int")].cast("double")).alias("longer"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(rare, "_row", "left").withColumns({
+    return scored.drop("rare", "open").join(rare, "_row", "left").join(longer, "_row", "left").withColumns({
+        "score": F.col("score") + zero("longer"),
         "n_known": F.col("n_frequent") + zero("n_rare") + F.lit(int(end > 0)),
         "base_score": F.col("gain") + zero("more") + float(np.log10(end + 1)) - F.col("n_tokens") * float(np.log10(tokens + kinds + 1)),
         "train_tokens": F.lit(tokens).cast("long"),
-    }).drop("_row", "n_frequent", "n_rare", "gain", "more")
+    }).drop("_row", "n_frequent", "n_rare", "gain", "more", "longer")
 
 
 def document_scores(spark: SparkSession, path: str) -> DataFrame:

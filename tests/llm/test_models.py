@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from shelfscope.llm import language_model
 from shelfscope.llm.language_model import ORDER, Trie, grams, score_texts
 from shelfscope.llm.toxicity import THRESHOLD, fit, score_toxicity
 
@@ -49,6 +50,15 @@ def test_scores_equal_a_plain_model(spark, odd_docs, invent):
     assert score_texts(odd_docs.limit(0), known).count() == 0
 
 
+def test_rare_contexts_count_too(spark, invent, monkeypatch):
+    monkeypatch.setattr(language_model, "CONTEXT_SHARE", 0.01)  # nearly all contexts are rarer
+    learn = [invent(i, 12) for i in range(8)]
+    known = spark.createDataFrame([(t,) for t in learn], "text string")
+    docs = spark.createDataFrame([(learn[0],), (invent(3, 5) + invent(99, 9),), (None,)], "text string")
+    for r in score_texts(docs.withColumn("copy", docs["text"]), known).collect():
+        assert abs(r.score - plain_ppm(learn, r["copy"] or "")) < 1e-3
+
+
 def test_probabilities_add_up_to_one():
     gram, _ = grams(pa.array(["abracadabra", "abba", "", None]))
     levels = []
