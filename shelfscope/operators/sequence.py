@@ -68,16 +68,22 @@ def next_in_order(
     carry: Sequence[str],
     cuts: DataFrame | None = None,
     drop_repeats: bool = False,
+    tasks: int | None = None,
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``next_<c>`` for each ``c`` in ``carry``: its value on the next row of the key.
 
     Keys and ``order`` must be non-null, so joins stay plain equi-joins that reuse the
     window's partitioning. Rows are ordered by ``order``. With ``drop_repeats``, rows repeating an
-    ``order`` value within a key are kept once; repeats must be identical copies.
+    ``order`` value within a key are kept once; repeats must be identical copies. ``tasks``
+    sets the number of tasks, so that what each one sorts doesn't grow with the table. ``large``
+    holds the rows of all keys with cuts; where it is cheap to read, it saves scanning ``df`` twice.
     """
     keys = list(keys)
     d = in_parts(df, F.col(order), cuts)
     part = keys if cuts is None else keys + [_B]
+    if tasks:
+        d = d.repartition(tasks, *part)
     w = Window.partitionBy(*part).orderBy(order)
     if drop_repeats:
         d = d.withColumn("_prev_order", F.lag(order).over(w)).filter(
@@ -89,12 +95,13 @@ def next_in_order(
     if cuts is None:
         return d.withColumnsRenamed({f"_in_{c}": f"next_{c}" for c in carry}).drop(_B, "_last_in_bucket")
 
-    heads = d.filter(F.col(_B).isNotNull()).groupBy(*part).agg(
+    of_parts = d if large is None else in_parts(large, F.col(order), cuts)
+    heads = of_parts.filter(F.col(_B).isNotNull()).groupBy(*part).agg(
         F.min_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order)).alias("_head")
     )
     wb = Window.partitionBy(*keys).orderBy(_B)
     heads = heads.withColumn("_next_head", F.lead("_head").over(wb)).drop("_head")
-    h = heads.alias("_h")
+    h = (heads if large is None else F.broadcast(heads)).alias("_h")
     joined = d.alias("_d").join(h, _equal_on("_d", "_h", part), "left")
     out_cols = [F.col(f"_d.{c}") for c in d.columns if not c.startswith("_in_")]
     nexts = [

@@ -21,13 +21,45 @@ from shelfscope.operators.assortment import (
     store_unit_threshold,
     with_store_count,
 )
-from shelfscope.operators.sequence import asof_sums, in_parts, large_key_cuts, next_in_order, ordered_scan
+from shelfscope.operators.sequence import asof_sums, in_parts, large_key_cuts, next_in_order
 from shelfscope.sources.sinks import materialize
 from shelfscope.sources.tables import Tables
 
 SERIES_KEYS = ["series", "product_id", "store_key"]
 STORE = "STORE"
 HUB = "HUB"
+#: About how many log rows one task sorts.
+TASK_ROWS = 250_000
+
+
+def _in_series(t: Tables, rows: DataFrame, few: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the series of their ``item_id`` or ``hub_product_id``; others are dropped.
+
+    ``few`` names products to keep, so few that their listings can be sent to every task.
+    """
+    known = t.products.select("product_id")
+    listings = t.store_items.select("item_id", "product_id", "store_id").join(known, "product_id", "left_semi")
+    hubs = t.hub_products.select("hub_product_id", "product_id").join(known, "product_id", "left_semi")
+    if few is not None:
+        listings, hubs = (F.broadcast(x.join(F.broadcast(few), "product_id", "left_semi")) for x in (listings, hubs))
+    payload = [c for c in rows.columns if c not in ("item_id", "hub_product_id")]
+    store = (
+        rows.filter(rows.item_id.isNotNull())
+        .join(listings, "item_id")
+        .select(F.lit(STORE).alias("series"), "product_id", "store_id", *payload)
+    )
+    hub = (
+        rows.filter(rows.item_id.isNull() & rows.hub_product_id.isNotNull())
+        .join(hubs, "hub_product_id")
+        .select(F.lit(HUB).alias("series"), "product_id", F.lit(None).cast("long").alias("store_id"), *payload)
+    )
+    return store.unionByName(hub).withColumn(
+        "store_key", F.coalesce(F.col("store_id"), F.lit(-1).cast("long"))
+    )
+
+
+def _readings(t: Tables) -> DataFrame:
+    return t.stock_log.select("log_id", "item_id", "hub_product_id", "ts", "level")
 
 
 def stock_series(t: Tables) -> DataFrame:
@@ -36,43 +68,40 @@ def stock_series(t: Tables) -> DataFrame:
     Columns: series, product_id, store_id (NULL for the hub), store_key (non-null key),
     log_id, ts, level. Repeated rows are still present.
     """
+    return t.memo("stock_series", lambda: _in_series(t, _readings(t)))
 
-    def build() -> DataFrame:
-        log = t.stock_log.select("log_id", "item_id", "hub_product_id", "ts", "level")
-        known = t.products.select("product_id")
-        listings = t.store_items.select("item_id", "product_id", "store_id").join(known, "product_id", "left_semi")
-        hubs = t.hub_products.select("hub_product_id", "product_id").join(known, "product_id", "left_semi")
-        store = (
-            log.filter(log.item_id.isNotNull())
-            .join(listings, "item_id")
-            .select(F.lit(STORE).alias("series"), "product_id", "store_id", "log_id", "ts", "level")
-        )
-        hub = (
-            log.filter(log.item_id.isNull() & log.hub_product_id.isNotNull())
-            .join(hubs, "hub_product_id")
-            .select(
-                F.lit(HUB).alias("series"),
-                "product_id",
-                F.lit(None).cast("long").alias("store_id"),
-                "log_id",
-                "ts",
-                "level",
-            )
-        )
-        return store.unionByName(hub).withColumn(
-            "store_key", F.coalesce(F.col("store_id"), F.lit(-1).cast("long"))
-        )
 
-    return t.memo("stock_series", build)
+def large_product_series(t: Tables) -> DataFrame | None:
+    """The part of ``stock_series`` whose products have very many rows; None without such products.
+
+    Rows are counted by listing before they are mapped, so the log itself is not moved.
+    """
+
+    def build() -> DataFrame | None:
+        if log_rows(t) <= t.large_key:
+            return None
+        log = t.stock_log
+        hub = F.when(log.item_id.isNull(), log.hub_product_id).alias("hub_product_id")
+        sizes = _in_series(t, log.groupBy("item_id", hub).agg(F.count(F.lit(1)).alias("n")))
+        large = sizes.groupBy("product_id").agg(F.sum("n").alias("n")).filter(F.col("n") > t.large_key)
+        large = materialize(t.spark, large.select("product_id"), "large_products")
+        return None if large.isEmpty() else _in_series(t, _readings(t), large)
+
+    return t.memo("large_product_series", build)
+
+
+def log_rows(t: Tables) -> int:
+    """Number of rows of the stock log, read off the files' footers."""
+    return t.memo("log_rows", t.stock_log.count)
 
 
 def product_cuts(t: Tables) -> DataFrame | None:
     """Where the log of each product with very many rows is cut, in microseconds."""
 
     def build() -> DataFrame | None:
-        if t.stock_log.count() <= t.large_key:  # read off the files' footers
+        s = large_product_series(t)
+        if s is None:
             return None
-        s = stock_series(t)
         return large_key_cuts(s.select("product_id", to_micros(s.ts).alias("at")), ["product_id"], "at", t.large_key)
 
     return t.memo("product_cuts", build)
@@ -82,9 +111,8 @@ def series_cuts(t: Tables) -> DataFrame | None:
     """Where each series with very many rows is cut, by ``log_id``."""
 
     def build() -> DataFrame | None:
-        if product_cuts(t) is None:  # a series has no more rows than its product
-            return None
-        return large_key_cuts(stock_series(t), SERIES_KEYS, "log_id", t.large_key)
+        s = large_product_series(t)  # a series has no more rows than its product
+        return None if s is None else large_key_cuts(s, SERIES_KEYS, "log_id", t.large_key)
 
     return t.memo("series_cuts", build)
 
@@ -104,6 +132,8 @@ def level_changes(t: Tables) -> DataFrame:
             ["ts"],
             cuts=series_cuts(t),
             drop_repeats=True,
+            tasks=-(-log_rows(t) // TASK_ROWS),
+            large=large_product_series(t),
         )
 
     return t.memo("level_changes", build)
@@ -137,37 +167,32 @@ def _thresholds(t: Tables) -> DataFrame:
 
 def series_levels(t: Tables) -> DataFrame:
     """Distinct log rows with the time of the series' next row and the series' threshold."""
-    x = level_changes(t).join(_thresholds(t), SERIES_KEYS, "left")
-    return x.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(1.0)))
+    return _with_threshold(t, level_changes(t))
+
 
+def _with_threshold(t: Tables, rows: DataFrame) -> DataFrame:
+    return rows.join(_thresholds(t), SERIES_KEYS, "left").withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(1.0)))
 
-def period_rows(t: Tables, period: Period) -> DataFrame:
-    """What a period's reports need of the stock log, written in one pass over it.
 
-    These are the rows below threshold that touch the period (``is_out``, ends cut at ``to``), and
-    each series' last reading before ``to`` (``is_last``): few beside the log, so outages, gap fills
-    and availability all read them instead of the log.
+def outage_rows(t: Tables, period: Period) -> DataFrame:
+    """Rows below threshold touching the period, ends cut at ``to``; reversed rows dropped.
+
+    They are few beside the log, so they are written once and all reports of the period read them.
     """
 
     def build() -> DataFrame:
         start, end = ts_lit(period.start), ts_lit(period.end)
-        lc = series_levels(t)
-        rows = ordered_scan(lc.filter(lc.ts < end), SERIES_KEYS, ["log_id"], after=["log_id"], cuts=series_cuts(t))
+        lc = level_changes(t)
         until = F.coalesce("next_ts", end)
-        is_out = F.coalesce(F.col("level") < F.col("threshold"), F.lit(False)) & (until >= start) & (F.least(until, end) >= F.col("ts"))
-        rows = rows.withColumns({"is_out": is_out, "is_last": F.col("after_log_id").isNull()}).filter("is_out OR is_last")
+        touching = lc.filter((lc.ts < end) & (until >= start) & (F.least(until, end) >= lc.ts))
+        rows = _with_threshold(t, touching).filter("level < threshold")
         return materialize(
             t.spark,
-            rows.select(*SERIES_KEYS, "store_id", "log_id", F.col("ts").alias("start_ts"), F.least(until, end).alias("end_ts"), "level", "is_out", "is_last"),
-            "period_rows",
+            rows.select(*SERIES_KEYS, "store_id", "log_id", F.col("ts").alias("start_ts"), F.least(until, end).alias("end_ts")),
+            "outage_rows",
         )
 
-    return t.memo(("period_rows", period), build)
-
-
-def outage_rows(t: Tables, period: Period) -> DataFrame:
-    """Rows below threshold touching the period, ends cut at ``to``; reversed rows dropped."""
-    return period_rows(t, period).filter("is_out")
+    return t.memo(("outage_rows", period), build)
 
 
 def store_stockouts(t: Tables, period: Period) -> DataFrame:
@@ -185,15 +210,13 @@ def hub_stockouts(t: Tables, period: Period) -> DataFrame:
 def _last_readings(t: Tables, at) -> tuple[DataFrame, DataFrame]:
     """Per store series and per product hub series, the reading with the highest log_id before ``at``.
 
-    A partial aggregate over the mapped log: a hot series is combined map-side.
+    The log is reduced to one reading of each listing and hub row before it is mapped.
     """
-    s = stock_series(t)
-    s = s.filter(s.ts < ts_lit(at))
-    last = s.groupBy(*SERIES_KEYS).agg(F.max_by(F.struct("level", "ts"), F.col("log_id")).alias("r"))
-    return _by_side(last.select(*SERIES_KEYS, "r.level", "r.ts"))
-
-
-def _by_side(last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    log = t.stock_log.filter(t.stock_log.ts < ts_lit(at))
+    hub = F.when(log.item_id.isNull(), log.hub_product_id).alias("hub_product_id")
+    latest = log.groupBy("item_id", hub).agg(F.max("log_id").alias("log_id"), F.max_by(F.struct("level", "ts"), F.col("log_id")).alias("r"))
+    last = _in_series(t, latest).groupBy(*SERIES_KEYS).agg(F.max_by("r", "log_id").alias("r"))
+    last = last.select(*SERIES_KEYS, "r.level", "r.ts")
     store = last.filter(last.series == STORE).select(
         "product_id", F.col("store_key").alias("store_id"), F.col("level").alias("store_level"), F.col("ts").alias("store_ts")
     )
@@ -220,7 +243,7 @@ def pair_fill_flags(t: Tables, period: Period, corrected: bool = False) -> DataF
 
     def build() -> DataFrame:
         start = ts_lit(period.start)
-        store_last, hub_last = _by_side(period_rows(t, period).filter("is_last").withColumnRenamed("start_ts", "ts"))
+        store_last, hub_last = _last_readings(t, period.end)
         o = outage_rows(t, period)
         outs = o.groupBy("product_id", "store_key").agg(
             F.max(F.when(o.series == STORE, F.lit(True))).alias("_so"),

@@ -50,6 +50,18 @@ def test_cutting_hot_keys_changes_nothing(spark, sf):
     assert compare(bucketed, plain, ["product_id"]) == []
 
 
+def test_each_task_sorts_a_fixed_share_of_the_log(spark, sf, monkeypatch):
+    monkeypatch.setattr(stock, "TASK_ROWS", 2000)
+    t = Tables(spark, sf)
+    assert stock.level_changes(t).rdd.getNumPartitions() == -(-t.stock_log.count() // 2000)
+
+
+def test_a_log_with_hot_keys_is_sorted_once(spark, sf):
+    changes = stock.level_changes(Tables(spark, sf, large_key=300))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [lag(") == 1
+
+
 def test_psb_rejects_empty_period():
     with pytest.raises(ValueError):
         Period(datetime(2024, 4, 22), datetime(2024, 4, 15))
