@@ -193,6 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(docs.select("doc_id", "text"), tokenizer, SEQUENCE_TOKENS, END_ID)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("text_tokens").alias("doc_tokens"))
+    summed = written(summed, "token-pieces")  # so that no task keeps a second Python process beside the tokenizer's
     return pack(summed).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from shelfscope.llm import packing
 from shelfscope.llm.packing import pack, pack_documents, solve_patterns
 from shelfscope.llm.tokens import token_pieces
 
@@ -53,3 +54,10 @@ def test_odd_documents_are_packed_whole(spark, odd_docs):
     packed = pack_documents(odd_docs, FILE)
     assert packed.where("start = 0").count() == odd_docs.count()
     assert packed.where("doc_id in (0, 1, 2)").select("length", "doc_tokens").distinct().collect() == [(1, 1)]
+
+
+def test_packing_starts_from_written_pieces(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(packing, "pack", lambda pieces: given.append(pieces) or pieces.selectExpr("*", "0 AS sequence_id", "0 AS offset"))
+    packing.pack_documents(spark.createDataFrame([(1, "a few words")], "doc_id long, text string"))
+    assert "MapInArrow" not in given[0]._jdf.queryExecution().executedPlan().toString()
