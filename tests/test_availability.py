@@ -157,3 +157,10 @@ def test_splitting_a_log_row_changes_nothing(spark):
     base = _psb(spark, [(1, 6, 0.0), (1, 18, 5.0)], [(0, 5.0), (12, 0.0)])
     split = _psb(spark, [(1, 6, 0.0), (1, 9, 0.0), (1, 18, 5.0)], [(0, 5.0), (12, 0.0)])
     assert split == base
+
+
+def test_last_readings_do_not_sort_the_log(spark):
+    t = _tables(spark, [(1, 6, 3.0), (1, 18, None)], [(0, 5.0), (12, 0.0)])
+    last = stock.stock_as_of(t, DAY.end)
+    assert [tuple(r) for r in last.collect()] == [(10, 1, None, datetime(2024, 1, 1, 18), 0.0, datetime(2024, 1, 1, 12))]
+    assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
