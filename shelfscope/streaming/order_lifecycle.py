@@ -45,6 +45,9 @@ OUTPUT = StructType(
     ]
 )
 STATE = StructType([StructField("blob", StringType())])
+#: Commands reach an order's Python function as JSON, and its updates come back so: pandas converts
+#: each column of each order apart, which would take most of the stream's time.
+ROW = StructType([StructField("row", StringType())])
 
 
 def apply_command(s: dict, ts: int, action: str, item_id, item_nonzero) -> None:
@@ -76,21 +79,17 @@ def apply_command(s: dict, ts: int, action: str, item_id, item_nonzero) -> None:
     s["updated"] = ts
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else int(v)
-
-
 def take_in(frames: Iterator[pd.DataFrame], state: GroupState) -> tuple[dict | None, list]:
     """The order's state with new commands buffered, and those that the watermark has passed, in order."""
-    rows = [r for pdf in frames for r in pdf.to_dict("records")]
+    rows = [json.loads(r) for pdf in frames for r in pdf["row"]]
     if state.exists:
         s = json.loads(state.get[0])
     elif rows:
         r0 = rows[0]
         s = {
             "status": r0["status"],
-            "updated": _none(r0["status_updated_us"]),
-            "deadline": _none(r0["reserved_until_us"]),
+            "updated": r0["status_updated_us"],
+            "deadline": r0["reserved_until_us"],
             "blocked": bool(r0["blocked"]),
             "items": json.loads(r0["items_json"] or "{}"),
             "acc": 0,
@@ -103,13 +102,18 @@ def take_in(frames: Iterator[pd.DataFrame], state: GroupState) -> tuple[dict | N
     for r in rows:
         if r["command_id"] not in seen:
             seen.add(r["command_id"])
-            s["pending"].append([int(r["ts_us"]), int(r["command_id"]), r["action"], r["item_id"] if isinstance(r["item_id"], str) else None, r["item_nonzero"]])
+            s["pending"].append([r["ts_us"], r["command_id"], r["action"], r["item_id"], r["item_nonzero"]])
     watermark_us = state.getCurrentWatermarkMs() * 1000
     ready = sorted(p for p in s["pending"] if p[0] <= watermark_us)
     s["pending"] = [p for p in s["pending"] if p[0] > watermark_us]
     return s, ready
 
 
+def update_row(**columns) -> pd.DataFrame:
+    """An order's update as its function returns it."""
+    return pd.DataFrame({"row": [json.dumps(columns)]})
+
+
 def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Buffer new commands, apply those the watermark has passed, emit the order's state."""
     s, ready = take_in(frames, state)
@@ -120,18 +124,14 @@ def advance_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     if s["pending"]:
         state.setTimeoutTimestamp(min(p[0] for p in s["pending"]) // 1000 + 1)
     state.update((json.dumps(s),))
-    yield pd.DataFrame(
-        [
-            {
-                "order_id": int(key[0]),
-                "status": s["status"],
-                "status_updated_us": s["updated"],
-                "reserved_until_us": s["deadline"],
-                "n_accepted": s["acc"],
-                "n_rejected": s["rej"],
-                "n_pending": len(s["pending"]),
-            }
-        ]
+    yield update_row(
+        order_id=int(key[0]),
+        status=s["status"],
+        status_updated_us=s["updated"],
+        reserved_until_us=s["deadline"],
+        n_accepted=s["acc"],
+        n_rejected=s["rej"],
+        n_pending=len(s["pending"]),
     )
 
 
@@ -194,7 +194,7 @@ def start_order_lifecycle(
 ):
     """Apply the punctual commands under ``source`` to their orders; returns the StreamingQuery.
 
-    ``advance`` takes one order's new commands and state, and gives rows of ``columns``.
+    ``advance`` takes one order's new commands and state, and gives ``update_row`` of ``columns``.
     """
     ship_package(spark)
     starts = frozen_copy(f"{output.rstrip('/')}-start", order_start_states(orders, items))
@@ -209,12 +209,15 @@ def start_order_lifecycle(
         "action",
         "event_ts",
         to_micros(F.col("ts")).alias("ts_us"),
-        F.col("item.item_id").cast("string").alias("item_id"),  # a nullable long would reach pandas as a float
+        F.col("item.item_id").cast("string").alias("item_id"),
         F.coalesce(F.col("item.amount") != 0, F.lit(False)).alias("item_nonzero"),
     )
-    updates = cmds.join(starts, "order_id").groupBy("order_id").applyInPandasWithState(
-        advance, columns, STATE, "update", GroupStateTimeout.EventTimeTimeout
+    cmds = cmds.join(starts, "order_id")
+    known = F.struct(*[c for c in cmds.columns if c not in ("order_id", "event_ts")])
+    updates = cmds.select("order_id", "event_ts", F.to_json(known, {"ignoreNullFields": "false"}).alias("row")).groupBy("order_id").applyInPandasWithState(
+        advance, ROW, STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
+    updates = updates.select(F.from_json("row", columns).alias("row")).select("row.*")
     return (
         updates.writeStream.outputMode("update")
         .foreachBatch(batch_writer(output))

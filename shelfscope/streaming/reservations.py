@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from shelfscope.functions.timecols import from_micros, ts_lit
-from shelfscope.streaming.order_lifecycle import apply_command, take_in
+from shelfscope.streaming.order_lifecycle import apply_command, take_in, update_row
 
 UPDATES = StructType(
     [
@@ -58,7 +58,7 @@ def releasing(at_us: int):
         state.update((json.dumps(s),))
         times = [[r[i] for r in released] for i in (0, 1)]
         row = (int(key[0]), s["status"], s["updated"], s["deadline"], *times)
-        yield pd.DataFrame([row], columns=UPDATES.fieldNames())
+        yield update_row(**dict(zip(UPDATES.fieldNames(), row, strict=True)))
 
     return advance
 

@@ -138,3 +138,17 @@ def test_sale_share_stream_equals_daily_counts(spark, sf):
     sale_share.start_sale_shares(spark, Tables(spark, sf), source, f"{out}/shares", f"{out}/checkpoint", files_per_batch=1).awaitTermination()
     got = sale_share.sale_share_table(spark, f"{out}/shares").toPandas()
     assert compare(got, duckdb_frame(SALE_SHARE_STREAM_SQL, sf), ["day", "product_id", "store_id"]) == []
+
+
+def test_commands_reach_an_order_in_one_column(spark, sf):
+    """Each further column is converted once for every order, which takes longer than applying its commands."""
+
+    def columns_seen(key, frames, state):
+        state.update(("",))
+        yield order_lifecycle.update_row(order_id=int(key[0]), status=" ".join(next(frames).columns))
+
+    t, out = Tables(spark, sf), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_parts(pq.read_table(f"{sf}/order_commands.parquet"), source, [(0, 50)])
+    order_lifecycle.start_order_lifecycle(spark, source, t.sales_orders, t.order_items, f"{out}/states", f"{out}/checkpoint", advance=columns_seen).awaitTermination()
+    assert {r.status for r in spark.read.parquet(f"{out}/states").collect()} == {"order_id event_ts row"}
